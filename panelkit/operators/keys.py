@@ -38,20 +38,36 @@ def street_prekey(pinyin: str = "pinyin"):
     return strip_token(upper_key(repair_encoding(pinyin)), CITY_SUFFIX)
 
 
+def name_keys(pinyin_values: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``(pinyin, city_key)`` for distinct raw names: decode, clean, alias.
+
+    Working on distinct raw names keeps the Python decoding and the alias
+    join off the row-level data: a city's name appears once here however
+    many street rows carry it.
+    """
+    keyed = pinyin_values.select("pinyin", street_prekey().alias("city_key"))
+    return apply_aliases(keyed, "city_key", aliases, "street")
+
+
 def clean_street_keys(street: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One row per live segment with its city key, area weight and score."""
-    rows = live_segments(street).select(
-        "segment_id",
-        street_prekey().alias("city_key"),
+    """One row per live segment with its city key, area weight and score.
+
+    Keys are computed once per distinct raw name and joined back on the raw
+    bytes; the planner broadcasts that small table, so the hot city is never
+    gathered on one task.
+    """
+    live = live_segments(street).select(
+        "segment_id", "pinyin",
         (F.col("length_m") * F.col("width_m")).alias("weight"),
         "ws",
     )
-    return apply_aliases(rows, "city_key", aliases, "street").select(
-        "segment_id", "city_key", "weight", "ws"
-    )
+    keys = name_keys(live.select("pinyin").distinct(), aliases)
+    joined = live.join(keys, live["pinyin"].eqNullSafe(keys["pinyin"]), "left")
+    return joined.select("segment_id", "city_key", "weight", "ws")
 
 
-def _partial_scores(df: DataFrame, key: str) -> DataFrame:
+def partial_scores(df: DataFrame, key: str) -> DataFrame:
+    """Mergeable per-key sums behind the strict walk-score means."""
     w, ws = F.col("weight"), F.col("ws")
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_segments"),
@@ -64,7 +80,8 @@ def _partial_scores(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _finish_scores(parts: DataFrame, key: str) -> DataFrame:
+def finish_scores(parts: DataFrame, key: str) -> DataFrame:
+    """Merge partial sums per ``key`` and apply the strict null rules."""
     merged = parts.groupBy(key).agg(
         *[F.sum(c).alias(c) for c in
           ("n_segments", "n_null_w", "n_bad_w", "n_null_ws", "sum_wx", "sum_w", "sum_ws")]
@@ -83,22 +100,25 @@ def city_walk_scores(street: DataFrame, aliases: DataFrame) -> DataFrame:
 
     ``ws_mean_w`` is null when a weight is null, a row of non-zero weight has
     no score, or the weights sum to zero; ``ws_mean`` is null when any score
-    of the key is null. Rows are first reduced by their key before aliases
-    (few distinct values), then the alias list is joined to that small table
-    and the partial sums are merged per final key.
+    of the key is null. Live segments are first reduced by their raw name
+    with partial (map-side) sums, so a city holding a large share of the
+    rows costs no more than any other. Keys are then derived on that small
+    table, aliases applied, and the partial sums merged per final key.
     """
     rows = live_segments(street).select(
-        street_prekey().alias("prekey"),
+        "pinyin",
         (F.col("length_m") * F.col("width_m")).alias("weight"),
         "ws",
     )
-    parts = apply_aliases(_partial_scores(rows, "prekey"), "prekey", aliases, "street")
-    return _finish_scores(parts, "prekey")
+    per_name = partial_scores(rows, "pinyin")
+    keyed = per_name.withColumn("city_key", street_prekey()).drop("pinyin")
+    keyed = apply_aliases(keyed, "city_key", aliases, "street")
+    return finish_scores(keyed, "city_key")
 
 
 def scores_from_keys(keys: DataFrame) -> DataFrame:
     """Per-key scores from rows shaped like ``clean_street_keys``."""
-    return _finish_scores(_partial_scores(keys, "city_key"), "city_key")
+    return finish_scores(partial_scores(keys, "city_key"), "city_key")
 
 
 def lookup_name_keys(names: DataFrame, aliases: DataFrame) -> DataFrame:
