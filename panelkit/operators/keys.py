@@ -27,10 +27,18 @@ def deduplicate_segments(street: DataFrame) -> DataFrame:
     return street.dropDuplicates(["segment_id"])
 
 
-def live_segments(street: DataFrame) -> DataFrame:
-    """Distinct segments that are not marked deleted."""
-    kept = street.filter(~F.col("record_deleted"))
-    return deduplicate_segments(kept)
+# Street columns the key and score computations read.
+MEASURES = ("segment_id", "pinyin", "length_m", "width_m", "ws")
+
+
+def live_segments(street: DataFrame, columns=MEASURES) -> DataFrame:
+    """Distinct segments that are not marked deleted, with ``columns``.
+
+    Rows sharing a ``segment_id`` are copies, so distinct rows over the
+    needed columns are the distinct segments; this is a hash aggregate with
+    map-side reduction, which keeps the shuffle small when copies are many.
+    """
+    return street.filter(~F.col("record_deleted")).select(*columns).distinct()
 
 
 def street_prekey(pinyin: str = "pinyin"):
@@ -61,8 +69,9 @@ def clean_street_keys(street: DataFrame, aliases: DataFrame) -> DataFrame:
         (F.col("length_m") * F.col("width_m")).alias("weight"),
         "ws",
     )
-    keys = name_keys(live.select("pinyin").distinct(), aliases)
-    joined = live.join(keys, live["pinyin"].eqNullSafe(keys["pinyin"]), "left")
+    names = street.select(F.col("pinyin").alias("_raw")).distinct()
+    keys = name_keys(names.withColumnRenamed("_raw", "pinyin"), aliases).withColumnRenamed("pinyin", "_raw")
+    joined = live.join(keys, live["pinyin"].eqNullSafe(keys["_raw"]), "left")
     return joined.select("segment_id", "city_key", "weight", "ws")
 
 
