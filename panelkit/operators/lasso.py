@@ -104,27 +104,38 @@ def _standardiser(gram: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray, np.
     return m, s, a
 
 
-def _cd_quadratic(h: np.ndarray, r: np.ndarray, pen: float, beta: np.ndarray, active: np.ndarray,
-                  tol: float = 1e-10, max_sweeps: int = 10000) -> np.ndarray:
-    """Minimise ``b'Hb/2 - r'b + pen * sum(|b_j|, j >= 1)`` by coordinate descent."""
-    b = beta.copy()
-    hb = h @ b
-    for _ in range(max_sweeps):
-        biggest = 0.0
-        for j in range(len(b)):
-            if not active[j] or h[j, j] <= 0:
-                continue
-            rho = r[j] - hb[j] + h[j, j] * b[j]
-            if j == 0:
-                new = rho / h[j, j]
-            else:
-                new = np.sign(rho) * max(abs(rho) - pen, 0.0) / h[j, j]
-            d = new - b[j]
-            if d != 0.0:
-                hb += h[:, j] * d
-                b[j] = new
-                biggest = max(biggest, abs(d) * np.sqrt(h[j, j]))
-        if biggest < tol:
+def prox_quadratic(h: np.ndarray, r: np.ndarray, pen: np.ndarray, b0: np.ndarray,
+                   active: np.ndarray, tol: float = 1e-8, max_iter: int = 20000) -> np.ndarray:
+    """Minimise ``b'H b / 2 - r'b + pen * sum(|b_j|, j >= 1)`` for many problems at once.
+
+    ``h`` has shape ``(L, q, q)`` (or ``(q, q)``, shared), ``r`` and ``b0``
+    ``(L, q)``, ``pen`` ``(L,)``. Coordinate 0 is the unpenalised intercept;
+    coordinates with ``active`` false stay at zero. Accelerated proximal
+    gradient (FISTA) with adaptive restart, vectorised over the ``L``
+    problems; stops when no coefficient moves by more than ``tol`` relative
+    to the largest one.
+    """
+    r = np.atleast_2d(r)
+    n_prob, q = r.shape
+    hh = np.broadcast_to(h, (n_prob, q, q)) if h.ndim == 2 else h
+    mask = np.asarray(active, dtype=float)
+    lip = np.linalg.eigvalsh(hh)[:, -1]
+    step = 1.0 / np.where(lip > 0, lip, 1.0)
+    thresh = (pen * step)[:, None] * np.concatenate([[0.0], np.ones(q - 1)])[None, :]
+    b = np.asarray(b0, dtype=float) * mask
+    y = b.copy()
+    t = np.ones(n_prob)
+    for _ in range(max_iter):
+        grad = np.einsum("lij,lj->li", hh, y) - r
+        z = y - step[:, None] * grad
+        new = np.sign(z) * np.maximum(np.abs(z) - thresh, 0.0) * mask
+        restart = np.einsum("li,li->l", y - new, new - b) > 0
+        t_new = np.where(restart, 1.0, (1.0 + np.sqrt(1.0 + 4.0 * t * t)) / 2.0)
+        mom = np.where(restart, 0.0, (t - 1.0) / t_new)
+        y = new + mom[:, None] * (new - b)
+        moved = np.max(np.abs(new - b), axis=1) <= tol * np.maximum(np.max(np.abs(new), axis=1), 1e-12)
+        b, t = new, t_new
+        if moved.all():
             break
     return b
 
@@ -167,12 +178,9 @@ def lasso_linear_cv(df: DataFrame, label: str, predictors: Sequence[str], fold:
         h = a @ gram[: p + 1, : p + 1] @ a.T
         r = a @ gram[: p + 1, p + 1]
         active = np.concatenate([[True], s > 0])
-        beta = np.zeros(p + 1)
-        out = np.zeros((len(lambdas), p + 1))
-        for i, lam in enumerate(lambdas):
-            beta = _cd_quadratic(h, r, nn * lam, beta, active)
-            out[i] = a.T @ beta
-        return out
+        rr = np.tile(r, (len(lambdas), 1))
+        std = prox_quadratic(h, rr, nn * np.asarray(lambdas), np.zeros_like(rr), active)
+        return std @ a
 
     # Standardised columns sum to zero, so x~'(y - ybar) = x~'y.
     _m, _s, a_all = _standardiser(total[: p + 1, : p + 1], p)
@@ -234,7 +242,7 @@ class LogitPathStep:
 
 def lasso_logistic_cv(df: DataFrame, label: str, predictors: Sequence[str], fold: str,
                       n_folds: int = 10, n_lambda: int = 100, ratio: float | None = None,
-                      max_steps: int = 60, tol: float = 1e-8) -> LassoFit:
+                      max_steps: int = 30, tol: float = 1e-7, inner_iter: int = 3000) -> LassoFit:
     """Cross-validated lasso logit by proximal Newton over all folds and penalties."""
     predictors = list(predictors)
     p = len(predictors)
@@ -284,24 +292,22 @@ def lasso_logistic_cv(df: DataFrame, label: str, predictors: Sequence[str], fold
             for f in range(fits):
                 _m, s, a = stand[f]
                 active = np.concatenate([[True], s > 0])
-                for i, lam in enumerate(lambdas):
-                    bstd = np.linalg.solve(a.T, betas[f, i])
-                    obj = ds[f, i] / (2.0 * n_fit[f]) + lam * np.sum(np.abs(bstd[1:]))
-                    if obj > prev_obj[f, i] + 1e-12 and np.isfinite(prev_obj[f, i]):
-                        new_betas[f, i] = 0.5 * (betas[f, i] + prev_betas[f, i])
-                        done[f, i] = False
-                        continue
-                    done[f, i] = np.isfinite(prev_obj[f, i]) and (
-                        prev_obj[f, i] - obj <= tol * (abs(obj) + 1e-3))
-                    if done[f, i]:
-                        continue
-                    h = a @ hs[f, i] @ a.T
-                    r = a @ gs[f, i]
-                    warm = bstd
-                    step = _cd_quadratic(h, r, n_fit[f] * lam, warm, active)
-                    prev_betas[f, i] = betas[f, i]
-                    prev_obj[f, i] = obj
-                    new_betas[f, i] = a.T @ step
+                a_inv_t = np.linalg.inv(a.T)
+                bstd = betas[f] @ a_inv_t.T
+                obj = ds[f] / (2.0 * n_fit[f]) + lambdas * np.sum(np.abs(bstd[:, 1:]), axis=1)
+                seen = np.isfinite(prev_obj[f])
+                worse = seen & (obj > prev_obj[f] + 1e-12)
+                done[f] = seen & ~worse & (prev_obj[f] - obj <= tol * (np.abs(obj) + 1e-3))
+                new_betas[f, worse] = 0.5 * (betas[f, worse] + prev_betas[f, worse])
+                todo = ~worse & ~done[f]
+                if todo.any():
+                    h = np.einsum("ij,ljk,mk->lim", a, hs[f, todo], a)
+                    r = gs[f, todo] @ a.T
+                    step = prox_quadratic(h, r, n_fit[f] * lambdas[todo], bstd[todo], active,
+                                          max_iter=inner_iter)
+                    prev_betas[f, todo] = betas[f, todo]
+                    prev_obj[f, todo] = obj[todo]
+                    new_betas[f, todo] = step @ a
             if done.all():
                 converged = True
                 break

@@ -45,27 +45,35 @@ def partition_sums(df: DataFrame, columns: Sequence[str], stat: Stat, size: int,
     cols = list(columns)
     n_chunks = max(1, -(-size // chunk))
 
+    def chunks(ids, vectors) -> pa.RecordBatch:
+        flat = np.concatenate(vectors) if vectors else np.zeros(0)
+        offsets = np.cumsum([0] + [len(v) for v in vectors]).astype(np.int32)
+        values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, type=pa.float64()))
+        return pa.RecordBatch.from_arrays([pa.array(ids, type=pa.int32()), values], ["c", "v"])
+
     def partial(batches):
-        acc = np.zeros(size)
+        acc, seen = np.zeros(size), False
         for batch in batches:
             if batch.num_rows:
                 acc += stat(_columns_matrix(batch))
-        ids = list(range(n_chunks))
-        values = [acc[i * chunk : (i + 1) * chunk].tolist() for i in ids]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, type=pa.int32()), pa.array(values, type=pa.list_(pa.float64()))], ["c", "v"])
+                seen = True
+        if seen:
+            ids = list(range(n_chunks))
+            yield chunks(ids, [acc[i * chunk : (i + 1) * chunk] for i in ids])
 
     def combine(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for c, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                arr = np.asarray(v, dtype=float)
-                sums[c] = sums[c] + arr if c in sums else arr
+            ids = batch.column(0).to_numpy()
+            lists = batch.column(1)
+            flat = lists.flatten().to_numpy(zero_copy_only=False)
+            offs = lists.offsets.to_numpy()
+            for k, c in enumerate(ids):
+                arr = flat[offs[k] : offs[k + 1]]
+                sums[int(c)] = sums[int(c)] + arr if int(c) in sums else arr.copy()
         if sums:
             ids = sorted(sums)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, type=pa.int32()),
-                 pa.array([sums[i].tolist() for i in ids], type=pa.list_(pa.float64()))], ["c", "v"])
+            yield chunks(ids, [sums[i] for i in ids])
 
     parts = df.select(*[F.col(c).cast("double") for c in cols]).mapInArrow(partial, "c int, v array<double>")
     reduced = parts.repartition(n_chunks, "c").mapInArrow(combine, "c int, v array<double>").collect()
