@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from panelkit.operators.models import INTERCEPT
-from panelkit.operators.moments import partition_sums
+from panelkit.operators.moments import compact, partition_sums
 
 
 @dataclass
@@ -126,10 +126,10 @@ def prox_quadratic(h: np.ndarray, r: np.ndarray, pen: np.ndarray, b0: np.ndarray
     y = b.copy()
     t = np.ones(n_prob)
     for _ in range(max_iter):
-        grad = np.einsum("lij,lj->li", hh, y) - r
+        grad = np.matmul(hh, y[:, :, None])[:, :, 0] - r
         z = y - step[:, None] * grad
         new = np.sign(z) * np.maximum(np.abs(z) - thresh, 0.0) * mask
-        restart = np.einsum("li,li->l", y - new, new - b) > 0
+        restart = np.sum((y - new) * (new - b), axis=1) > 0
         t_new = np.where(restart, 1.0, (1.0 + np.sqrt(1.0 + 4.0 * t * t)) / 2.0)
         mom = np.where(restart, 0.0, (t - 1.0) / t_new)
         y = new + mom[:, None] * (new - b)
@@ -256,6 +256,7 @@ def lasso_logistic_cv(df: DataFrame, label: str, predictors: Sequence[str], fold
         n = int(round(total[0, 0]))
         if n == 0:
             raise ValueError("no complete rows to fit")
+        rows = compact(rows, n)
         fits = n_folds + 1
         grams = [total - raw[f] for f in range(n_folds)] + [total]
         n_fit = np.array([g[0, 0] for g in grams])

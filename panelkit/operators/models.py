@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from panelkit.operators.fixed_effects import cross_products, sequential_independent
-from panelkit.operators.moments import partition_sums
+from panelkit.operators.moments import compact, partition_sums
 
 INTERCEPT = "(Intercept)"
 
@@ -150,13 +150,14 @@ def logistic_irls(df: DataFrame, label: str, predictors: Sequence[str], max_iter
 def _logistic_irls(df: DataFrame, label: str, predictors: Sequence[str], max_iter: int,
                    tol: float) -> LinearModel:
     predictors = list(predictors)
+    cols = [INTERCEPT, *predictors]
     rows = design(df, label, predictors).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cols = [INTERCEPT, *predictors]
         first = cross_products(rows, cols + [label])
         n = int(round(first[0, 0]))
         if n == 0:
             raise ValueError("no complete rows to fit")
+        rows = compact(rows, n)
         p = len(cols)
         kept = _screen(first[:p, :p], first[0, :p], n)
         terms = [cols[j] for j in kept]

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,26 @@ def _columns_matrix(batch: pa.RecordBatch) -> np.ndarray:
     return np.column_stack(arrays) if arrays else np.zeros((batch.num_rows, 0))
 
 
+def compact(cached: DataFrame, n_rows: int, rows_per_task: int = 50_000) -> DataFrame:
+    """A cached ``cached`` merged into about one partition per ``rows_per_task`` rows.
+
+    Iterative fits read the same cached rows once per step, and each task
+    emits a whole statistic vector, so a small sample spread over many
+    partitions pays for its partition count on every step. The merge reads
+    the cached blocks without a shuffle and is cached in turn (the input is
+    released); a large sample keeps many tasks.
+    """
+    target = max(1, -(-int(n_rows) // rows_per_task))
+    if target >= cached.rdd.getNumPartitions():
+        return cached
+    merged = cached.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
+    merged.count()
+    cached.unpersist()
+    return merged
+
+
 def partition_sums(df: DataFrame, columns: Sequence[str], stat: Stat, size: int,
-                   chunk: int = 8192) -> np.ndarray:
+                   chunk: int = 8192, direct_limit: int = 4_000_000) -> np.ndarray:
     """``sum over rows`` of ``stat(X)`` where ``X`` holds ``columns`` as doubles.
 
     ``stat`` receives a block of rows (an ``(n, len(columns))`` array) and
@@ -40,6 +59,8 @@ def partition_sums(df: DataFrame, columns: Sequence[str], stat: Stat, size: int,
     Each task emits its partial vector cut into chunks; a shuffle by chunk
     number brings every task's copy of one chunk together, and a second
     NumPy pass adds them. The driver receives exactly ``size`` numbers.
+    When partitions times ``size`` is at most ``direct_limit`` the driver
+    sums the partial vectors itself, which saves a shuffle per call.
     """
     ship_package(df.sparkSession)
     cols = list(columns)
@@ -76,8 +97,14 @@ def partition_sums(df: DataFrame, columns: Sequence[str], stat: Stat, size: int,
             yield chunks(ids, [sums[i] for i in ids])
 
     parts = df.select(*[F.col(c).cast("double") for c in cols]).mapInArrow(partial, "c int, v array<double>")
-    reduced = parts.repartition(n_chunks, "c").mapInArrow(combine, "c int, v array<double>").collect()
     out = np.zeros(size)
+    if df.rdd.getNumPartitions() * size <= direct_limit:
+        # Few partials: the driver adds them, no shuffle or second pass needed.
+        for r in parts.collect():
+            start = r["c"] * chunk
+            out[start : start + len(r["v"])] += np.asarray(r["v"])
+        return out
+    reduced = parts.repartition(n_chunks, "c").mapInArrow(combine, "c int, v array<double>").collect()
     for r in reduced:
         start = r["c"] * chunk
         out[start : start + len(r["v"])] = r["v"]
