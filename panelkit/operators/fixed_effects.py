@@ -365,7 +365,8 @@ def _fit_absorbed(resid: DataFrame, outcome: str, regressors: list[str], effects
     beta = bread @ xy[kept] if kept else np.zeros(0)
 
     e = F.col(outcome) - sum((float(b) * F.col(t) for b, t in zip(beta, terms)), F.lit(0.0))
-    scores = resid.groupBy(cluster).agg(*[F.sum(F.col(t) * e).alias(f"_s{j}") for j, t in enumerate(terms)])
+    scores = resid.groupBy(cluster).agg(F.count(F.lit(1)).alias("_rows"),
+                                        *[F.sum(F.col(t) * e).alias(f"_s{j}") for j, t in enumerate(terms)])
     meat_exprs = [F.count(F.lit(1)).alias("_g")]
     for i in range(len(terms)):
         for j in range(i, len(terms)):
