@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET_SHIFT = 48
@@ -44,8 +44,11 @@ def exact_split(df: DataFrame, keys: Sequence[str], seed: int, prop: float,
             break
         before += c
     order = [F.col("_h")] + [F.col(c).asc_nulls_first() for c in keys]
-    last = (hashed.filter(F.col("_b") == cut_bucket).orderBy(*order)
-            .select("_h", *keys).limit(within).tail(1)[0])
+    # The cut row is the within-th row of the cut bucket in (hash, keys) order;
+    # a bucket holds about n / 65536 rows.
+    ranked = hashed.filter(F.col("_b") == cut_bucket).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("_b").orderBy(*order)))
+    last = ranked.filter(F.col("_r") == within).select("_h", *keys).first()
     # Lexicographic "(h, keys) <= last" with nulls first, as in the ordering.
     le = F.lit(False)
     eq = F.lit(True)
