@@ -49,9 +49,10 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession | None = None) -> None:
     """Make ``panelkit`` importable by Python workers (once per application).
 
-    Operators that run Python on the executors call this. The package is
-    zipped into the shared scratch folder and added with ``addPyFile``, the
-    same way a job submitted with ``--py-files`` receives it.
+    Operators that run Python on the executors call this. On a cluster the
+    package must arrive with the job (``--py-files`` or an installed wheel),
+    so nothing is done. A local session zips the package into its scratch
+    folder and adds it with ``addPyFile``, the way ``--py-files`` would.
     """
     import os
     import zipfile
@@ -61,13 +62,13 @@ def ship_package(spark: SparkSession | None = None) -> None:
         return
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     root = os.path.dirname(os.path.abspath(__file__))
     folder = new_scratch_path(spark, "pyfiles")
     local = folder[len("file:"):] if folder.startswith("file:") else folder
     if "://" in local:
-        raise RuntimeError("ship the panelkit package with --py-files on this cluster")
+        return
     os.makedirs(local, exist_ok=True)
     target = os.path.join(local, "panelkit.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
