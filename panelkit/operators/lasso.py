@@ -110,7 +110,8 @@ def prox_quadratic(h: np.ndarray, r: np.ndarray, pen: np.ndarray, b0: np.ndarray
 
     ``h`` has shape ``(L, q, q)`` (or ``(q, q)``, shared), ``r`` and ``b0``
     ``(L, q)``, ``pen`` ``(L,)``. Coordinate 0 is the unpenalised intercept;
-    coordinates with ``active`` false stay at zero. Accelerated proximal
+    coordinates with ``active`` (``(q,)`` or per problem ``(L, q)``) false
+    stay at zero. Accelerated proximal
     gradient (FISTA) with adaptive restart, vectorised over the ``L``
     problems; stops when no coefficient moves by more than ``tol`` relative
     to the largest one.
@@ -256,8 +257,11 @@ def lasso_logistic_cv(df: DataFrame, label: str, predictors: Sequence[str], fold
         n = int(round(total[0, 0]))
         if n == 0:
             raise ValueError("no complete rows to fit")
-        rows = compact(rows, n)
         fits = n_folds + 1
+        # A step costs about fits * penalties * q^2 operations per row; aim at
+        # about 1e9 per task so the per-row work is spread over the cores.
+        work = (fits * max(n_lambda, 1) * q * q)
+        rows = compact(rows, n, rows_per_task=max(256, int(1e9 // work)))
         grams = [total - raw[f] for f in range(n_folds)] + [total]
         n_fit = np.array([g[0, 0] for g in grams])
         stand = [_standardiser(g[:q, :q], p) for g in grams]
@@ -290,6 +294,8 @@ def lasso_logistic_cv(df: DataFrame, label: str, predictors: Sequence[str], fold
             ds = out[o2:o3].reshape(fits, nl)
             held_dev = out[o3:].reshape(fits, nl)
             new_betas = betas.copy()
+            # Every fit's penalised steps are solved in one batch on the driver.
+            batch = []
             for f in range(fits):
                 _m, s, a = stand[f]
                 active = np.concatenate([[True], s > 0])
@@ -302,13 +308,23 @@ def lasso_logistic_cv(df: DataFrame, label: str, predictors: Sequence[str], fold
                 new_betas[f, worse] = 0.5 * (betas[f, worse] + prev_betas[f, worse])
                 todo = ~worse & ~done[f]
                 if todo.any():
-                    h = np.einsum("ij,ljk,mk->lim", a, hs[f, todo], a)
-                    r = gs[f, todo] @ a.T
-                    step = prox_quadratic(h, r, n_fit[f] * lambdas[todo], bstd[todo], active,
-                                          max_iter=inner_iter)
+                    batch.append((f, todo, a, obj,
+                                  np.einsum("ij,ljk,mk->lim", a, hs[f, todo], a),
+                                  gs[f, todo] @ a.T, n_fit[f] * lambdas[todo], bstd[todo],
+                                  np.tile(active, (int(todo.sum()), 1))))
+            if batch:
+                steps = prox_quadratic(np.concatenate([b[4] for b in batch]),
+                                       np.concatenate([b[5] for b in batch]),
+                                       np.concatenate([b[6] for b in batch]),
+                                       np.concatenate([b[7] for b in batch]),
+                                       np.concatenate([b[8] for b in batch]), max_iter=inner_iter)
+                start = 0
+                for f, todo, a, obj, *_rest in batch:
+                    k = int(todo.sum())
                     prev_betas[f, todo] = betas[f, todo]
                     prev_obj[f, todo] = obj[todo]
-                    new_betas[f, todo] = step @ a
+                    new_betas[f, todo] = steps[start : start + k] @ a
+                    start += k
             if done.all():
                 converged = True
                 break

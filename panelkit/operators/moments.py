@@ -100,12 +100,20 @@ def partition_sums(df: DataFrame, columns: Sequence[str], stat: Stat, size: int,
     out = np.zeros(size)
     if df.rdd.getNumPartitions() * size <= direct_limit:
         # Few partials: the driver adds them, no shuffle or second pass needed.
-        for r in parts.collect():
-            start = r["c"] * chunk
-            out[start : start + len(r["v"])] += np.asarray(r["v"])
+        _add_chunks(out, parts.toArrow(), chunk)
         return out
-    reduced = parts.repartition(n_chunks, "c").mapInArrow(combine, "c int, v array<double>").collect()
-    for r in reduced:
-        start = r["c"] * chunk
-        out[start : start + len(r["v"])] = r["v"]
+    reduced = parts.repartition(n_chunks, "c").mapInArrow(combine, "c int, v array<double>")
+    _add_chunks(out, reduced.toArrow(), chunk)
     return out
+
+
+def _add_chunks(out: np.ndarray, table: pa.Table, chunk: int) -> None:
+    """Add each ``(c, v)`` row of an Arrow table into ``out`` at offset ``c * chunk``."""
+    for batch in table.to_batches():
+        ids = batch.column(0).to_numpy()
+        lists = batch.column(1)
+        flat = lists.flatten().to_numpy(zero_copy_only=False)
+        offs = lists.offsets.to_numpy()
+        for k, c in enumerate(ids):
+            start = int(c) * chunk
+            out[start : start + offs[k + 1] - offs[k]] += flat[offs[k] : offs[k + 1]]
