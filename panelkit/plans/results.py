@@ -67,15 +67,9 @@ def write_result_tables(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def _versions(path: str) -> list[int]:
-    import os
+    from panelkit.sources.files import completed_subfolders
 
-    from panelkit.sources.files import local_path
-
-    base = local_path(path)
-    if not os.path.isdir(base):
-        return []
-    return sorted(int(n.split("=", 1)[1]) for n in os.listdir(base)
-                  if n.startswith("v=") and os.path.exists(os.path.join(base, n, "_SUCCESS")))
+    return completed_subfolders(path, "v=")
 
 
 def refresh_linked_scores(spark: SparkSession, base_dir: str, stored_dir: str) -> DataFrame:

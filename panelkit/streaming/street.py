@@ -20,8 +20,6 @@ only its own snapshot. ``read_latest`` returns the newest complete snapshot.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panelkit.functions.text import apply_aliases
 from panelkit.operators.keys import finish_scores, partial_scores, street_prekey
 from panelkit.session import ship_package
-from panelkit.sources.files import local_path
+from panelkit.sources.files import completed_subfolders
 
 
 def street_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -98,11 +96,7 @@ def start_daily_counts(stream: DataFrame, out_path: str, checkpoint: str,
 
 def read_latest(spark: SparkSession, out_path: str) -> DataFrame:
     """The newest complete snapshot written by a complete-mode job."""
-    base = local_path(out_path)
-    done = []
-    for name in os.listdir(base):
-        if name.startswith("batch=") and os.path.exists(os.path.join(base, name, "_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
+    done = completed_subfolders(out_path, "batch=")
     if not done:
         raise FileNotFoundError(f"no complete snapshot under {out_path}")
-    return spark.read.parquet(f"{out_path.rstrip('/')}/batch={max(done)}")
+    return spark.read.parquet(f"{out_path.rstrip('/')}/batch={done[-1]}")
