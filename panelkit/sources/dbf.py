@@ -32,7 +32,7 @@ from pyspark.sql.types import (
 )
 
 from panelkit.session import ship_package
-from panelkit.sources.files import list_files, ranges
+from panelkit.sources.files import list_files, open_input, ranges
 
 # Version byte of dBase III files without memo fields, the only one accepted.
 DBASE_III = 0x03
@@ -62,7 +62,7 @@ class DbfHeader:
 
 
 def read_header(path: str) -> DbfHeader:
-    with open(path, "rb") as fh:
+    with open_input(path) as fh:
         head = fh.read(32)
         if len(head) < 32:
             raise DbfFormatError(f"{path}: too short for a dBase header")
@@ -136,7 +136,7 @@ class DbfReader(DataSourceReader):
         count = partition.end - partition.start
         if count <= 0:
             return
-        with open(h.path, "rb") as fh:
+        with open_input(h.path) as fh:
             fh.seek(h.header_length + partition.start * h.record_length)
             buf = fh.read(count * h.record_length)
         count = len(buf) // h.record_length

@@ -10,18 +10,49 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def _filesystem(path: str):
+    from pyarrow import fs
+
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), local_path(path)
+
+
+def open_input(path: str):
+    """A seekable binary file for a local path or a URI (``hdfs://``, ``s3://``, ...)."""
+    if "://" not in path:
+        return open(local_path(path), "rb")
+    filesystem, inner = _filesystem(path)
+    return filesystem.open_input_file(inner)
+
+
 def list_files(path: str, suffixes: tuple[str, ...]) -> list[str]:
-    """Files under ``path`` (a file, a folder or a glob) with one of ``suffixes``.
+    """Files under ``path`` (a file, a folder or a local glob) with one of ``suffixes``.
 
-    Paths must be on a file system mounted at the same place on the driver
-    and every executor.
+    Local paths must be mounted at the same place on the driver and every
+    executor; a URI is listed and read through Arrow's file systems, which
+    every executor reaches on its own.
     """
-    base = local_path(path)
-    if os.path.isdir(base):
-        found = [os.path.join(base, f) for f in os.listdir(base)]
+    if "://" in path:
+        from pyarrow import fs
+
+        filesystem, base = _filesystem(path)
+        info = filesystem.get_file_info(base)
+        if info.type == fs.FileType.File:
+            found = [path]
+        else:
+            root = path.rstrip("/")
+            cut = len(base.rstrip("/"))
+            found = [root + e.path[cut:] for e in filesystem.get_file_info(fs.FileSelector(base))
+                     if e.type == fs.FileType.File]
+        files = sorted(f for f in found if f.lower().endswith(suffixes))
     else:
-        found = glob.glob(base)
-    files = sorted(f for f in found if os.path.isfile(f) and f.lower().endswith(suffixes))
+        base = local_path(path)
+        if os.path.isdir(base):
+            found = [os.path.join(base, f) for f in os.listdir(base)]
+        else:
+            found = glob.glob(base)
+        files = sorted(f for f in found if os.path.isfile(f) and f.lower().endswith(suffixes))
     if not files:
         raise FileNotFoundError(f"no {'/'.join(suffixes)} files at {path}")
     return files
@@ -42,10 +73,7 @@ def completed_subfolders(path: str, prefix: str) -> list[int]:
     """
     from pyarrow import fs
 
-    if "://" in path:
-        filesystem, base = fs.FileSystem.from_uri(path)
-    else:
-        filesystem, base = fs.LocalFileSystem(), local_path(path)
+    filesystem, base = _filesystem(path)
     info = filesystem.get_file_info(base)
     if info.type != fs.FileType.Directory:
         return []

@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 )
 
 from panelkit.session import ship_package
-from panelkit.sources.files import list_files, ranges
+from panelkit.sources.files import list_files, open_input, ranges
 
 SUPPORTED_RELEASES = (117, 118)
 
@@ -81,7 +81,7 @@ def _expect(buf: bytes, pos: int, tag: bytes) -> int:
 
 def read_header(path: str) -> StataHeader:
     """Parse the header, map, types and names of a 117/118 file."""
-    with open(path, "rb") as fh:
+    with open_input(path) as fh:
         head = fh.read(4096)
         if not head.startswith(b"<stata_dta>"):
             raise StataFormatError(f"{path}: not a Stata 117/118 file (older or unknown format)")
@@ -175,7 +175,7 @@ class StataReader(DataSourceReader):
         if count <= 0:
             return
         width = h.record_width
-        with open(h.path, "rb") as fh:
+        with open_input(h.path) as fh:
             fh.seek(h.data_offset + partition.start * width)
             buf = fh.read(count * width)
         block = np.frombuffer(buf, dtype=np.uint8).reshape(count, width)

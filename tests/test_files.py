@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from panelkit.sources.files import completed_subfolders, ranges
+from panelkit.sources.files import completed_subfolders, list_files, open_input, ranges
 
 
 def test_only_finished_numbered_folders_count():
@@ -23,3 +23,15 @@ def test_only_finished_numbered_folders_count():
 def test_ranges_cover_all_records():
     assert ranges(10, 4) == [(0, 4), (4, 8), (8, 10)]
     assert ranges(0, 4) == []
+
+
+def test_uri_listing_and_reading():
+    root = tempfile.mkdtemp(prefix="panelkit-test-uri-")
+    with open(os.path.join(root, "part.dbf"), "wb") as fh:
+        fh.write(b"0123456789")
+    open(os.path.join(root, "note.txt"), "w").close()
+    files = list_files("file://" + root, (".dbf",))
+    assert files == ["file://" + os.path.join(root, "part.dbf")]
+    with open_input(files[0]) as fh:
+        fh.seek(3)
+        assert fh.read(4) == b"3456"
