@@ -5,8 +5,8 @@ months late. Every job reads them with the file source, removes records
 marked deleted and drops repeated segments with streaming deduplication on
 ``segment_id`` (its state lives in the checkpoint, so a repeat arriving in a
 later batch, or after a restart, is still recognised). No watermark is set:
-late rows are never dropped. The state holds one key per distinct segment;
-use the RocksDB state store provider when that grows large.
+late rows are never dropped. The state holds one key per distinct segment,
+so it is kept in the RocksDB state store unless the session picked another.
 
 * ``start_clean_ingest`` appends each new segment once to a Parquet table
   (the file sink's commit log makes the output exactly-once).
@@ -30,9 +30,27 @@ from panelkit.session import ship_package
 from panelkit.sources.files import completed_subfolders
 
 
+# State store kept on local disk by RocksDB; deduplication state holds one key per segment.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider itself.
+
+    The deduplication state grows with the number of segments, which outgrows
+    executor memory with the default in-memory provider. A checkpoint keeps
+    the provider it was started with, so restarts are unaffected.
+    """
+    current = spark.conf.get(_PROVIDER_CONF, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def street_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Street rows as a stream from the Parquet files arriving in ``folder``."""
     ship_package(spark)
+    use_disk_state(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
