@@ -8,6 +8,7 @@ fits share one definition.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -128,13 +129,18 @@ def _mark(on: bool) -> str:
 def did_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five fits side by side: approval effect, error, N and annotations.
 
-    The linked panel is computed once and cached for the five fits.
+    The linked panel is computed once and cached for the five fits, which
+    run concurrently.
     """
     linked = linked_panel(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        linked.count()
+        # The fits are independent; each is a chain of small jobs, so they are
+        # submitted from threads and share the cluster instead of queueing.
+        with ThreadPoolExecutor(max_workers=len(SPECS)) as pool:
+            fits = list(pool.map(lambda spec: fit_spec(linked, spec), SPECS.values()))
         rows = []
-        for spec in SPECS.values():
-            fit = fit_spec(linked, spec)
+        for spec, fit in zip(SPECS.values(), fits):
             term, est, se, _t, p = next(r for r in fit.coefficient_rows() if r[0] == TREATMENT)
             rows.append((spec.label, "Subway approval", est, se, p, fit.n_obs,
                          _mark(spec.city_fe), "x", _mark(spec.mayor_controls),
