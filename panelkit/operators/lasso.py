@@ -62,10 +62,14 @@ class LassoFit:
              for t, b in zip(self.terms, self.coef)], schema)
 
     def linear_predictor(self):
+        """``b0 + sum(b_j x_j)`` over every predictor of the fit.
+
+        Predictors whose coefficient is zero still take part, so a row
+        missing any predictor scores null, as it does for the unpenalised
+        models; both models are then scored on the same rows.
+        """
         out = F.lit(0.0)
         for t, b in zip(self.terms, self.coef):
-            if b == 0.0:
-                continue
             out = out + (F.lit(float(b)) if t == INTERCEPT else F.lit(float(b)) * F.col(t).cast("double"))
         return out
 

@@ -7,6 +7,8 @@ in ``PREDICTORS``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -200,9 +202,13 @@ def selected_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _paired(spark: SparkSession, base_dir: str):
     split = split_sample(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    split.count()
     train = _train(split)
-    full = logistic_irls(train, TREATMENT, PREDICTORS)
-    lasso = L.lasso_logistic_cv(train, TREATMENT, PREDICTORS, "fold", N_FOLDS)
+    # The two fits read the same cached rows and are independent: run them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        full_job = pool.submit(logistic_irls, train, TREATMENT, PREDICTORS)
+        lasso_job = pool.submit(L.lasso_logistic_cv, train, TREATMENT, PREDICTORS, "fold", N_FOLDS)
+        full, lasso = full_job.result(), lasso_job.result()
     test = split.filter(F.col("split") == "test")
     pairs = test.select(UNIT, TIME, TREATMENT, full.probability().alias("score_full"),
                         lasso.probability().alias("score_lasso"))

@@ -61,3 +61,13 @@ def test_logistic_lasso_meets_optimality_conditions(spark):
         return xs.T @ (y - mu) / len(y)
 
     _check_kkt(fit, x, grad, 1e-3)
+
+
+def test_missing_predictor_scores_null_even_with_zero_coefficient(spark):
+    from panelkit.operators.lasso import LassoFit
+
+    fit = LassoFit(["(Intercept)", "a", "b"], np.array([0.5, 1.0, 0.0]), np.array([0.1]),
+                   np.array([1.0]), 0.1, 3, 10)
+    df = spark.createDataFrame([(1.0, 2.0), (1.0, None), (None, 2.0)], "a double, b double")
+    got = [r[0] for r in df.select(fit.linear_predictor()).collect()]
+    assert got == [1.5, None, None]
