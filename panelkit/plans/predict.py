@@ -89,8 +89,11 @@ def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
 def roc_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """ROC curves and areas of the linear probability model and the logit."""
     sample = prediction_sample(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    logit = logistic_irls(sample, TREATMENT, PREDICTORS)
-    linear = ols(sample, TREATMENT, PREDICTORS)
+    sample.count()
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        logit_job = pool.submit(logistic_irls, sample, TREATMENT, PREDICTORS)
+        linear_job = pool.submit(ols, sample, TREATMENT, PREDICTORS)
+        logit, linear = logit_job.result(), linear_job.result()
     scored = sample.select(TREATMENT, logit.probability().alias("logit"),
                            linear.linear_predictor().alias("linear"))
     parts = [R.roc_with_auc(scored, TREATMENT, m).select(F.lit(m).alias("model"), "*")
