@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit.llm.language_id import fit_language_model, identify_language
 from panelkit.llm.quality_trees import apply_quality_rules, fit_quality_trees
 from panelkit.llm.rule_ensemble import fit_rule_ensemble, score_quality
 from panelkit.llm.samples import is_held_out
+from panelkit.llm.simhash import near_duplicates
 from panelkit.session import read_table
 
 
@@ -29,3 +31,9 @@ def quality_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents the base rules and the boosted trees keep, with the counts behind it."""
     docs = read_table(spark, base_dir, "documents")
     return apply_quality_rules(docs, fit_quality_trees(docs, read_table(spark, base_dir, "labels")))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near copies it belongs to."""
+    found = near_duplicates(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
