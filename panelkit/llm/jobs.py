@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.decontamination import find_contamination
 from panelkit.llm.language_id import fit_language_model, identify_language
+from panelkit.llm.packing import pack, token_pieces
 from panelkit.llm.quality_trees import apply_quality_rules, fit_quality_trees
 from panelkit.llm.rule_ensemble import fit_rule_ensemble, score_quality
 from panelkit.llm.samples import is_held_out
 from panelkit.llm.simhash import near_duplicates
 from panelkit.session import read_table
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+
+def tokenizer_path() -> str:
+    """The tokenizer definition in the folder named by the ``TOKENIZER_DIR`` variable."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
 
 def language_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted language and confidence of every document."""
@@ -37,3 +48,17 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near copies it belongs to."""
     found = near_duplicates(read_table(spark, base_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document repeat benchmark items, and which items."""
+    found = find_contamination(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The place of every document's token pieces in training sequences."""
+    pieces = token_pieces(read_table(spark, base_dir, "documents"), tokenizer_path())
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")))
