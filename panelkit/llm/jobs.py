@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.decontamination import find_contamination
 from panelkit.llm.language_id import fit_language_model, identify_language
+from panelkit.llm.licences import scan_licences
 from panelkit.llm.packing import pack, token_pieces
 from panelkit.llm.quality_trees import apply_quality_rules, fit_quality_trees
 from panelkit.llm.rule_ensemble import fit_rule_ensemble, score_quality
 from panelkit.llm.samples import is_held_out
 from panelkit.llm.simhash import near_duplicates
-from panelkit.session import read_table
+from panelkit.llm.warc import read_warc, record_table, write_warc
+from panelkit.session import new_scratch_path, read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -62,3 +64,19 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The place of every document's token pieces in training sequences."""
     pieces = token_pieces(read_table(spark, base_dir, "documents"), tokenizer_path())
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every page to WARC archives, read them back, and list what the archives hold."""
+    path = new_scratch_path(spark, "warc")
+    write_warc(record_table(read_table(spark, base_dir, "pages")), path, date="2024-01-01T00:00:00Z")
+    records = read_warc(spark, path, "record_id string, record_type string, refers_to string, payload_length long, "
+                                     "payload_digest string, is_last boolean")
+    return records.filter("is_last").select(
+        F.col("record_id").cast("long").alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest",
+        "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences stated in every document."""
+    return scan_licences(read_table(spark, base_dir, "documents"))

@@ -8,7 +8,6 @@ pieces to the planned places.
 
 from __future__ import annotations
 
-import os
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -20,25 +19,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from panelkit.llm.textbytes import text_slices
+from panelkit.llm.tokenization import Encoder
 from panelkit.session import scratch_dir, ship_package
 
 CAPACITY = 1024
 END_OF_TEXT = 2
+#: Text encoded at a time; distinct words of a larger stretch are a smaller share of it.
+ENCODED_BYTES = 4 << 20
 #: Parts into which the pieces of one length are dealt for numbering.
 DEALS = 256
 
-_TOKENIZERS: dict[int, object] = {}
+_ENCODERS: dict[int, Encoder] = {}
 
 
-def _tokenizer(definition: str):
-    """The tokenizer of a definition, built once per Python worker."""
-    from tokenizers import Tokenizer
-
+def _encoder(definition: str) -> Encoder:
+    """The encoder of a definition, built once per Python worker."""
     key = hash(definition)
-    if key not in _TOKENIZERS:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _TOKENIZERS[key] = Tokenizer.from_str(definition)
-    return _TOKENIZERS[key]
+    if key not in _ENCODERS:
+        _ENCODERS[key] = Encoder(definition)
+    return _ENCODERS[key]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_OF_TEXT,
@@ -61,14 +60,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                          StructField("token_ids", BinaryType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition.value)
+        encoder = _encoder(definition.value)
         for batch in batches:
-            for first_row, _, data, offsets in text_slices(batch.column(1)):
-                raw = data.tobytes()
-                texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(offsets[:-1], offsets[1:])]
+            for first_row, _, data, offsets in text_slices(batch.column(1), ENCODED_BYTES):
+                found, bounds = encoder.encode(data, offsets)
                 owner, piece, start, length, ids = [], [], [], [], []
-                for k, encoded in enumerate(tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                    tokens = np.array([*encoded.ids, end_id], dtype="<u4")
+                for k, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])):
+                    tokens = np.append(found[low:high], np.uint32(end_id)).astype("<u4")
                     head = len(tokens) % capacity or capacity
                     cuts = [0, *range(head, len(tokens) + 1, capacity)]
                     for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):

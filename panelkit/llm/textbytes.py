@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+_KEPT_POWERS = (4 << 20) + 1
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -84,10 +85,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _powers(base: int, n: int) -> np.ndarray:
     known = _POWERS.get(base)
     if known is None or len(known) < n:
-        known = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
+        known = np.full(n if n > _KEPT_POWERS else _KEPT_POWERS, base, dtype=np.uint64)
         known[0] = 1
         known = np.multiply.accumulate(known)
-        if n <= SLICE_BYTES + 1:
+        if n <= _KEPT_POWERS:
             _POWERS[base] = known
     return known[:n]
 
