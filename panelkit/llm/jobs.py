@@ -16,6 +16,7 @@ from panelkit.llm.rule_ensemble import fit_rule_ensemble, score_quality
 from panelkit.llm.samples import is_held_out
 from panelkit.llm.simhash import near_duplicates
 from panelkit.llm.warc import read_warc, record_table, write_warc
+from panelkit.llm.wrappers import extract_main_text
 from panelkit.session import new_scratch_path, read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -80,3 +81,9 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The licences stated in every document."""
     return scan_licences(read_table(spark, base_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extract_main_text(read_table(spark, base_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
