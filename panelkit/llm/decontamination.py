@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from panelkit.llm.hash_filter import hash_filter, passes
 from panelkit.llm.textbytes import ALPHANUMERIC, LOWER, span_hashes, spans, text_slices, window_hashes, window_starts
 from panelkit.session import scratch_dir, ship_package
 
@@ -62,27 +63,12 @@ def item_windows(items: DataFrame, id_col: str, text_col: str, window_words: int
     return rows.mapInArrow(cut, schema)
 
 
-def _hash_filter(hashes: DataFrame) -> np.ndarray:
-    """A bit set of the column ``shingle``, of ``2 ** FILTER_BITS`` bits however many rows there are."""
-    place = F.shiftrightunsigned("shingle", 64 - FILTER_BITS)
-    words = (hashes.select(F.shiftright(place, 6).alias("word"), F.expr("1L").alias("one"), (place % 64).cast("int").alias("bit"))
-             .groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits"))).toPandas()
-    out = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
-    out[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).view(np.uint64)
-    return out
-
-
-def _listed(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    place = hashes >> np.uint64(64 - FILTER_BITS)
-    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
-
-
 def _found_shingles(first: np.ndarray, hashes: np.ndarray, widths: list[int], bits: np.ndarray):
     """Word positions and hashes of the shingles that pass the filter."""
     for width in widths:
         at = window_starts(first, width)
         shingles = window_hashes(hashes, width)[at] if len(at) else np.zeros(0, np.uint64)
-        listed = _listed(shingles, bits)
+        listed = passes(shingles, bits)
         yield at[listed], shingles[listed]
 
 
@@ -147,13 +133,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     widths = sorted({min(SHINGLE_WORDS, r["n"]) for r in windows.select("n").distinct().collect()})
     shingles = windows.select("window", "n", F.posexplode("shingles").alias("offset", "shingle"))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    counts = _shingle_counts(rows.select("text"), spark.sparkContext.broadcast(_hash_filter(shingles)), widths)
+    counts = _shingle_counts(rows.select("text"), spark.sparkContext.broadcast(hash_filter(shingles, "shingle", FILTER_BITS)), widths)
     # A window with a shingle that the corpus lacks occurs nowhere and drops out here.
     rarest = (shingles.join(counts, "shingle", "left").groupBy("window", "n")
               .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "shingle")).alias("key"))
               .filter("key.count > 0").select("window", "n", "key.offset", "key.shingle").checkpoint())
 
-    found = _candidates(rows, spark.sparkContext.broadcast(_hash_filter(rarest)), widths, window_words)
+    found = _candidates(rows, spark.sparkContext.broadcast(hash_filter(rarest, "shingle", FILTER_BITS)), widths, window_words)
     found = found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     places = found.select("row", "n_words", F.explode("places").alias("p")).select("row", "n_words", "p.*")
     start = F.col("at") - F.col("offset")

@@ -11,6 +11,7 @@ from panelkit.llm.decontamination import find_contamination
 from panelkit.llm.language_id import fit_language_model, identify_language
 from panelkit.llm.licences import scan_licences
 from panelkit.llm.packing import pack, token_pieces
+from panelkit.llm.passages import repeated_passages
 from panelkit.llm.quality_trees import apply_quality_rules, fit_quality_trees
 from panelkit.llm.rule_ensemble import fit_rule_ensemble, score_quality
 from panelkit.llm.samples import is_held_out
@@ -87,3 +88,8 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = extract_main_text(read_table(spark, base_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passage_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of documents that nearly repeat a passage of another document."""
+    return repeated_passages(read_table(spark, base_dir, "documents"))
