@@ -62,12 +62,17 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
-def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+def pack_documents(docs: DataFrame) -> DataFrame:
     """The place of every document's token pieces in training sequences."""
-    pieces = token_pieces(read_table(spark, base_dir, "documents"), tokenizer_path())
+    pieces = token_pieces(docs, tokenizer_path())
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")))
 
 
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return pack_documents(read_table(spark, base_dir, "documents"))
+
+
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every page to WARC archives, read them back, and list what the archives hold."""
     path = new_scratch_path(spark, "warc")
