@@ -25,8 +25,8 @@ from panelkit.session import scratch_dir, ship_package
 SHINGLE_WORDS = 5
 PASSAGE_WORDS = 50
 SIMILARITY = 0.8
-HASHES = 3
-FILTER_BITS = 27
+HASHES = 2
+FILTER_BITS = 25
 
 #: Shingles in the shortest passage, and in the stretch beside a token that joined windows share.
 #: A token inside a repeated passage always has that many on one side.
@@ -135,7 +135,7 @@ def _window_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows(bits) -> object:
-    """The windows whose key passes the filter, each with the shingles around its centre."""
+    """The windows whose key passes the filter, each with one byte for every shingle around its centre."""
     around = np.arange(-_LENGTH, _LENGTH + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +143,7 @@ def _windows(bits) -> object:
             ids = batch.column(0).to_numpy()
             for first_row, _, data, offsets in text_slices(batch.column(1)):
                 hashes, first = _shingles(data, offsets)
-                short = (hashes >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
+                short = (hashes % np.uint64(255) + np.uint64(1)).astype(np.uint8)
                 centres, room = _all_centres(hashes, first)
                 owner = np.searchsorted(first, centres, side="right") - 1
                 for rows, keys in _keyed(hashes, first, centres):
@@ -154,9 +154,9 @@ def _windows(bits) -> object:
                         r = rows[a:a + 8192]
                         index = centres[r][:, None] + around
                         inside = (index >= first[owner[r]][:, None]) & (index < first[owner[r] + 1][:, None])
-                        near = np.where(inside, short[np.clip(index, 0, len(short) - 1)], 0).astype(np.uint16)
+                        near = np.where(inside, short[np.clip(index, 0, len(short) - 1)], 0).astype(np.uint8)
                         flat = pa.py_buffer(near.tobytes())
-                        places = pa.py_buffer((np.arange(len(r) + 1) * near.shape[1] * 2).astype(np.int32).tobytes())
+                        places = pa.py_buffer((np.arange(len(r) + 1) * near.shape[1]).astype(np.int32).tobytes())
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(keys[a:a + 8192].view(np.int64)), pa.array(ids[first_row + owner[r]]),
                              pa.array(centres[r] - first[owner[r]]), pa.array(room[r, 0]), pa.array(room[r, 1]),
@@ -195,7 +195,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The longest similar passage around each pair of centres, where it is long enough."""
     for batch in batches:
         n = len(batch)
-        mine, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(n, 2 * _LENGTH + 1)
+        mine, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(n, 2 * _LENGTH + 1)
                        for c in ("around", "other_around"))
         ahead = _agreement(mine[:, _LENGTH:], other[:, _LENGTH:])
         back = _agreement(mine[:, _LENGTH::-1], other[:, _LENGTH::-1])
