@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from panelkit.llm.html_blocks import Block, Matcher, parse
-from panelkit.session import scratch_dir, ship_package
+from panelkit.session import new_scratch_path, ship_package
 
 #: A node is template if this share of the pages that have it agree on its text.
 CONSTANT_SHARE = 0.95
@@ -193,6 +193,17 @@ def _skeletons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(trees, pa.string())], names=["host", "skeleton"])
 
 
+def _stored(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` as a table in the shared folder.
+
+    The planner knows a stored table's size. It broadcasts a small one, so the pages are not
+    shuffled, and joins by shuffle beyond its threshold.
+    """
+    path = new_scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every page: ``id_col``, ``url_col`` and ``text``.
 
@@ -204,19 +215,18 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """
     spark = pages.sparkSession
     ship_package(spark)
-    scratch_dir(spark)
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col).cast("string"), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"),
                         F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"))
-    first = rows.filter(F.col("id").isNotNull()).groupBy("host").agg(F.min("id").alias("id"))
-    references = (rows.join(first, ["host", "id"], "left_semi").select("host", "html").mapInArrow(_skeletons, "host string, skeleton string")
-                  .groupBy("host").agg(F.min("skeleton").alias("skeleton")).checkpoint())
+    first = _stored(rows.filter(F.col("id").isNotNull()).groupBy("host").agg(F.min("id").alias("id")), "hosts")
+    references = _stored(rows.join(first, ["host", "id"], "left_semi").select("host", "html").mapInArrow(_skeletons, "host string, skeleton string")
+                         .groupBy("host").agg(F.min("skeleton").alias("skeleton")), "references")
     empty = F.coalesce("skeleton", F.lit(skeleton(Block("#page", "", None)))).alias("skeleton")
     measured = rows.join(references, "host", "left").select("host", "html", empty).mapInArrow(
         _measure, "host string, node long, pages long, same long, chars long")
     nodes = (measured.groupBy("host", "node").agg(*[F.sum(c).alias(c) for c in ("pages", "same", "chars")])
              .groupBy("host").agg(F.collect_list(F.struct("node", "pages", "same", "chars")).alias("nodes")))
-    wrappers = references.join(nodes, "host", "left").checkpoint()
+    wrappers = _stored(references.join(nodes, "host", "left"), "wrappers")
     schema = StructType([StructField("id", rows.schema["id"].dataType), StructField("url", rows.schema["url"].dataType),
                          StructField("text", StringType())])
     found = rows.join(wrappers, "host", "left").select("id", "url", "html", empty, "nodes").mapInArrow(_extract, schema)
