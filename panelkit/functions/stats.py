@@ -1,53 +1,39 @@
 """Student t probabilities for aggregated statistics.
 
 Applied to model-sized results only (a handful of coefficients), never to
-data rows. The regularized incomplete beta function is evaluated with the
-modified Lentz continued fraction.
+data rows. With ``x = sqrt(df) * tan(angle)`` the density becomes a power of
+the cosine on a finite interval, which Gauss-Legendre panels integrate to
+machine precision.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny, eps = 1e-300, 3e-16
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(24)
+_PANELS = 48
 
 
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+def _cosine_power(low: float, high: float, power: float) -> float:
+    """Integral of ``cos(angle) ** power`` between two angles."""
+    edges = np.linspace(low, high, _PANELS + 1)
+    half = np.diff(edges)[:, None] / 2
+    angles = (edges[:-1, None] + half) + half * _NODES
+    return float((half * _WEIGHTS * np.exp(power * np.log(np.cos(angles)))).sum())
+
+
+def _upper_tail(t: float, df: float) -> float:
+    """P(T > t) for ``t >= 0``."""
+    scale = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(math.pi)
+    start = math.atan(t / math.sqrt(df))
+    if df < 1 or t < 0.5:  # the part below t is smooth and not much larger than the tail
+        return 0.5 - scale * _cosine_power(0.0, start, df - 1)
+    end = math.pi / 2
+    if df > 1:  # beyond this angle the power is under 1e-30 of its value at the start
+        end = math.acos(math.cos(start) * math.exp(-70.0 / (df - 1)))
+    return scale * _cosine_power(start, end, df - 1)
 
 
 def t_two_sided_p(t: float | None, df: float | None) -> float | None:
@@ -56,27 +42,25 @@ def t_two_sided_p(t: float | None, df: float | None) -> float | None:
         return None
     if math.isinf(t):
         return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    return 2.0 * _upper_tail(abs(t), df)
 
 
 def t_cdf(t: float, df: float) -> float:
-    tail = 0.5 * betainc(df / 2.0, 0.5, df / (df + t * t))
+    """P(T <= t)."""
+    tail = _upper_tail(abs(t), df)
     return 1.0 - tail if t > 0 else tail
 
 
 def t_quantile(p: float, df: float) -> float:
     """Inverse of ``t_cdf`` by bisection (to machine precision)."""
-    lo, hi = -1.0, 1.0
-    while t_cdf(lo, df) > p:
-        lo *= 2.0
-    while t_cdf(hi, df) < p:
-        hi *= 2.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if t_cdf(mid, df) < p:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo <= 1e-15 * max(1.0, abs(mid)):
+    low, high = -1.0, 1.0
+    while t_cdf(low, df) > p:
+        low *= 2.0
+    while t_cdf(high, df) < p:
+        high *= 2.0
+    while high - low > 1e-14 * max(1.0, abs(low)):
+        middle = 0.5 * (low + high)
+        if middle in (low, high):
             break
-    return 0.5 * (lo + hi)
+        low, high = (middle, high) if t_cdf(middle, df) < p else (low, middle)
+    return 0.5 * (low + high)

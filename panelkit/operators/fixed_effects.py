@@ -5,8 +5,8 @@ matrix:
 
 1. Rows missing any model variable are dropped.
 2. Every model column is residualised on all effects (``absorb``):
-   the effect with the most levels (usually the unit) is swept out with a
-   window mean; the remaining effects have few levels, so their small
+   the effect with the most levels (usually the unit) is swept out with its
+   group means; the remaining effects have few levels, so their small
    normal equations are aggregated on the executors, solved on the driver
    and broadcast back. This is exact on unbalanced panels. When the
    remaining effects have too many levels, alternating demeaning is used.
@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -45,6 +45,14 @@ Effect = Sequence[str]
 COLLINEARITY_TOL = 1e-10
 
 
+COEFFICIENT_SCHEMA = StructType([
+    StructField("term", StringType()), StructField("estimate", DoubleType()),
+    StructField("std_error", DoubleType()), StructField("t_stat", DoubleType()),
+    StructField("p_value", DoubleType()), StructField("n_obs", LongType()),
+    StructField("n_clusters", LongType()),
+])
+
+
 def _effect_key(effect: Effect) -> Column:
     cols = list(effect)
     return F.col(cols[0]) if len(cols) == 1 else F.struct(*[F.col(c) for c in cols])
@@ -61,7 +69,6 @@ class AbsorbInfo:
     levels: dict[str, int] = field(default_factory=dict)
     method: str = "direct"
     iterations: int = 0
-    nested: dict[str, bool] = field(default_factory=dict)
     cached: list[DataFrame] = field(default_factory=list)
 
     def release(self) -> None:
@@ -78,14 +85,11 @@ def absorb(
     tol: float = 1e-10,
     max_iter: int = 500,
     info: AbsorbInfo | None = None,
-    cluster: str | None = None,
 ) -> DataFrame:
     """Replace ``columns`` by their residuals on the indicator variables of ``effects``.
 
     Exact for any (unbalanced) layout: the result is ``x - P x`` where ``P``
     projects on the span of all effect indicators. Other columns pass through.
-    With ``cluster``, ``info.nested`` records which effects are nested in it
-    (every level inside a single cluster).
     """
     info = info if info is not None else AbsorbInfo()
     columns = list(columns)
@@ -93,15 +97,10 @@ def absorb(
     if not effects:
         return df
     keyed = df.withColumns({f"_e{i}": _effect_key(e) for i, e in enumerate(effects)})
-    exprs = [F.count_distinct(f"_e{i}").alias(f"_e{i}") for i in range(len(effects))]
-    if cluster is not None:
-        exprs += [F.count_distinct(f"_e{i}", cluster).alias(f"_c{i}") for i in range(len(effects))]
-    counts = keyed.agg(*exprs).first()
+    counts = keyed.agg(*[F.count_distinct(f"_e{i}").alias(f"_e{i}") for i in range(len(effects))]).first()
     levels = [int(counts[f"_e{i}"]) for i in range(len(effects))]
     for i, (e, n) in enumerate(zip(effects, levels)):
         info.levels[_effect_name(e)] = n
-        if cluster is not None:
-            info.nested[_effect_name(e)] = cluster in e or int(counts[f"_c{i}"]) == n
     primary = int(np.argmax(levels))
     secondary = [i for i in range(len(effects)) if i != primary]
     if sum(levels[i] for i in secondary) > max_direct_levels:
@@ -112,18 +111,29 @@ def absorb(
     return out.drop(*[f"_e{i}" for i in range(len(effects))])
 
 
+def _less_group_means(df: DataFrame, key: str, columns: dict[str, str], size: str | None = None) -> DataFrame:
+    """Add each of ``columns`` (new name to old) less its mean over the rows that share ``key``.
+
+    Means come from partial sums and are joined back, so a group of any size stays
+    spread over its tasks. ``size`` names an optional column with the group's row count.
+    """
+    means = df.groupBy(F.col(key).alias("_key")).agg(
+        F.count(F.lit(1)).alias("_size"), *[F.avg(old).alias(f"_mean_{new}") for new, old in columns.items()])
+    joined = df.join(means, df[key].eqNullSafe(means["_key"]))
+    joined = joined.withColumns({new: F.col(old) - F.col(f"_mean_{new}") for new, old in columns.items()}
+                                | ({size: F.col("_size")} if size else {}))
+    return joined.drop("_key", "_size", *[f"_mean_{new}" for new in columns])
+
+
 def _absorb_direct(df: DataFrame, columns: list[str], primary: int,
                    secondary: list[int], info: AbsorbInfo) -> DataFrame:
     spark = df.sparkSession
     p = f"_e{primary}"
-    wp = Window.partitionBy(p)
+    same = {c: c for c in columns}
     if not secondary:
-        return df.withColumns({c: F.col(c) - F.avg(c).over(wp) for c in columns})
+        return _less_group_means(df, p, same)
 
-    base = df.withColumns(
-        {f"_t_{c}": F.col(c) - F.avg(c).over(wp) for c in columns}
-        | {"_n_p": F.count(F.lit(1)).over(wp)}
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    base = _less_group_means(df, p, {f"_t_{c}": c for c in columns}, "_n_p").persist(StorageLevel.MEMORY_AND_DISK)
     info.cached.append(base)
 
     # Index the levels of the secondary effects: their total is bounded by
@@ -189,7 +199,7 @@ def _absorb_direct(df: DataFrame, columns: list[str], primary: int,
         c: F.col(c) - sum((F.col(f"_g{s}_{c}") for s in secondary), F.lit(0.0)) for c in columns
     }
     out = out.withColumns(shifted)
-    out = out.withColumns({c: F.col(c) - F.avg(c).over(wp) for c in columns})
+    out = _less_group_means(out, p, same)
     drop = [f"_t_{c}" for c in columns] + ["_n_p"] + [f"_g{s}_{c}" for s in secondary for c in columns]
     return out.drop(*drop)
 
@@ -200,8 +210,7 @@ def _absorb_alternating(df: DataFrame, columns: list[str], n_effects: int, tol:
     cur = df.withColumns({f"_prev_{c}": F.col(c) for c in columns})
     for it in range(1, max_iter + 1):
         for i in range(n_effects):
-            w = Window.partitionBy(f"_e{i}")
-            cur = cur.withColumns({c: F.col(c) - F.avg(c).over(w) for c in columns})
+            cur = _less_group_means(cur, f"_e{i}", {c: c for c in columns})
         cur = cur.checkpoint()
         change = cur.agg(F.max(F.greatest(*[F.abs(F.col(c) - F.col(f"_prev_{c}")) for c in columns],
                                           F.lit(0.0))).alias("d")).first()["d"] or 0.0
@@ -234,20 +243,15 @@ class FEFit:
         df = self.n_clusters - 1
         for j, term in enumerate(self.terms):
             est, se = float(self.coef[j]), float(self.std_error[j])
-            t = est / se if se > 0 else None
+            se = se if math.isfinite(se) else None
+            t = est / se if se else None
             rows.append((term, est, se, t, t_two_sided_p(t, df) if t is not None else None))
         return rows
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """``term, estimate, std_error, t_stat, p_value, n_obs, n_clusters``."""
-        schema = StructType([
-            StructField("term", StringType()), StructField("estimate", DoubleType()),
-            StructField("std_error", DoubleType()), StructField("t_stat", DoubleType()),
-            StructField("p_value", DoubleType()), StructField("n_obs", LongType()),
-            StructField("n_clusters", LongType()),
-        ])
         rows = [(*r, self.n_obs, self.n_clusters) for r in self.coefficient_rows()]
-        return spark.createDataFrame(rows, schema)
+        return spark.createDataFrame(rows, COEFFICIENT_SCHEMA)
 
     def covariance_table(self, spark: SparkSession) -> DataFrame:
         """One row per ordered pair of reported terms."""
@@ -324,7 +328,7 @@ def feols(
     effects, are dropped in declared order and not reported. Standard errors
     are clustered by ``cluster`` with the small-sample factor
     ``G/(G-1) * (N-1)/(N-K)``, ``K = kept regressors + 1 + sum(levels - 1)``
-    over effects not nested in the cluster.
+    over all effects but the cluster's own. Errors are null where ``N <= K``.
     """
     regressors = list(regressors)
     effects = [tuple(e) for e in effects]
@@ -335,8 +339,7 @@ def feols(
     data = data.withColumns({f"_raw{j}": F.col(r) for j, r in enumerate(regressors)})
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     info = AbsorbInfo(cached=[data])
-    resid = absorb(data, model_cols, effects, max_direct_levels=max_direct_levels, info=info,
-                   cluster=cluster)
+    resid = absorb(data, model_cols, effects, max_direct_levels=max_direct_levels, info=info)
     resid = resid.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _fit_absorbed(resid, outcome, regressors, effects, cluster, info)
@@ -380,7 +383,7 @@ def _fit_absorbed(resid: DataFrame, outcome: str, regressors: list[str], effects
 
     k = len(terms) + 1
     for eff in effects:
-        if not info.nested[_effect_name(eff)]:
+        if eff != (cluster,):
             k += info.levels[_effect_name(eff)] - 1
     factor = (g / (g - 1) if g > 1 else math.nan) * ((n - 1) / (n - k) if n > k else math.nan)
     vcov = factor * bread @ meat @ bread if kept else np.zeros((0, 0))

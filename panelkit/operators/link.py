@@ -15,7 +15,7 @@ def link_panel(
     panel: DataFrame,
     names: DataFrame,
     aliases: DataFrame,
-    scores: DataFrame,
+    scores: DataFrame | None,
     keep: F.Column | None = None,
     found_flag: str | None = None,
 ) -> DataFrame:
@@ -23,7 +23,8 @@ def link_panel(
 
     The name join is on ``city_code``; the score join is null-safe on the
     cleaned name (``name_key`` against ``city_key``), so rows without a lookup
-    row take the null street key's scores. ``keep`` filters panel rows; it is
+    row take the null street key's scores. Without ``scores`` that join and the
+    score columns are left out, so the street table is not read. ``keep`` filters panel rows; it is
     pushed below both joins. Both right sides are reduced to one row per key
     first, so the panel's row count never changes. ``found_flag`` names an
     extra boolean column telling whether a lookup row was found.
@@ -34,9 +35,11 @@ def link_panel(
         names.select("city_code", "cityname_en"), "city_code"
     ).withColumn("_found", F.lit(True))
     named = panel.join(lookup, "city_code", "left")
+    extra = [F.coalesce(F.col("_found"), F.lit(False)).alias(found_flag)] if found_flag else []
+    if scores is None:
+        return named.select(*panel.columns, "cityname_en", "name_key", *extra)
     sc = scores.select(F.col("city_key"), *SCORE_COLUMNS)
     linked = named.join(sc, named["name_key"].eqNullSafe(sc["city_key"]), "left")
-    extra = [F.coalesce(F.col("_found"), F.lit(False)).alias(found_flag)] if found_flag else []
     return linked.select(*panel.columns, "cityname_en", "name_key", *SCORE_COLUMNS, *extra)
 
 

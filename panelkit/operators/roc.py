@@ -39,8 +39,10 @@ def roc_from_ranked(ranked: DataFrame) -> DataFrame:
     )
     schema = StructType([StructField("threshold", DoubleType()), StructField("fpr", DoubleType()),
                          StructField("tpr", DoubleType())])
-    top = spark.createDataFrame([(float("inf"), 0.0 if n else None, 0.0 if p else None)], schema)
-    return points.unionByName(top)
+    ends = [(float("inf"), 0.0 if n else None, 0.0 if p else None)]
+    if not p and not n:  # no point stands at the lower end
+        ends.append((float("-inf"), None, None))
+    return points.unionByName(spark.createDataFrame(ends, schema))
 
 
 def auc_from_ranked(ranked: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def missingness_screen(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def panel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, distinct cities, time span and eligible cities of the linked panel."""
-    linked = linked_panel(spark, base_dir)
+    linked = linked_panel(spark, base_dir, with_scores=False)
     return linked.agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         F.count_distinct(UNIT).cast("long").alias("n_units"),

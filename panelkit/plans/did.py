@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -23,7 +23,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from panelkit.operators.fixed_effects import FEFit, absorb, feols
+from panelkit.operators.fixed_effects import COEFFICIENT_SCHEMA, FEFit, absorb, feols
 from panelkit.operators.panel import EVENT_FLAGS, event_flags, flag_counts
 from panelkit.plans.study import (
     CITY_CONTROLS,
@@ -66,6 +66,9 @@ SPECS = {
                            (_PROV_YEAR, _YEAR), False, True, True, True),
 }
 
+# Approval two panel rows later, the regressor of the placebo fit.
+PLACEBO = "plan_ahead2"
+
 # Event-study regressors in fit order, with their event time (rows since onset).
 EVENT_TERMS = [
     ("mpconn1", 0), ("mpconn2", 1), ("mpconn3", 2), ("mpconn4", 3), ("mpconn5", 4),
@@ -78,7 +81,9 @@ def fit_spec(linked: DataFrame, spec: Spec) -> FEFit:
 
 
 def _fit(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return fit_spec(linked_panel(spark, base_dir), SPECS[name]).coefficient_table(spark)
+    spec = SPECS[name]
+    linked = linked_panel(spark, base_dir, with_scores="ws_mean" in spec.regressors)
+    return fit_spec(linked, spec).coefficient_table(spark)
 
 
 def did_two_way(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,9 +111,27 @@ def did_walk_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return _fit(spark, base_dir, "did_walk_score")
 
 
+def did_event_time_placebo(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The two-way fit with approval moved two panel rows earlier, among rows not yet treated.
+
+    An effect before approval would speak against parallel trends. The row stays, with
+    null estimates, when the moved approval is collinear with the effects or no row is left.
+    """
+    order = Window.partitionBy(UNIT).orderBy(TIME)
+    rows = linked_panel(spark, base_dir, with_scores=False).withColumn(PLACEBO, F.lead(TREATMENT, 2).over(order))
+    rows = rows.filter(F.col(TREATMENT) == 0).dropna(subset=[OUTCOME, PLACEBO])
+    if rows.isEmpty():
+        found = (PLACEBO, None, None, None, None, 0, 0)
+    else:
+        fit = feols(rows, OUTCOME, [PLACEBO], [[TIME], [UNIT]], UNIT)
+        estimates = next(iter(fit.coefficient_rows()), (PLACEBO, None, None, None, None))
+        found = (*estimates, fit.n_obs, fit.n_clusters)
+    return spark.createDataFrame([found], COEFFICIENT_SCHEMA)
+
+
 def did_covariance_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clustered covariance of every pair of terms of the fully controlled fit."""
-    fit = fit_spec(linked_panel(spark, base_dir), SPECS["did_city_controls"])
+    fit = fit_spec(linked_panel(spark, base_dir, with_scores=False), SPECS["did_city_controls"])
     return fit.covariance_table(spark)
 
 
@@ -141,7 +164,9 @@ def did_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
             fits = list(pool.map(lambda spec: fit_spec(linked, spec), SPECS.values()))
         rows = []
         for spec, fit in zip(SPECS.values(), fits):
-            term, est, se, _t, p = next(r for r in fit.coefficient_rows() if r[0] == TREATMENT)
+            # Approval may be collinear with the effects; its estimates are null then.
+            estimated = {r[0]: r for r in fit.coefficient_rows()}
+            _term, est, se, _t, p = estimated.get(TREATMENT, (TREATMENT, None, None, None, None))
             rows.append((spec.label, "Subway approval", est, se, p, fit.n_obs,
                          _mark(spec.city_fe), "x", _mark(spec.mayor_controls),
                          _mark(spec.city_controls), _mark(spec.province_year_fe)))
@@ -152,7 +177,7 @@ def did_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def two_way_demean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outcome and treatment residualised on city and year effects."""
-    linked = linked_panel(spark, base_dir)
+    linked = linked_panel(spark, base_dir, with_scores=False)
     rows = linked.select(UNIT, TIME, OUTCOME, TREATMENT).dropna(subset=[OUTCOME, TREATMENT])
     rows = rows.withColumns({OUTCOME: F.col(OUTCOME).cast("double"),
                              TREATMENT: F.col(TREATMENT).cast("double")})
@@ -163,7 +188,7 @@ def two_way_demean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def flagged_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    return event_flags(linked_panel(spark, base_dir), TREATMENT, UNIT, TIME)
+    return event_flags(linked_panel(spark, base_dir, with_scores=False), TREATMENT, UNIT, TIME)
 
 
 def event_flags_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,7 +235,7 @@ def event_study_bands(spark: SparkSession, base_dir: str, multiplier: float = 2.
 
 def singleton_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Effect groups with one observation in the two-way sample."""
-    rows = linked_panel(spark, base_dir).dropna(subset=[OUTCOME, TREATMENT])
+    rows = linked_panel(spark, base_dir, with_scores=False).dropna(subset=[OUTCOME, TREATMENT])
     out = None
     for effect in (UNIT, TIME):
         sizes = rows.groupBy(effect).agg(F.count(F.lit(1)).alias("n"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.text import repair_encoding
 from panelkit.operators import keys as K
 from panelkit.operators import link as L
-from panelkit.plans.study import TIME, UNIT, is_eligible, linked_panel, table, walk_scores
+from panelkit.plans.study import PROVINCE, TIME, UNIT, is_eligible, linked_panel, table, walk_scores
 
 
 def repair_name_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,6 +57,27 @@ def city_year_scores_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def walk_score_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Area-weighted walk score of every province over the streets of its linked cities.
+
+    Street rows are summed per city key before the join, so the large table is shuffled as
+    one partial row per key and task. A key that two cities of a province share counts once.
+    """
+    cities = linked_panel(spark, base_dir, with_scores=False).select(PROVINCE, "name_key", UNIT).distinct()
+    streets = (clean_street_keys(spark, base_dir).filter(F.col("weight").isNotNull() & F.col("ws").isNotNull())
+               .groupBy("city_key").agg(F.sum(F.col("weight") * F.col("ws")).alias("scored"),
+                                        F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("segments")))
+    by_key = cities.groupBy(PROVINCE, "name_key").agg(F.count(F.lit(1)).alias("cities"))
+    found = by_key.join(streets, F.col("name_key") == F.col("city_key"), "left")
+    scores = found.groupBy(PROVINCE).agg(
+        F.try_divide(F.sum("scored"), F.sum("weight")).alias("ws_mean_w"),
+        F.coalesce(F.sum("segments"), F.lit(0)).alias("n_segments"))
+    used = cities.join(streets, F.col("name_key") == F.col("city_key"), "left_semi").groupBy(PROVINCE).agg(
+        F.count_distinct(UNIT).alias("n_cities"))
+    return scores.join(used, PROVINCE, "left").select(
+        PROVINCE, "ws_mean_w", F.coalesce("n_cities", F.lit(0)).cast("long").alias("n_cities"), "n_segments")
+
+
 def join_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Panel cities (non-vice-province) with no lookup row or no street match."""
     return L.join_coverage(

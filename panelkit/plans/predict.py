@@ -51,7 +51,8 @@ def prediction_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seeded 70/30 split of eligible city-years, exact in size."""
-    sample = prediction_sample(spark, base_dir).select(UNIT, TIME)
+    linked = linked_panel(spark, base_dir, with_scores=False)
+    sample = eligible_lagged(linked).select(UNIT, TIME)
     return exact_split(sample, [UNIT, TIME], SPLIT_SEED, TRAIN_SHARE)
 
 

@@ -66,13 +66,17 @@ def walk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
                             table(spark, base_dir, "name_aliases"))
 
 
-def linked_panel(spark: SparkSession, base_dir: str, found_flag: str | None = None) -> DataFrame:
-    """The panel linked to names and street scores, vice-province cities removed."""
+def linked_panel(spark: SparkSession, base_dir: str, found_flag: str | None = None,
+                 with_scores: bool = True) -> DataFrame:
+    """The panel linked to names and street scores, vice-province cities removed.
+
+    ``with_scores=False`` leaves the score columns out and spares reading the street table.
+    """
     return link_panel(
         table(spark, base_dir, "city_panel"),
         table(spark, base_dir, "city_names"),
         table(spark, base_dir, "name_aliases"),
-        walk_scores(spark, base_dir),
+        walk_scores(spark, base_dir) if with_scores else None,
         keep=F.col("fsj2") == 0,
         found_flag=found_flag,
     )

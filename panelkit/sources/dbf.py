@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import (
@@ -37,6 +38,8 @@ from panelkit.sources.files import list_files, open_input, ranges
 # Version byte of dBase III files without memo fields, the only one accepted.
 DBASE_III = 0x03
 DELETED = ord("*")
+# Records decoded at a time.
+BATCH_RECORDS = 65_536
 
 
 class DbfFormatError(ValueError):
@@ -101,19 +104,26 @@ def spark_type(f: DbfField):
     return DoubleType()
 
 
+def _trimmed(raw: np.ndarray, pad: int, kind: pa.DataType) -> pa.Array:
+    """Rows of fixed-width bytes without their trailing pad; rows of pad alone are null."""
+    filled = raw != pad
+    sizes = np.where(filled.any(axis=1), raw.shape[1] - filled[:, ::-1].argmax(axis=1), 0)
+    kept = np.ascontiguousarray(raw[np.arange(raw.shape[1]) < sizes[:, None]])
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    values = pa.Array.from_buffers(kind, len(raw), [None, pa.py_buffer(offsets), pa.py_buffer(kept)])
+    return pc.if_else(pa.array(sizes > 0), values, pa.scalar(None, kind))
+
+
 def _decode(block: np.ndarray, f: DbfField, dtype, pad: bytes) -> pa.Array:
     raw = block[:, f.offset : f.offset + f.length]
-    rows = [bytes(r) for r in raw]
     if f.kind == "C":
-        vals = [r.rstrip(pad) for r in rows]
-        return pa.array([v if v else None for v in vals], type=pa.binary())
+        return _trimmed(raw, pad[0], pa.binary())
+    text = pc.ascii_trim_whitespace(_trimmed(raw, 0x20, pa.string()))
     if f.kind == "L":
-        mapping = {b"T": True, b"Y": True, b"F": False, b"N": False}
-        return pa.array([mapping.get(r.strip().upper()) for r in rows], type=pa.bool_())
-    text = [r.strip() for r in rows]
-    if isinstance(dtype, LongType):
-        return pa.array([int(t) if t else None for t in text], type=pa.int64())
-    return pa.array([float(t) if t else None for t in text], type=pa.float64())
+        text = pc.ascii_upper(text)
+        true, false = pc.is_in(text, pa.array(["T", "Y"])), pc.is_in(text, pa.array(["F", "N"]))
+        return pc.if_else(pc.or_(true, false), true, pa.scalar(None, pa.bool_()))
+    return text.cast(pa.int64() if isinstance(dtype, LongType) else pa.float64())
 
 
 @dataclass(frozen=True)
@@ -133,22 +143,22 @@ class DbfReader(DataSourceReader):
 
     def read(self, partition: DbfRange):
         h = partition.header
-        count = partition.end - partition.start
-        if count <= 0:
-            return
+        by_name = {f.name: f for f in h.fields}
+        missing = [n for n in self.schema.names if n not in by_name]
+        if missing:
+            raise DbfFormatError(f"{h.path}: no field {missing[0]}")
         with open_input(h.path) as fh:
             fh.seek(h.header_length + partition.start * h.record_length)
-            buf = fh.read(count * h.record_length)
-        count = len(buf) // h.record_length
-        block = np.frombuffer(buf[: count * h.record_length], dtype=np.uint8).reshape(count, h.record_length)
-        block = block[block[:, 0] != DELETED]
-        by_name = {f.name: f for f in h.fields}
-        arrays = []
-        for field in self.schema.fields:
-            if field.name not in by_name:
-                raise DbfFormatError(f"{h.path}: no field {field.name}")
-            arrays.append(_decode(block, by_name[field.name], field.dataType, self.pad))
-        yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in self.schema.fields])
+            for start in range(partition.start, partition.end, BATCH_RECORDS):
+                count = min(BATCH_RECORDS, partition.end - start)
+                buf = fh.read(count * h.record_length)
+                if len(buf) != count * h.record_length:
+                    raise DbfFormatError(f"{h.path}: the file ends before its {h.n_records} records do")
+                block = np.frombuffer(buf, dtype=np.uint8).reshape(count, h.record_length)
+                block = block[block[:, 0] != DELETED]
+                yield pa.RecordBatch.from_arrays(
+                    [_decode(block, by_name[f.name], f.dataType, self.pad) for f in self.schema.fields],
+                    names=self.schema.names)
 
 
 class DbfDataSource(DataSource):
