@@ -77,5 +77,33 @@ def roc_with_auc(pairs: DataFrame, label: str, score: str, positive=1) -> DataFr
     return roc_from_ranked(ranked).withColumn("auc", F.lit(auc).cast(DoubleType()))
 
 
+def _median(ranked: DataFrame, count: str) -> float | None:
+    """Median score of the rows counted in ``count``, from the running counts."""
+    n = int(ranked.agg(F.sum(count)).first()[0] or 0)
+    if n == 0:
+        return None
+    middles = [F.max(F.when(F.col(f"cum_{count}") >= k, F.col("_s"))) for k in ((n + 1) // 2, n // 2 + 1)]
+    low, high = ranked.agg(*[m.alias(f"m{i}") for i, m in enumerate(middles)]).first()
+    return (low + high) / 2
+
+
+def directed_roc(pairs: DataFrame, label: str, score: str, positive=1) -> DataFrame:
+    """ROC curve whose direction follows the medians of the two classes.
+
+    If the negatives' median score is the higher one, low scores call a row positive.
+    Returns ``threshold, fpr, tpr, higher_is_positive, auc, n_obs``; the last three repeat.
+    """
+    ranked = _ranked(pairs, label, score, positive)
+    positives, negatives = _median(ranked, "_pos"), _median(ranked, "_neg")
+    rising = positives is None or negatives is None or negatives <= positives
+    if not rising:
+        ranked = _ranked(pairs.withColumn(score, -F.col(score)), label, score, positive)
+    area = auc_from_ranked(ranked).first()
+    threshold = F.col("threshold") if rising else -F.col("threshold")
+    return roc_from_ranked(ranked).select(
+        threshold.alias("threshold"), "fpr", "tpr", F.lit(rising).alias("higher_is_positive"),
+        F.lit(area["auc"]).cast(DoubleType()).alias("auc"), F.lit(area["n_obs"]).cast("long").alias("n_obs"))
+
+
 AUC_SCHEMA = StructType([StructField("auc", DoubleType()), StructField("n_obs", LongType()),
                          StructField("n_pos", LongType()), StructField("n_neg", LongType())])

@@ -224,6 +224,16 @@ def paired_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return _paired(spark, base_dir)[3]
 
 
+def heldout_roc_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ROC curves of the full and the lasso logit on rows that neither was fitted on."""
+    split, _full, _lasso, pairs = _paired(spark, base_dir)
+    pairs = pairs.checkpoint()  # a few columns of the held-out rows, read several times
+    curves = [R.directed_roc(pairs, TREATMENT, f"score_{model}").select(F.lit(model).alias("model"), "*")
+              for model in ("full", "lasso")]
+    split.unpersist()
+    return curves[0].unionByName(curves[1])
+
+
 REPORT_SCHEMA = StructType([
     StructField("model", StringType()), StructField("auc", DoubleType()),
     StructField("n_obs", LongType()), StructField("n_pos", LongType()),

@@ -44,6 +44,12 @@ def roc_comparison_saved(spark: SparkSession, base_dir: str, out_dir: str | None
     return write_table(predict.roc_comparison(spark, base_dir), f"{folder}/roc_comparison")
 
 
+def heldout_roc_curves_saved(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both logits' ROC curves on held-out rows, written as a table."""
+    folder = _folder(spark, out_dir, "roc")
+    return write_table(predict.heldout_roc_curves(spark, base_dir), f"{folder}/heldout_roc_curves")
+
+
 RESULTS = {
     "summary_by_role": describe.summary_by_role,
     "did_model_comparison": did.did_model_comparison,

@@ -10,7 +10,7 @@ import pytest
 
 from panelkit.functions.stats import t_cdf, t_quantile, t_two_sided_p
 from panelkit.operators.fixed_effects import feols
-from panelkit.operators.roc import roc_curve
+from panelkit.operators.roc import directed_roc, roc_curve
 from panelkit.plans import did, linking
 from panelkit.plans.study import linked_panel
 from panelkit.sources.dbf import read_dbf
@@ -51,6 +51,20 @@ def test_roc_curve_has_both_ends_without_scores(spark):
     assert all(p["fpr"] is None and p["tpr"] is None for p in points)
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_directed_roc_follows_the_medians(spark, sign):
+    scores = [(1, 0.9), (1, 0.8), (0, 0.7), (1, 0.7), (0, 0.2), (0, 0.1), (None, 0.5), (1, None)]
+    pairs = spark.createDataFrame([(y, None if s is None else sign * s) for y, s in scores], "y int, s double")
+    points = directed_roc(pairs, "y", "s").collect()
+    assert {p["higher_is_positive"] for p in points} == {sign == 1}
+    assert {p["n_obs"] for p in points} == {6} and abs(points[0]["auc"] - 8.5 / 9) < 1e-12
+    known = [(y, sign * s) for y, s in scores if y is not None and s is not None]
+    for p in points:
+        called = [y for y, s in known if (s > p["threshold"] if sign == 1 else s < p["threshold"])]
+        assert abs(p["tpr"] - called.count(1) / 3) < 1e-12 and abs(p["fpr"] - called.count(0) / 3) < 1e-12
+    assert len(points) == 6
+
+
 def test_linked_panel_without_scores_keeps_rows_and_values(spark, sf001):
     full = linked_panel(spark, sf001)
     slim = linked_panel(spark, sf001, with_scores=False)
