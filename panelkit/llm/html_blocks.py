@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -24,7 +25,10 @@ _SCOPES = frozenset(("ul", "ol", "dl", "table", "menu"))
 
 @dataclass(slots=True, eq=False)
 class Block:
-    """An element with its own text runs; ``shape`` is equal for equal subtrees of labels."""
+    """An element with its own text runs.
+
+    ``shape`` is equal for equal subtrees of labels, and ``text_key`` for equal own texts (0: none).
+    """
 
     tag: str
     marks: str
@@ -34,6 +38,7 @@ class Block:
     link_chars: int = 0
     shape: int = 0
     size: int = 1
+    text_key: int = 0
 
     @property
     def label(self) -> str:
@@ -107,6 +112,10 @@ def parse(html: str) -> tuple[Block, list[tuple[Block, str]]]:
     return root, runs
 
 
+def text_key(texts: list[str]) -> int:
+    return zlib.crc32("\n".join(texts).encode("utf-8", "replace")) or 1
+
+
 class Matcher:
     """Simple tree matching: the largest set of node pairs that keeps labels, parents and order.
 
@@ -118,11 +127,13 @@ class Matcher:
         self._sizes: dict[tuple[int, int], int] = {}
 
     def index(self, block: Block) -> Block:
-        """Set ``shape`` and ``size`` throughout a tree."""
+        """Set ``shape``, ``size`` and ``text_key`` throughout a tree."""
         order = [block]
         for b in order:
             order.extend(b.children)
         for b in reversed(order):
+            if b.texts:
+                b.text_key = text_key(b.texts)
             b.size = 1 + sum(c.size for c in b.children)
             b.shape = self._shapes.setdefault((b.label, *(c.shape for c in b.children)), len(self._shapes))
         return block
@@ -138,12 +149,15 @@ class Matcher:
         return self._sizes[key]
 
     def children(self, a: Block, b: Block) -> list[tuple[Block, Block]]:
-        """The best order-keeping pairs of the two nodes' children."""
+        """The best order-keeping pairs of the two nodes' children.
+
+        Among matchings of equal size, the one with more equal texts wins.
+        """
         xs, ys = a.children, b.children
         low, ex, ey = 0, len(xs), len(ys)
-        while low < min(ex, ey) and xs[low].shape == ys[low].shape:
+        while low < min(ex, ey) and xs[low].shape == ys[low].shape and xs[low].text_key == ys[low].text_key:
             low += 1
-        while min(ex, ey) > low and xs[ex - 1].shape == ys[ey - 1].shape:
+        while min(ex, ey) > low and xs[ex - 1].shape == ys[ey - 1].shape and xs[ex - 1].text_key == ys[ey - 1].text_key:
             ex, ey = ex - 1, ey - 1
         pairs = [*zip(xs[:low], ys[:low]), *zip(xs[ex:], ys[ey:])]
         xs, ys = xs[low:ex], ys[low:ey]
@@ -153,7 +167,10 @@ class Matcher:
         for i, x in enumerate(xs, 1):
             row, above = best[i], best[i - 1]
             for j, y in enumerate(ys, 1):
-                row[j] = max(above[j], row[j - 1], above[j - 1] + self.size(x, y))
+                both = self.size(x, y)
+                if both:
+                    both = (both << 20) + (x.text_key == y.text_key != 0)
+                row[j] = max(above[j], row[j - 1], above[j - 1] + both)
         i, j = len(xs), len(ys)
         while i and j:
             if best[i][j] == best[i - 1][j]:

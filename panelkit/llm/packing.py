@@ -126,8 +126,16 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> PackingPla
 
     Longest pieces first, each gap is filled exactly by a combination in stock, as
     many times as the stock allows. What finds no exact partner is packed by best fit,
-    again in runs of equal sequences. Work depends on the number of lengths only.
+    again in runs of equal sequences. Exact sequences of short pieces alone can take the
+    fillers of long ones, so the plan is also made without them, and the one with fewer
+    sequences is returned. Work depends on the number of lengths only.
     """
+    plans = [_plan(counts, capacity, shortest) for shortest in (1, capacity // 2 + 1)]
+    return min(plans, key=lambda plan: plan.n_sequences)
+
+
+def _plan(counts: dict[int, int], capacity: int, shortest: int) -> PackingPlan:
+    """One plan whose exact sequences hold a piece of at least ``shortest`` tokens."""
     stock = np.zeros(capacity + 1, dtype=np.int64)
     for length, n in counts.items():
         stock[length] = n
@@ -137,7 +145,7 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> PackingPla
         stock[capacity] = 0
 
     sums = _Sums(stock)
-    for length in range(capacity - 1, 0, -1):
+    for length in range(capacity - 1, shortest - 1, -1):
         fresh = False
         while stock[length]:
             for others in sums.ways(capacity - length, stock):

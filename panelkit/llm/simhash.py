@@ -104,7 +104,7 @@ def _roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _linked_within(bucket: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning forest of the close pairs inside runs of equal ``bucket``."""
+    """Link each member of a run of equal ``bucket`` to the first one that it reaches over close pairs."""
     lefts, rights = [], []
     at = np.arange(len(prints))
     step = 1
@@ -125,13 +125,14 @@ def _linked_within(bucket: np.ndarray, prints: np.ndarray, max_bits: int) -> tup
 
 
 def close_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, piece: int = PIECE) -> DataFrame:
-    """Links (``a``, ``b``) that connect all distinct fingerprints within ``max_bits`` bits.
+    """Links (``a``, ``b``) with the components of all pairs that differ in at most ``max_bits`` bits.
 
     ``distinct`` has a column ``fingerprint`` without repeats. The 64 bits are cut
     into ``max_bits + 2`` blocks, and each fingerprint enters one bucket for every
     two blocks. Buckets larger than ``piece`` are dealt to parts by hash, and every
     two parts meet in a task of their own, so no task holds an unbounded bucket. A
-    bucket yields at most one link per member and meeting, not all its pairs.
+    bucket yields at most one link per member and meeting, not all its pairs, so the two
+    ends of a link may be joined over members between them.
     """
     ship_package(distinct.sparkSession)
     blocks = max_bits + SHARED_BLOCKS

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import re
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from panelkit.llm.html_blocks import Block, Matcher, parse
+from panelkit.llm.html_blocks import Block, Matcher, parse, text_key
 from panelkit.session import new_scratch_path, ship_package
 
 #: A node is template if this share of the pages that have it agree on its text.
@@ -60,13 +59,9 @@ def _nodes(root: Block) -> list[Block]:
     return out
 
 
-def _text_key(block: Block) -> int:
-    return zlib.crc32("\n".join(block.texts).encode("utf-8", "replace")) if block.texts else 0
-
-
 def skeleton(root: Block) -> str:
     """A tree without its texts, as JSON: tag, marks, number of children and text key of each node."""
-    return json.dumps([[b.tag, b.marks, len(b.children), _text_key(b)] for b in _nodes(root)], separators=(",", ":"))
+    return json.dumps([[b.tag, b.marks, len(b.children), text_key(b.texts) if b.texts else 0] for b in _nodes(root)], separators=(",", ":"))
 
 
 def _rebuild(text: str) -> tuple[Block, list[int]]:
@@ -76,7 +71,7 @@ def _rebuild(text: str) -> tuple[Block, list[int]]:
     for tag, marks, n, key in rows:
         while stack and stack[-1][1] == 0:
             stack.pop()
-        block = Block(tag, marks, stack[-1][0] if stack else None)
+        block = Block(tag, marks, stack[-1][0] if stack else None, text_key=key)
         if stack:
             stack[-1][0].children.append(block)
             stack[-1][1] -= 1
@@ -152,7 +147,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             root, _ = parse(html)
             pairs = templates.matcher.align(templates.matcher.index(root), template)
             own = {places[t]: p for p, t in pairs.items()}
-            texts = {i: _text_key(p) for i, p in own.items() if p.texts}
+            texts = {i: p.text_key for i, p in own.items() if p.texts}
             copy = all(texts.get(i, 0) == k for i, k in enumerate(keys))
             for i, key in texts.items():
                 row = sums[host, i]
