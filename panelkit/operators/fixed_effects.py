@@ -6,16 +6,16 @@ matrix:
 1. Rows missing any model variable are dropped.
 2. Every model column is residualised on all effects (``absorb``):
    the effect with the most levels (usually the unit) is swept out with its
-   group means; the remaining effects have few levels, so their small
-   normal equations are aggregated on the executors, solved on the driver
-   and broadcast back. This is exact on unbalanced panels. When the
-   remaining effects have too many levels, alternating demeaning is used.
+   group means. The coefficients of the other effects' levels solve normal
+   equations that are never formed: conjugate gradients need only their
+   product with a vector, which the executors compute from one row per
+   combination of levels. This is exact on unbalanced panels.
 3. One aggregate forms the cross-products of the residualised regressors.
 4. One shuffle by cluster forms each cluster's score; one more aggregate
    forms their outer products, the "meat" of the sandwich.
 
 The driver only ever holds matrices whose size is set by the number of
-regressors and effect levels, never by the number of rows.
+regressors, and one number per regressor and level of the smaller effects.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ from pyspark.sql.types import (
 )
 
 from panelkit.functions.stats import t_two_sided_p
+from panelkit.operators.moments import batch_sums, compact
 
 Effect = Sequence[str]
 
@@ -67,7 +69,6 @@ class AbsorbInfo:
     """What ``absorb`` learned about the effects on the estimation rows."""
 
     levels: dict[str, int] = field(default_factory=dict)
-    method: str = "direct"
     iterations: int = 0
     cached: list[DataFrame] = field(default_factory=list)
 
@@ -77,148 +78,141 @@ class AbsorbInfo:
         self.cached.clear()
 
 
-def absorb(
-    df: DataFrame,
-    columns: Sequence[str],
-    effects: Sequence[Effect],
-    max_direct_levels: int = 4000,
-    tol: float = 1e-10,
-    max_iter: int = 500,
-    info: AbsorbInfo | None = None,
-) -> DataFrame:
+def absorb(df: DataFrame, columns: Sequence[str], effects: Sequence[Effect], tol: float = 1e-12,
+           info: AbsorbInfo | None = None) -> DataFrame:
     """Replace ``columns`` by their residuals on the indicator variables of ``effects``.
 
     Exact for any (unbalanced) layout: the result is ``x - P x`` where ``P``
     projects on the span of all effect indicators. Other columns pass through.
+    ``tol`` bounds what is left of the normal equations, relative to each column's size.
     """
     info = info if info is not None else AbsorbInfo()
     columns = list(columns)
     effects = [tuple(e) for e in effects]
     if not effects:
         return df
-    keyed = df.withColumns({f"_e{i}": _effect_key(e) for i, e in enumerate(effects)})
-    counts = keyed.agg(*[F.count_distinct(f"_e{i}").alias(f"_e{i}") for i in range(len(effects))]).first()
-    levels = [int(counts[f"_e{i}"]) for i in range(len(effects))]
-    for i, (e, n) in enumerate(zip(effects, levels)):
-        info.levels[_effect_name(e)] = n
-    primary = int(np.argmax(levels))
-    secondary = [i for i in range(len(effects)) if i != primary]
-    if sum(levels[i] for i in secondary) > max_direct_levels:
-        info.method = "alternating"
-        out = _absorb_alternating(keyed, columns, len(effects), tol, max_iter, info)
-    else:
-        out = _absorb_direct(keyed, columns, primary, secondary, info)
-    return out.drop(*[f"_e{i}" for i in range(len(effects))])
-
-
-def _less_group_means(df: DataFrame, key: str, columns: dict[str, str], size: str | None = None) -> DataFrame:
-    """Add each of ``columns`` (new name to old) less its mean over the rows that share ``key``.
+    keys = [f"_e{i}" for i in range(len(effects))]
+    keyed = df.withColumns({k: _effect_key(e) for k, e in zip(keys, effects)})
+    cells = keyed.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("_n"),
+                                     *[F.sum(c).alias(f"_s{j}") for j, c in enumerate(columns)])
+    cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
+    info.cached.append(cells)
+    counts = cells.agg(*[F.count_distinct(k).alias(k) for k in keys]).first()
+    for e, k in zip(effects, keys):
+        info.levels[_effect_name(e)] = int(counts[k])
+    primary = max(keys, key=lambda k: counts[k])
+    out = keyed
+    if len(effects) > 1 and counts[primary]:
+        out = _less_level_coefficients(keyed, cells, columns, primary, [k for k in keys if k != primary], tol, info)
+    return _less_group_means(out, primary, columns).drop(*keys)
+
+
+def _less_group_means(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``columns`` less their means over the rows that share ``key``.
 
     Means come from partial sums and are joined back, so a group of any size stays
-    spread over its tasks. ``size`` names an optional column with the group's row count.
+    spread over its tasks.
     """
-    means = df.groupBy(F.col(key).alias("_key")).agg(
-        F.count(F.lit(1)).alias("_size"), *[F.avg(old).alias(f"_mean_{new}") for new, old in columns.items()])
+    means = df.groupBy(F.col(key).alias("_key")).agg(*[F.avg(c).alias(f"_mean_{c}") for c in columns])
     joined = df.join(means, df[key].eqNullSafe(means["_key"]))
-    joined = joined.withColumns({new: F.col(old) - F.col(f"_mean_{new}") for new, old in columns.items()}
-                                | ({size: F.col("_size")} if size else {}))
-    return joined.drop("_key", "_size", *[f"_mean_{new}" for new in columns])
+    return joined.withColumns({c: F.col(c) - F.col(f"_mean_{c}") for c in columns}).drop(
+        "_key", *[f"_mean_{c}" for c in columns])
 
 
-def _absorb_direct(df: DataFrame, columns: list[str], primary: int,
-                   secondary: list[int], info: AbsorbInfo) -> DataFrame:
+class _LevelSums:
+    """Sums per level of the smaller effects, after taking out the primary effect's group means.
+
+    Each row of a batch is one level of the primary effect. It lists the row counts of its
+    cells, the cells' level numbers (one list per smaller effect) and, for the first pass,
+    the cells' sums of every model column.
+    """
+
+    def __init__(self, n_effects: int, n_levels: int, n_columns: int, values: np.ndarray | None = None):
+        self.n_effects, self.n_levels, self.n_columns, self.values = n_effects, n_levels, n_columns, values
+
+    def __call__(self, batch: pa.RecordBatch) -> np.ndarray:
+        flat = [batch.column(i).flatten().to_numpy(zero_copy_only=False) for i in range(1 + self.n_effects)]
+        n, levels = flat[0], flat[1:]
+        sizes = batch.column(0).value_lengths().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        if self.values is None:
+            sums = np.column_stack([batch.column(1 + self.n_effects + j).flatten().to_numpy(zero_copy_only=False)
+                                    for j in range(self.n_columns)])
+        else:
+            sums = n[:, None] * sum(self.values[level] for level in levels)
+        means = np.add.reduceat(sums, starts) / np.add.reduceat(n, starts)[:, None]
+        left = sums - n[:, None] * np.repeat(means, sizes, axis=0)
+        out = np.zeros((self.n_levels, self.n_columns))
+        for level in levels:
+            np.add.at(out, level, left)
+        if self.values is not None:
+            return out.ravel()
+        rows = np.zeros(self.n_levels)
+        for level in levels:
+            np.add.at(rows, level, n)
+        return np.concatenate([out.ravel(), rows, (sums ** 2 / n[:, None]).sum(axis=0)])
+
+
+def _less_level_coefficients(df: DataFrame, cells: DataFrame, columns: list[str], primary: str,
+                             others: list[str], tol: float, info: AbsorbInfo) -> DataFrame:
+    """``columns`` less the least-squares coefficients of the levels of ``others``, given ``primary``."""
     spark = df.sparkSession
-    p = f"_e{primary}"
-    same = {c: c for c in columns}
-    if not secondary:
-        return _less_group_means(df, p, same)
-
-    base = _less_group_means(df, p, {f"_t_{c}": c for c in columns}, "_n_p").persist(StorageLevel.MEMORY_AND_DISK)
-    info.cached.append(base)
-
-    # Index the levels of the secondary effects: their total is bounded by
-    # max_direct_levels, so the index table is small and broadcast safely.
-    index: dict[int, dict] = {}
-    offset = 0
-    rhs_rows: list[tuple[int, list[float]]] = []
-    for s in secondary:
-        key = f"_e{s}"
-        per_level = base.groupBy(key).agg(
-            F.count(F.lit(1)).alias("_n"), *[F.sum(f"_t_{c}").alias(c) for c in columns]
-        ).collect()
-        index[s] = {}
-        for j, r in enumerate(per_level):
-            index[s][r[key]] = offset + j
-            rhs_rows.append((offset + j, [float(r[c]) for c in columns]))
-        offset += len(per_level)
-    total = offset
-    M = np.zeros((total, total))
-    R = np.zeros((total, len(columns)))
-    for j, vals in rhs_rows:
-        R[j] = vals
-
-    # D~'D~ = sum over rows of d d'  -  sum over primary groups of u u' / n.
-    for ai, a in enumerate(secondary):
-        ka = f"_e{a}"
-        for b in secondary[ai:]:
-            kb = f"_e{b}"
-            if a == b:
-                raw = base.groupBy(ka).agg(F.count(F.lit(1)).alias("v")).collect()
-                for r in raw:
-                    M[index[a][r[ka]], index[a][r[ka]]] += r["v"]
-            else:
-                raw = base.groupBy(F.col(ka).alias("_a"), F.col(kb).alias("_b")).agg(
-                    F.count(F.lit(1)).alias("v")).collect()
-                for r in raw:
-                    i, j = index[a][r["_a"]], index[b][r["_b"]]
-                    M[i, j] += r["v"]
-                    M[j, i] += r["v"]
-            ua = base.groupBy(p, F.col(ka).alias("_a")).agg(
-                F.count(F.lit(1)).alias("_na"), F.first("_n_p").alias("_np"))
-            ub = base.groupBy(p, F.col(kb).alias("_b")).agg(F.count(F.lit(1)).alias("_nb"))
-            pairs = ua.join(ub, p).groupBy("_a", "_b").agg(
-                F.sum(F.col("_na") * F.col("_nb") / F.col("_np")).alias("v")).collect()
-            for r in pairs:
-                i, j = index[a][r["_a"]], index[b][r["_b"]]
-                M[i, j] -= r["v"]
-                if a != b:
-                    M[j, i] -= r["v"]
-
-    gamma = np.linalg.lstsq(M, R, rcond=None)[0] if total else np.zeros((0, len(columns)))
-
-    out = base
-    for s in secondary:
-        key = f"_e{s}"
-        key_type = base.schema[key].dataType
-        rows = [(lvl, *[float(v) for v in gamma[j]]) for lvl, j in index[s].items()]
-        schema = StructType([StructField("_lvl", key_type)] +
-                            [StructField(f"_g{s}_{c}", DoubleType()) for c in columns])
-        table = spark.createDataFrame(rows, schema)
-        out = out.join(F.broadcast(table), out[key].eqNullSafe(table["_lvl"]), "left").drop("_lvl")
-    shifted = {
-        c: F.col(c) - sum((F.col(f"_g{s}_{c}") for s in secondary), F.lit(0.0)) for c in columns
-    }
-    out = out.withColumns(shifted)
-    out = _less_group_means(out, p, same)
-    drop = [f"_t_{c}" for c in columns] + ["_n_p"] + [f"_g{s}_{c}" for s in secondary for c in columns]
-    return out.drop(*drop)
-
-
-def _absorb_alternating(df: DataFrame, columns: list[str], n_effects: int, tol: float,
-                        max_iter: int, info: AbsorbInfo) -> DataFrame:
-    """Alternating demeaning; lineage is cut with a reliable checkpoint per sweep."""
-    cur = df.withColumns({f"_prev_{c}": F.col(c) for c in columns})
-    for it in range(1, max_iter + 1):
-        for i in range(n_effects):
-            cur = _less_group_means(cur, f"_e{i}", {c: c for c in columns})
-        cur = cur.checkpoint()
-        change = cur.agg(F.max(F.greatest(*[F.abs(F.col(c) - F.col(f"_prev_{c}")) for c in columns],
-                                          F.lit(0.0))).alias("d")).first()["d"] or 0.0
-        info.iterations = it
-        if change <= tol:
-            return cur.drop(*[f"_prev_{c}" for c in columns])
-        cur = cur.withColumns({f"_prev_{c}": F.col(c) for c in columns})
-    raise RuntimeError(f"alternating demeaning did not converge in {max_iter} sweeps")
+    numbered, tables, total = cells, [], 0
+    for k in others:
+        levels = [r[0] for r in cells.select(k).distinct().collect()]
+        tables.append((k, levels, total))
+        schema = StructType([StructField("_level", cells.schema[k].dataType), StructField(f"_i{k}", LongType())])
+        numbers = spark.createDataFrame([(v, total + i) for i, v in enumerate(levels)], schema)
+        numbered = numbered.join(numbers, numbered[k].eqNullSafe(numbers["_level"])).drop("_level")
+        total += len(levels)
+    parts = ["_n", *[f"_i{k}" for k in others], *[f"_s{j}" for j in range(len(columns))]]
+    groups = numbered.groupBy(primary).agg(F.collect_list(F.struct(*parts)).alias("_cells"))
+    groups = compact(groups.select(*[F.col("_cells")[c].alias(c) for c in parts]).persist(StorageLevel.MEMORY_AND_DISK))
+    info.cached.append(groups)
+
+    p = len(columns)
+    first = batch_sums(groups, _LevelSums(len(others), total, p), total * p + total + p)
+    left, rows, size = first[:total * p].reshape(total, p), first[total * p:-p, None], np.sqrt(first[-p:])
+    counts = groups.select(*parts[:1 + len(others)])
+
+    def product(values: np.ndarray) -> np.ndarray:
+        return batch_sums(counts, _LevelSums(len(others), total, p, values), total * p).reshape(total, p)
+
+    coef = conjugate_gradients(product, left, rows, tol * size, info)
+    for k, levels, start in tables:
+        schema = StructType([StructField("_level", cells.schema[k].dataType)]
+                            + [StructField(f"_g{j}", DoubleType()) for j in range(p)])
+        table = spark.createDataFrame([(v, *map(float, coef[start + i])) for i, v in enumerate(levels)], schema)
+        df = df.join(table, df[k].eqNullSafe(table["_level"]))
+        df = df.withColumns({c: F.col(c) - F.col(f"_g{j}") for j, c in enumerate(columns)}).drop(
+            "_level", *[f"_g{j}" for j in range(p)])
+    return df
+
+
+def conjugate_gradients(product, right: np.ndarray, diagonal: np.ndarray, tol: np.ndarray,
+                        info: AbsorbInfo) -> np.ndarray:
+    """Solve ``product(x) = right`` for all columns at once, scaled by ``diagonal``.
+
+    A column is solved when its scaled remainder is at most its ``tol``. Exact arithmetic needs
+    no more steps than there are equations; a system that needs ten times as many is reported.
+    """
+    x, left = np.zeros_like(right), right.copy()
+    scaled = left / diagonal
+    direction, power = scaled.copy(), np.sum(left * scaled, axis=0)
+    while np.any(open_ := power > tol ** 2):
+        if info.iterations >= 10 * len(right):
+            raise RuntimeError(f"the effects' normal equations are unsolved after {info.iterations} steps")
+        info.iterations += 1
+        image = product(direction)
+        curve = np.sum(direction * image, axis=0)
+        step = np.where(open_ & (curve > 0), power / np.where(curve > 0, curve, 1.0), 0.0)
+        x += step * direction
+        left -= step * image
+        scaled = left / diagonal
+        new = np.where(open_, np.sum(left * scaled, axis=0), power)
+        direction = scaled + np.where(power > 0, new / np.where(power > 0, power, 1.0), 0.0) * direction
+        power = new
+    return x
 
 
 @dataclass
@@ -319,7 +313,6 @@ def feols(
     regressors: Sequence[str],
     effects: Sequence[Effect],
     cluster: str,
-    max_direct_levels: int = 4000,
 ) -> FEFit:
     """Least squares of ``outcome`` on ``regressors`` with ``effects`` absorbed.
 
@@ -339,7 +332,7 @@ def feols(
     data = data.withColumns({f"_raw{j}": F.col(r) for j, r in enumerate(regressors)})
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     info = AbsorbInfo(cached=[data])
-    resid = absorb(data, model_cols, effects, max_direct_levels=max_direct_levels, info=info)
+    resid = absorb(data, model_cols, effects, info=info)
     resid = resid.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _fit_absorbed(resid, outcome, regressors, effects, cluster, info)

@@ -157,7 +157,7 @@ def _logistic_irls(df: DataFrame, label: str, predictors: Sequence[str], max_ite
         n = int(round(first[0, 0]))
         if n == 0:
             raise ValueError("no complete rows to fit")
-        rows = compact(rows, n)
+        rows = compact(rows)
         p = len(cols)
         kept = _screen(first[:p, :p], first[0, :p], n)
         terms = [cols[j] for j in kept]

@@ -5,8 +5,8 @@ aggregate many times with different coefficients. Written as Spark column
 expressions, each new coefficient vector becomes new generated code; here
 each task instead turns its Arrow batches into a NumPy matrix, accumulates
 the statistic for its partition, and emits one vector. The vectors are
-summed by position with an ordinary distributed aggregate, so the driver
-receives one value per entry of the statistic, whatever the row count.
+summed by position in a second distributed pass, so the driver receives one
+value per entry of the statistic, whatever the row count.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from panelkit.session import ship_package
 
 Stat = Callable[[np.ndarray], np.ndarray]
+BatchStat = Callable[[pa.RecordBatch], np.ndarray]
 
 
 def _columns_matrix(batch: pa.RecordBatch) -> np.ndarray:
@@ -30,16 +31,15 @@ def _columns_matrix(batch: pa.RecordBatch) -> np.ndarray:
     return np.column_stack(arrays) if arrays else np.zeros((batch.num_rows, 0))
 
 
-def compact(cached: DataFrame, n_rows: int, rows_per_task: int = 50_000) -> DataFrame:
-    """A cached ``cached`` merged into about one partition per ``rows_per_task`` rows.
+def compact(cached: DataFrame) -> DataFrame:
+    """A cached ``cached`` merged into at most one partition per core of the cluster.
 
     Iterative fits read the same cached rows once per step, and each task
-    emits a whole statistic vector, so a small sample spread over many
-    partitions pays for its partition count on every step. The merge reads
-    the cached blocks without a shuffle and is cached in turn (the input is
-    released); a large sample keeps many tasks.
+    emits a whole statistic vector, so what a step moves depends on the
+    cores and not on the rows. The merge reads the cached blocks without a
+    shuffle and is cached in turn (the input is released).
     """
-    target = max(1, -(-int(n_rows) // rows_per_task))
+    target = cached.sparkSession.sparkContext.defaultParallelism
     if target >= cached.rdd.getNumPartitions():
         return cached
     merged = cached.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
@@ -49,21 +49,25 @@ def compact(cached: DataFrame, n_rows: int, rows_per_task: int = 50_000) -> Data
 
 
 def partition_sums(df: DataFrame, columns: Sequence[str], stat: Stat, size: int,
-                   chunk: int = 8192, direct_limit: int = 4_000_000) -> np.ndarray:
+                   chunk: int = 65536) -> np.ndarray:
     """``sum over rows`` of ``stat(X)`` where ``X`` holds ``columns`` as doubles.
 
     ``stat`` receives a block of rows (an ``(n, len(columns))`` array) and
     returns a vector of length ``size``; it must be additive over blocks.
     Rows must have no nulls in ``columns``.
+    """
+    doubles = df.select(*[F.col(c).cast("double") for c in columns])
+    return batch_sums(doubles, lambda batch: stat(_columns_matrix(batch)), size, chunk)
+
+
+def batch_sums(df: DataFrame, stat: BatchStat, size: int, chunk: int = 65536) -> np.ndarray:
+    """``partition_sums`` for statistics that read whole Arrow batches of ``df``.
 
     Each task emits its partial vector cut into chunks; a shuffle by chunk
     number brings every task's copy of one chunk together, and a second
     NumPy pass adds them. The driver receives exactly ``size`` numbers.
-    When partitions times ``size`` is at most ``direct_limit`` the driver
-    sums the partial vectors itself, which saves a shuffle per call.
     """
     ship_package(df.sparkSession)
-    cols = list(columns)
     n_chunks = max(1, -(-size // chunk))
 
     def chunks(ids, vectors) -> pa.RecordBatch:
@@ -76,7 +80,7 @@ def partition_sums(df: DataFrame, columns: Sequence[str], stat: Stat, size: int,
         acc, seen = np.zeros(size), False
         for batch in batches:
             if batch.num_rows:
-                acc += stat(_columns_matrix(batch))
+                acc += stat(batch)
                 seen = True
         if seen:
             ids = list(range(n_chunks))
@@ -96,14 +100,9 @@ def partition_sums(df: DataFrame, columns: Sequence[str], stat: Stat, size: int,
             ids = sorted(sums)
             yield chunks(ids, [sums[i] for i in ids])
 
-    parts = df.select(*[F.col(c).cast("double") for c in cols]).mapInArrow(partial, "c int, v array<double>")
+    parts = df.mapInArrow(partial, "c int, v array<double>")
     out = np.zeros(size)
-    if df.rdd.getNumPartitions() * size <= direct_limit:
-        # Few partials: the driver adds them, no shuffle or second pass needed.
-        _add_chunks(out, parts.toArrow(), chunk)
-        return out
-    reduced = parts.repartition(n_chunks, "c").mapInArrow(combine, "c int, v array<double>")
-    _add_chunks(out, reduced.toArrow(), chunk)
+    _add_chunks(out, parts.repartition("c").mapInArrow(combine, "c int, v array<double>").toArrow(), chunk)
     return out
 
 

@@ -75,3 +75,15 @@ def test_regressor_constant_within_units_is_dropped(spark):
     assert fit.terms == []
     assert fit.dropped == ["x1", "x2"]
     assert fit.n_obs == 60 and fit.n_clusters == 12
+
+
+def test_effects_with_many_levels_match_dummy_regression(spark):
+    # Made-up workers who change firms: both effects have many levels and few rows each.
+    rng = np.random.default_rng(8)
+    rows = [(w, int(rng.integers(0, 60)), 0, float(rng.normal() + w % 7), float(rng.normal()), float(rng.normal()))
+            for w in range(150) for _ in range(4)]
+    df = spark.createDataFrame(rows, "unit long, year int, prov int, y double, x1 double, x2 double")
+    fit = feols(df, "y", ["x1", "x2"], [("unit",), ("year",)], "unit")
+    beta, vcov, _ = _dense(rows, ["x1", "x2"], ["unit", "year"], "unit")
+    np.testing.assert_allclose(fit.coef, beta, rtol=1e-8, atol=1e-10)
+    np.testing.assert_allclose(fit.vcov, vcov, rtol=1e-6, atol=1e-12)
