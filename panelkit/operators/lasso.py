@@ -9,13 +9,16 @@ penalty that keeps every slope at zero down to ``ratio`` times it, and
 
 * Linear: one pass over the rows gives every fold's moments; each training
   problem (all rows minus one fold) and each held-out error follow from them,
-  so the whole path for all folds is solved on the driver by coordinate
-  descent on ``(p + 1) x (p + 1)`` matrices.
+  so the whole path for all folds is solved on the driver in one batch of
+  ``(p + 1) x (p + 1)`` problems.
 * Logistic: proximal Newton. One pass per Newton step evaluates, for every
   fold and every penalty at once, the weighted cross-products on training
   rows and the deviance on training and held-out rows; the driver then
-  solves each penalised quadratic step by coordinate descent. Steps that
-  raise the objective are halved.
+  solves all penalised quadratic steps in one batch. Steps that raise the
+  objective are halved.
+
+The quadratic problems are solved by accelerated proximal gradient steps that find which
+coefficients are zero, and then exactly as linear systems in the others.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from panelkit.operators.models import INTERCEPT
 from panelkit.operators.moments import compact, partition_sums
@@ -44,7 +47,8 @@ class LassoFit:
     lambda_min: float
     n_obs: int
     n_folds: int
-    converged: bool = True
+    converged: bool
+    path: np.ndarray
 
     @property
     def n_nonzero(self) -> int:
@@ -54,13 +58,24 @@ class LassoFit:
         schema = StructType([
             StructField("term", StringType()), StructField("estimate", DoubleType()),
             StructField("lambda_min", DoubleType()), StructField("cv_error", DoubleType()),
-            StructField("n_obs", LongType()),
+            StructField("n_obs", LongType()), StructField("converged", BooleanType()),
         ])
         best = float(self.cv_error[int(np.argmin(np.abs(self.lambdas - self.lambda_min)))])
         return spark.createDataFrame(
-            [(t, float(b), float(self.lambda_min), best, self.n_obs)
+            [(t, float(b), float(self.lambda_min), best, self.n_obs, self.converged)
              for t, b in zip(self.terms, self.coef)], schema)
 
+    def path_table(self, spark: SparkSession) -> DataFrame:
+        """Every term's coefficient and the cross-validated error at each penalty, the largest first."""
+        schema = StructType([
+            StructField("step", IntegerType()), StructField("penalty", DoubleType()),
+            StructField("term", StringType()), StructField("estimate", DoubleType()),
+            StructField("cv_deviance", DoubleType()), StructField("best", BooleanType()),
+        ])
+        return spark.createDataFrame(
+            [(i + 1, float(lam), t, float(b), float(self.cv_error[i]), bool(lam == self.lambda_min))
+             for i, lam in enumerate(self.lambdas) for t, b in zip(self.terms, self.path[i])], schema)
+
     def linear_predictor(self):
         """``b0 + sum(b_j x_j)`` over every predictor of the fit.
 
@@ -108,45 +123,81 @@ def _standardiser(gram: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray, np.
     return m, s, a
 
 
-def prox_quadratic(h: np.ndarray, r: np.ndarray, pen: np.ndarray, b0: np.ndarray,
-                   active: np.ndarray, tol: float = 1e-8, max_iter: int = 20000) -> np.ndarray:
+def _solve_support(h: np.ndarray, r: np.ndarray, pen: np.ndarray, b: np.ndarray,
+                   mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exact optimum, searched from the zeros and signs of ``b``, and whether it was found.
+
+    Coefficients that change sign are set to zero and those whose slope exceeds the
+    penalty join, until nothing changes or there were as many changes as coefficients.
+    """
+    q = r.shape[1]
+    sign = np.sign(b) * mask
+    free = np.zeros_like(sign, dtype=bool)
+    free[:, 0] = mask[:, 0] > 0
+    sign[:, 0] = 0.0
+    ridge = 1e-13 * np.trace(h, axis1=1, axis2=2)[:, None] / q + 1e-300
+    slack = (1e-7 * pen + 1e-10 * np.max(np.abs(r), axis=1))[:, None]
+    limit = pen[:, None]
+    for _ in range(q):
+        used = free | (sign != 0)
+        system = h * (used[:, :, None] & used[:, None, :])
+        system[:, np.arange(q), np.arange(q)] += np.where(used, ridge, 1.0)
+        exact = np.linalg.solve(system, ((r - limit * sign) * used)[:, :, None])[:, :, 0]
+        slope = r - np.matmul(h, exact[:, :, None])[:, :, 0]
+        flipped = ~free & used & (np.sign(exact) != sign)
+        joins = ~used & (mask > 0) & (np.abs(slope) > limit + slack)
+        good = ~(flipped | joins | (used & (np.abs(slope - limit * sign) > slack))).any(axis=1)
+        if good.all():
+            break
+        sign = np.where(good[:, None], sign, np.where(flipped, 0.0, np.where(joins, np.sign(slope), sign)))
+    return exact, good
+
+
+def prox_quadratic(h: np.ndarray, r: np.ndarray, pen: np.ndarray, b0: np.ndarray, active: np.ndarray,
+                   tol: float = 1e-8, max_iter: int = 20000, burst: int = 100) -> tuple[np.ndarray, np.ndarray]:
     """Minimise ``b'H b / 2 - r'b + pen * sum(|b_j|, j >= 1)`` for many problems at once.
 
-    ``h`` has shape ``(L, q, q)`` (or ``(q, q)``, shared), ``r`` and ``b0``
-    ``(L, q)``, ``pen`` ``(L,)``. Coordinate 0 is the unpenalised intercept;
-    coordinates with ``active`` (``(q,)`` or per problem ``(L, q)``) false
-    stay at zero. Accelerated proximal
-    gradient (FISTA) with adaptive restart, vectorised over the ``L``
-    problems; stops when no coefficient moves by more than ``tol`` relative
-    to the largest one.
+    ``h`` has shape ``(L, q, q)``, ``r`` and ``b0`` ``(L, q)``, ``pen`` ``(L,)``.
+    Coordinate 0 is the unpenalised intercept; coordinates with ``active``
+    (``(L, q)``) false stay at zero. Returns the solutions and whether each is
+    solved. After every ``burst`` gradient steps, problems whose zeros and
+    signs are settled are solved exactly and leave the batch.
     """
-    r = np.atleast_2d(r)
-    n_prob, q = r.shape
-    hh = np.broadcast_to(h, (n_prob, q, q)) if h.ndim == 2 else h
-    mask = np.asarray(active, dtype=float)
-    lip = np.linalg.eigvalsh(hh)[:, -1]
-    step = 1.0 / np.where(lip > 0, lip, 1.0)
-    thresh = (pen * step)[:, None] * np.concatenate([[0.0], np.ones(q - 1)])[None, :]
-    b = np.asarray(b0, dtype=float) * mask
-    y = b.copy()
-    t = np.ones(n_prob)
-    for _ in range(max_iter):
-        grad = np.matmul(hh, y[:, :, None])[:, :, 0] - r
-        z = y - step[:, None] * grad
+    out = np.asarray(b0, dtype=float) * active
+    solved = np.zeros(len(r), dtype=bool)
+    for _ in range(max(1, max_iter // burst)):
+        left = np.flatnonzero(~solved)
+        if len(left) == 0:
+            break
+        hh, mask = h[left], np.asarray(active[left], dtype=float)
+        b, still = _gradient_steps(hh, r[left], pen[left], out[left], mask, tol, burst)
+        exact, good = _solve_support(hh, r[left], pen[left], b, mask)
+        out[left] = np.where(good[:, None], exact, b)
+        solved[left] = good | still
+    return out, solved
+
+
+def _gradient_steps(h: np.ndarray, r: np.ndarray, pen: np.ndarray, b: np.ndarray, mask: np.ndarray,
+                    tol: float, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Accelerated proximal gradient steps with restarts, and which problems no longer move."""
+    largest = np.linalg.eigvalsh(h)[:, -1]
+    step = 1.0 / np.where(largest > 0, largest, 1.0)
+    thresh = (pen * step)[:, None] * np.concatenate([[0.0], np.ones(r.shape[1] - 1)])
+    ahead, t = b.copy(), np.ones(len(r))
+    for _ in range(steps):
+        z = ahead - step[:, None] * (np.matmul(h, ahead[:, :, None])[:, :, 0] - r)
         new = np.sign(z) * np.maximum(np.abs(z) - thresh, 0.0) * mask
-        restart = np.sum((y - new) * (new - b), axis=1) > 0
+        restart = np.sum((ahead - new) * (new - b), axis=1) > 0
         t_new = np.where(restart, 1.0, (1.0 + np.sqrt(1.0 + 4.0 * t * t)) / 2.0)
-        mom = np.where(restart, 0.0, (t - 1.0) / t_new)
-        y = new + mom[:, None] * (new - b)
-        moved = np.max(np.abs(new - b), axis=1) <= tol * np.maximum(np.max(np.abs(new), axis=1), 1e-12)
+        ahead = new + np.where(restart, 0.0, (t - 1.0) / t_new)[:, None] * (new - b)
+        still = np.max(np.abs(new - b), axis=1) <= tol * np.max(np.abs(new), axis=1)
         b, t = new, t_new
-        if moved.all():
+        if still.all():
             break
-    return b
+    return b, still
 
 
-def _lambda_path(lmax: float, n: int, p: int, n_lambda: int, ratio: float | None) -> np.ndarray:
-    ratio = ratio if ratio is not None else (1e-4 if n > p else 1e-2)
+def _lambda_path(lmax: float, n_lambda: int, ratio: float) -> np.ndarray:
     if lmax <= 0:
         return np.zeros(1)
     return lmax * np.exp(np.linspace(0.0, np.log(ratio), n_lambda))
@@ -164,7 +215,7 @@ def _pick(cvm: np.ndarray) -> int:
 
 
 def lasso_linear_cv(df: DataFrame, label: str, predictors: Sequence[str], fold: str,
-                    n_folds: int = 10, n_lambda: int = 100, ratio: float | None = None) -> LassoFit:
+                    n_folds: int = 10, n_lambda: int = 100, ratio: float = 1e-4) -> LassoFit:
     """Cross-validated lasso for least squares, from one pass of fold moments."""
     predictors = list(predictors)
     p = len(predictors)
@@ -177,35 +228,32 @@ def lasso_linear_cv(df: DataFrame, label: str, predictors: Sequence[str], fold:
     if n == 0:
         raise ValueError("no complete rows to fit")
 
-    def fit_path(gram: np.ndarray, lambdas: np.ndarray) -> np.ndarray:
-        nn = gram[0, 0]
-        _m, s, a = _standardiser(gram[: p + 1, : p + 1], p)
-        h = a @ gram[: p + 1, : p + 1] @ a.T
-        r = a @ gram[: p + 1, p + 1]
-        active = np.concatenate([[True], s > 0])
-        rr = np.tile(r, (len(lambdas), 1))
-        std = prox_quadratic(h, rr, nn * np.asarray(lambdas), np.zeros_like(rr), active)
-        return std @ a
-
     # Standardised columns sum to zero, so x~'(y - ybar) = x~'y.
     _m, _s, a_all = _standardiser(total[: p + 1, : p + 1], p)
     r_all = a_all @ total[: p + 1, p + 1]
     lmax = float(np.max(np.abs(r_all[1:])) / n) if p else 0.0
-    lambdas = _lambda_path(lmax, n, p, n_lambda, ratio)
-
-    sse = np.zeros(len(lambdas))
-    for f in range(n_folds):
-        held = raw[f]
-        if held[0, 0] == 0:
-            continue
-        path = fit_path(total - held, lambdas)
-        xx, xy, yy = held[: p + 1, : p + 1], held[: p + 1, p + 1], held[p + 1, p + 1]
-        for i, b in enumerate(path):
-            sse[i] += yy - 2.0 * b @ xy + b @ xx @ b
+    lambdas = _lambda_path(lmax, n_lambda, ratio)
+    nl = len(lambdas)
+
+    # One problem per penalty for the training rows of each fold that has rows, then for all rows.
+    held = [fold for fold in raw if 0 < fold[0, 0] < n]
+    grams = [total - fold for fold in held] + [total]
+    maps = [_standardiser(g[: p + 1, : p + 1], p) for g in grams]
+    std, solved = prox_quadratic(
+        np.repeat([a @ g[: p + 1, : p + 1] @ a.T for g, (_m, _s, a) in zip(grams, maps)], nl, axis=0),
+        np.repeat([a @ g[: p + 1, p + 1] for g, (_m, _s, a) in zip(grams, maps)], nl, axis=0),
+        np.concatenate([g[0, 0] * lambdas for g in grams]), np.zeros((len(grams) * nl, p + 1)),
+        np.repeat([np.concatenate([[True], s > 0]) for _m, s, _a in maps], nl, axis=0))
+    paths = [part @ a for part, (_m, _s, a) in zip(std.reshape(len(grams), nl, p + 1), maps)]
+
+    sse = np.zeros(nl)
+    for fold, path in zip(held, paths):
+        xx, xy, yy = fold[: p + 1, : p + 1], fold[: p + 1, p + 1], fold[p + 1, p + 1]
+        sse += yy - 2.0 * path @ xy + np.einsum("li,ij,lj->l", path, xx, path)
     cvm = sse / n
     best = _pick(cvm)
-    coef = fit_path(total, lambdas[: best + 1])[-1]
-    return LassoFit([INTERCEPT, *predictors], coef, lambdas, cvm, float(lambdas[best]), n, n_folds)
+    return LassoFit([INTERCEPT, *predictors], paths[-1][best], lambdas, cvm, float(lambdas[best]), n, n_folds,
+                    bool(solved.all()), paths[-1])
 
 
 class LogitPathStep:
@@ -246,9 +294,12 @@ class LogitPathStep:
 
 
 def lasso_logistic_cv(df: DataFrame, label: str, predictors: Sequence[str], fold: str,
-                      n_folds: int = 10, n_lambda: int = 100, ratio: float | None = None,
-                      max_steps: int = 30, tol: float = 1e-7, inner_iter: int = 3000) -> LassoFit:
-    """Cross-validated lasso logit by proximal Newton over all folds and penalties."""
+                      n_folds: int = 10, n_lambda: int = 100, ratio: float = 1e-4,
+                      max_steps: int = 100, tol: float = 1e-7, inner_iter: int = 3000) -> LassoFit:
+    """Cross-validated lasso logit by proximal Newton over all folds and penalties.
+
+    ``converged`` tells whether every fit settled within ``max_steps`` Newton steps.
+    """
     predictors = list(predictors)
     p = len(predictors)
     q = p + 1
@@ -262,17 +313,14 @@ def lasso_logistic_cv(df: DataFrame, label: str, predictors: Sequence[str], fold
         if n == 0:
             raise ValueError("no complete rows to fit")
         fits = n_folds + 1
-        # A step costs about fits * penalties * q^2 operations per row; aim at
-        # about 1e9 per task so the per-row work is spread over the cores.
-        work = (fits * max(n_lambda, 1) * q * q)
-        rows = compact(rows, n, rows_per_task=max(256, int(1e9 // work)))
+        rows = compact(rows)
         grams = [total - raw[f] for f in range(n_folds)] + [total]
         n_fit = np.array([g[0, 0] for g in grams])
         stand = [_standardiser(g[:q, :q], p) for g in grams]
         _m, _s, a_all = _standardiser(total[:q, :q], p)
         xy_std = a_all @ total[:q, q]
         lmax = float(np.max(np.abs(xy_std[1:])) / n) if p else 0.0
-        lambdas = _lambda_path(lmax, n, p, n_lambda, ratio)
+        lambdas = _lambda_path(lmax, n_lambda, ratio)
         nl = len(lambdas)
 
         betas = np.zeros((fits, nl, q))
@@ -282,6 +330,7 @@ def lasso_logistic_cv(df: DataFrame, label: str, predictors: Sequence[str], fold
         prev_betas = betas.copy()
         prev_obj = np.full((fits, nl), np.inf)
         done = np.zeros((fits, nl), dtype=bool)
+        exact = np.zeros((fits, nl), dtype=bool)
         held_dev = np.zeros((fits, nl))
         converged = False
         size = fits * nl * (q * q + q + 2)
@@ -308,7 +357,7 @@ def lasso_logistic_cv(df: DataFrame, label: str, predictors: Sequence[str], fold
                 obj = ds[f] / (2.0 * n_fit[f]) + lambdas * np.sum(np.abs(bstd[:, 1:]), axis=1)
                 seen = np.isfinite(prev_obj[f])
                 worse = seen & (obj > prev_obj[f] + 1e-12)
-                done[f] = seen & ~worse & (prev_obj[f] - obj <= tol * (np.abs(obj) + 1e-3))
+                done[f] = seen & ~worse & exact[f] & (prev_obj[f] - obj <= tol * (np.abs(obj) + 1e-3))
                 new_betas[f, worse] = 0.5 * (betas[f, worse] + prev_betas[f, worse])
                 todo = ~worse & ~done[f]
                 if todo.any():
@@ -317,7 +366,7 @@ def lasso_logistic_cv(df: DataFrame, label: str, predictors: Sequence[str], fold
                                   gs[f, todo] @ a.T, n_fit[f] * lambdas[todo], bstd[todo],
                                   np.tile(active, (int(todo.sum()), 1))))
             if batch:
-                steps = prox_quadratic(np.concatenate([b[4] for b in batch]),
+                steps, solved = prox_quadratic(np.concatenate([b[4] for b in batch]),
                                        np.concatenate([b[5] for b in batch]),
                                        np.concatenate([b[6] for b in batch]),
                                        np.concatenate([b[7] for b in batch]),
@@ -328,6 +377,7 @@ def lasso_logistic_cv(df: DataFrame, label: str, predictors: Sequence[str], fold
                     prev_betas[f, todo] = betas[f, todo]
                     prev_obj[f, todo] = obj[todo]
                     new_betas[f, todo] = steps[start : start + k] @ a
+                    exact[f, todo] = solved[start : start + k]
                     start += k
             if done.all():
                 converged = True
@@ -335,7 +385,9 @@ def lasso_logistic_cv(df: DataFrame, label: str, predictors: Sequence[str], fold
             betas = new_betas
         cvm = held_dev[:n_folds].sum(axis=0) / n
         best = _pick(cvm)
-        return LassoFit([INTERCEPT, *predictors], evaluated[n_folds, best], lambdas, cvm,
-                        float(lambdas[best]), n, n_folds, converged)
+        path = evaluated[n_folds]
+        path[0, 1:] = 0.0  # the first penalty is the smallest that keeps every slope at zero
+        return LassoFit([INTERCEPT, *predictors], path[best], lambdas, cvm, float(lambdas[best]), n, n_folds,
+                        converged, path)
     finally:
         rows.unpersist()

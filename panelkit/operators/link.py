@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions.text import trim_key
 from panelkit.operators.keys import lookup_name_keys
 
 # Score columns the linked panel carries from the per-key street scores.
@@ -75,3 +76,22 @@ def name_collisions(names: DataFrame, aliases: DataFrame) -> DataFrame:
         .filter(F.col("n_codes") >= 2)
         .select("name_key", "n_codes", "codes")
     )
+
+
+def suggest_aliases(open_names: DataFrame, open_keys: DataFrame) -> DataFrame:
+    """Pairs of ``name_key`` and ``street_key`` that are equal or one character apart.
+
+    Two names are at most one inserted, deleted or replaced character apart only if they agree in one of
+    their variants: the name itself or the name less one character. The join is on these variants, so
+    names are never compared all with all. Street keys are compared without white space at their ends.
+    """
+    def variants(text: F.Column) -> F.Column:
+        places = F.sequence(F.lit(0), F.length(text))
+        return F.explode(F.array_distinct(F.transform(places, lambda i: F.when(i == 0, text).otherwise(
+            F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text)))))))
+
+    keys = open_keys.withColumn("_trimmed", trim_key(F.col("street_key")))
+    pairs = (open_names.withColumn("_variant", variants(F.col("name_key")))
+             .join(keys.withColumn("_variant", variants(F.col("_trimmed"))), "_variant"))
+    edits = F.levenshtein("name_key", "_trimmed")
+    return pairs.withColumn("edits", edits).filter("edits <= 1").drop("_variant", "_trimmed").distinct()

@@ -130,12 +130,12 @@ def logistic_irls(df: DataFrame, label: str, predictors: Sequence[str], max_iter
     """Unpenalised logistic regression by iteratively reweighted least squares.
 
     Each Newton step is one aggregate of ``X'WX`` and ``X'(W eta + y - mu)``
-    over the cached rows. Convergence needs both a settled deviance and a
-    settled coefficient vector. If the deviance runs to zero or the
-    coefficients keep growing, the classes are separable and no maximum
+    over the cached rows; steps that raise the deviance are halved. Convergence
+    needs both a settled deviance and a settled coefficient vector. If the
+    deviance runs to zero, or has settled while the coefficients keep growing, the classes are separable and no maximum
     exists: with ``on_separation="report"`` the model comes back with status
     ``"separated"`` and no estimates; with ``"raise"`` a ``SeparationError``
-    is raised.
+    is raised. A fit that is still moving after ``max_iter`` steps raises a ``RuntimeError``.
     """
     try:
         return _logistic_irls(df, label, predictors, max_iter, tol)
@@ -166,13 +166,16 @@ def _logistic_irls(df: DataFrame, label: str, predictors: Sequence[str], max_ite
             raise SeparationError("the label takes a single value", terms, n)
         beta = np.zeros(len(terms))
         beta[0] = np.log(ybar / (1.0 - ybar))
-        dev_old = None
+        dev_old, previous, growing = None, beta, 0
         q = len(terms)
         for it in range(1, max_iter + 1):
             out = partition_sums(rows, [*terms, label], LogitStep(beta), q * q + q + 1)
             xwx = out[: q * q].reshape(q, q)
             xwz = out[q * q : q * q + q]
             dev = float(out[-1])
+            if dev_old is not None and not dev <= dev_old * (1 + 1e-9) + 1e-9:
+                beta = (beta + previous) / 2
+                continue
             if dev < 1e-8 * n:
                 raise SeparationError("the classes are completely separated", terms, n)
             try:
@@ -182,10 +185,12 @@ def _logistic_irls(df: DataFrame, label: str, predictors: Sequence[str], max_ite
                                       terms, n) from exc
             settled_dev = dev_old is not None and abs(dev - dev_old) / (abs(dev) + 0.1) < tol
             settled_coef = np.max(np.abs(new - beta)) <= 1e-8 * (1.0 + np.max(np.abs(new)))
-            beta, dev_old = new, dev
+            previous, beta, dev_old = beta, new, dev
             if settled_dev and settled_coef:
                 return LinearModel(terms, beta, n, [c for c in predictors if c not in terms], it)
-        raise SeparationError(
-            f"no convergence in {max_iter} Newton steps; the classes are probably separable", terms, n)
+            growing = growing + 1 if settled_dev else 0
+            if growing == 8:  # Newton steps settle both together where an optimum exists
+                raise SeparationError("some rows are separated: coefficients grow without changing the fit", terms, n)
+        raise RuntimeError(f"the logit did not converge in {max_iter} Newton steps")
     finally:
         rows.unpersist()

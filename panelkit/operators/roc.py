@@ -107,3 +107,20 @@ def directed_roc(pairs: DataFrame, label: str, score: str, positive=1) -> DataFr
 
 AUC_SCHEMA = StructType([StructField("auc", DoubleType()), StructField("n_obs", LongType()),
                          StructField("n_pos", LongType()), StructField("n_neg", LongType())])
+
+
+def auc_by_group(pairs: DataFrame, group: str, label: str, score: str, positive=1) -> DataFrame:
+    """The area under each group's ROC curve (``auc``), null where a label is missing.
+
+    One order over all groups gives every group's running counts, so a large group
+    stays spread over its range partitions. Rows without label or score do not count.
+    """
+    counts = pairs.dropna(subset=[group, label, score]).groupBy(group, score).agg(
+        F.count_if(F.col(label) == positive).cast("double").alias("_pos"),
+        F.count_if(F.col(label) != positive).cast("double").alias("_neg"))
+    ranked = running_totals(counts, [F.asc(group), F.desc(score)], ["_pos"])
+    sums = ranked.groupBy(group).agg(
+        F.sum("_pos").alias("p"), F.sum("_neg").alias("n"), F.min(F.col("cum__pos") - F.col("_pos")).alias("_before"),
+        F.sum(F.col("_neg") * (F.col("cum__pos") - F.col("_pos") / 2.0)).alias("_wins"))
+    wins = F.col("_wins") - F.col("_before") * F.col("n")
+    return sums.select(group, F.when((F.col("p") > 0) & (F.col("n") > 0), wins / (F.col("p") * F.col("n"))).alias("auc"))

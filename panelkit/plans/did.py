@@ -23,7 +23,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from panelkit.operators.fixed_effects import COEFFICIENT_SCHEMA, FEFit, absorb, feols
+from panelkit.operators.fixed_effects import COEFFICIENT_SCHEMA, FEFit, absorb, complete_rows, feols
 from panelkit.operators.panel import EVENT_FLAGS, event_flags, flag_counts
 from panelkit.plans.study import (
     CITY_CONTROLS,
@@ -175,6 +175,41 @@ def did_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, COMPARISON_SCHEMA)
 
 
+ATTRIBUTION_SCHEMA = StructType([
+    StructField("step", IntegerType()), StructField("estimate", DoubleType()),
+    StructField("std_error", DoubleType()), StructField("p_value", DoubleType()), StructField("n_obs", LongType()),
+])
+
+
+def approval_effect_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The approval effect on the way from the province-year fit to the walk-score fit.
+
+    Each step changes one thing: the first is the province-year fit, the second keeps only rows with a
+    walk score, the third drops the city effects and the fourth adds the walk score as a regressor.
+    """
+    before, after = SPECS["did_province_year"], SPECS["did_walk_score"]
+    linked = linked_panel(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = linked.filter(F.col("ws_mean").isNotNull())
+    steps = [(linked, before.regressors, before.effects), (scored, before.regressors, before.effects),
+             (scored, before.regressors, after.effects), (scored, after.regressors, after.effects)]
+
+    def estimate(step: tuple) -> tuple:
+        rows, regressors, effects = step
+        if complete_rows(rows, [OUTCOME, *regressors, PROVINCE, TIME, UNIT]).isEmpty():
+            return None, None, None, 0
+        fit = feols(rows, OUTCOME, regressors, effects, UNIT)
+        found = {term: (est, se, p) for term, est, se, _t, p in fit.coefficient_rows()}
+        return *found.get(TREATMENT, (None, None, None)), fit.n_obs
+
+    try:
+        linked.count()
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            rows = [(i + 1, *found) for i, found in enumerate(pool.map(estimate, steps))]
+    finally:
+        linked.unpersist()
+    return spark.createDataFrame(rows, ATTRIBUTION_SCHEMA)
+
+
 def two_way_demean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outcome and treatment residualised on city and year effects."""
     linked = linked_panel(spark, base_dir, with_scores=False)

@@ -91,3 +91,14 @@ def name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lookup names shared by two or more codes."""
     return L.name_collisions(table(spark, base_dir, "city_names"),
                              table(spark, base_dir, "name_aliases"))
+
+
+def suggest_name_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spelling fixes for panel cities without street scores: unused street keys at most one character away."""
+    streets = (clean_street_keys(spark, base_dir).filter("city_key is not null")
+               .groupBy(F.col("city_key").alias("street_key")).agg(F.count(F.lit(1)).alias("n_segments")))
+    names = linked_panel(spark, base_dir, with_scores=False).select("name_key").dropna().distinct()
+    known = lookup_name_keys(spark, base_dir).select("name_key")
+    open_names = names.join(streets, F.col("name_key") == F.col("street_key"), "left_anti")
+    open_keys = streets.join(known, F.col("name_key") == F.col("street_key"), "left_anti")
+    return L.suggest_aliases(open_names, open_keys).select("name_key", "street_key", "edits", "n_segments")

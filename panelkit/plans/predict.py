@@ -200,8 +200,58 @@ def selected_features(spark: SparkSession, base_dir: str) -> DataFrame:
     schema = StructType([
         StructField("n_selected", LongType()), StructField("selected", ArrayType(StringType())),
         StructField("lambda_min", DoubleType()), StructField("n_obs", LongType()),
+        StructField("converged", BooleanType()),
     ])
-    return spark.createDataFrame([(len(kept), kept, fit.lambda_min, fit.n_obs)], schema)
+    return spark.createDataFrame([(len(kept), kept, fit.lambda_min, fit.n_obs, fit.converged)], schema)
+
+
+def lasso_path(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coefficients and held-out deviance of the lasso logit at every penalty, for a path plot.
+
+    Fitted on all complete rows. Empty if they do not hold both labels.
+    """
+    sample = prediction_sample(spark, base_dir).dropna(subset=[TREATMENT, *PREDICTORS])
+    sample = sample.withColumn("fold", fold_ids([UNIT, TIME], SPLIT_SEED, N_FOLDS)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if sample.select(TREATMENT).distinct().count() < 2:
+            return spark.createDataFrame([], "step int, penalty double, term string, estimate double, cv_deviance double, best boolean")
+        fit = L.lasso_logistic_cv(sample, TREATMENT, PREDICTORS, "fold", N_FOLDS)
+    finally:
+        sample.unpersist()
+    if not fit.converged:
+        raise RuntimeError("the lasso path did not converge")
+    return fit.path_table(spark)
+
+
+BACKTEST_SCHEMA = StructType([
+    StructField("year", IntegerType()), StructField("n_train", LongType()), StructField("n_test", LongType()),
+    StructField("n_pos", LongType()), StructField("auc", DoubleType()),
+])
+
+
+def approval_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the logit forecasts approval: fitted on all earlier years, scored on the next.
+
+    The area is null when the earlier rows allow no fit or the year holds one label only.
+    """
+    rows = prediction_sample(spark, base_dir).select(TIME, TREATMENT, *PREDICTORS).dropna().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        years = rows.groupBy(TIME).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(TREATMENT) == 1).alias("pos")).orderBy(TIME).collect()
+        if len(years) < 2:
+            return spark.createDataFrame([], BACKTEST_SCHEMA)
+        tested = [y[TIME] for y in years[1:]]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            fits = list(pool.map(lambda year: logistic_irls(rows.filter(F.col(TIME) < year), TREATMENT, PREDICTORS), tested))
+        # Log-odds order the rows as probabilities do, without ties where these round to one.
+        score = F.coalesce(*[F.when(F.col(TIME) == year, fit.linear_predictor()) for year, fit in zip(tested, fits)])
+        areas = dict(R.auc_by_group(rows.select(TIME, TREATMENT, score.alias("score")), TIME, TREATMENT, "score").collect())
+    finally:
+        rows.unpersist()
+    found, earlier = [], years[0]["n"]
+    for y in years[1:]:
+        found.append((int(y[TIME]), earlier, y["n"], y["pos"], areas.get(y[TIME])))
+        earlier += y["n"]
+    return spark.createDataFrame(found, BACKTEST_SCHEMA)
 
 
 def _paired(spark: SparkSession, base_dir: str):

@@ -61,13 +61,19 @@ def test_logistic_lasso_meets_optimality_conditions(spark):
         return xs.T @ (y - mu) / len(y)
 
     _check_kkt(fit, x, grad, 1e-3)
+    assert fit.converged and not fit.path[0, 1:].any()
+    m, s = x.mean(axis=0), x.std(axis=0)
+    for lam, coef in list(zip(fit.lambdas, fit.path))[::9]:
+        slope = grad((x - m) / s, coef[0] + coef[1:] @ m, coef[1:] * s)
+        assert np.all(np.abs(slope) <= lam * 1.01 + 1e-6)
+        assert np.all(np.abs(slope - lam * np.sign(coef[1:]))[coef[1:] != 0] <= lam * 0.01 + 1e-6)
 
 
 def test_missing_predictor_scores_null_even_with_zero_coefficient(spark):
     from panelkit.operators.lasso import LassoFit
 
     fit = LassoFit(["(Intercept)", "a", "b"], np.array([0.5, 1.0, 0.0]), np.array([0.1]),
-                   np.array([1.0]), 0.1, 3, 10)
+                   np.array([1.0]), 0.1, 3, 10, True, np.array([[0.5, 1.0, 0.0]]))
     df = spark.createDataFrame([(1.0, 2.0), (1.0, None), (None, 2.0)], "a double, b double")
     got = [r[0] for r in df.select(fit.linear_predictor()).collect()]
     assert got == [1.5, None, None]
