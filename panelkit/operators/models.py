@@ -114,7 +114,7 @@ class LogitStep:
     def __call__(self, block: np.ndarray) -> np.ndarray:
         q = self.beta.shape[0]
         x, y = block[:, :q], block[:, q]
-        eta = x @ self.beta
+        eta = np.clip(x @ self.beta, -700.0, 700.0)
         mu = 1.0 / (1.0 + np.exp(-eta))
         w = mu * (1.0 - mu)
         xwx = (x * w[:, None]).T @ x
