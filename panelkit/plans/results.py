@@ -1,18 +1,21 @@
 """Jobs that store the study's result tables.
 
-Each ``*_saved`` job computes a result, writes it as a Parquet table under a
-folder and returns the stored table. ``write_result_tables`` writes the four
+Each ``*_saved`` job computes a result, stores it as a table under a folder,
+replacing an earlier run's, and returns the stored table. ``write_result_tables`` writes the four
 report tables in one run and counts what was written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from panelkit.operators.link import SCORE_COLUMNS
 from panelkit.plans import describe, did, linking, predict
+from panelkit.plans.study import TIME, UNIT, walk_scores
 from panelkit.session import new_scratch_path
-from panelkit.sources.sinks import write_table
+from panelkit.sources.sinks import read_stored_table, store_table
 
 
 def _folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
@@ -22,32 +25,32 @@ def _folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
 def link_city_panel_saved(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The linked panel, written as a table."""
     folder = _folder(spark, out_dir, "linked")
-    return write_table(linking.link_city_panel(spark, base_dir), f"{folder}/link_city_panel")
+    return store_table(linking.link_city_panel(spark, base_dir), f"{folder}/link_city_panel")
 
 
 def did_model_comparison_saved(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The five-model comparison, written as a table."""
     folder = _folder(spark, out_dir, "comparison")
-    return write_table(did.did_model_comparison(spark, base_dir), f"{folder}/did_model_comparison")
+    return store_table(did.did_model_comparison(spark, base_dir), f"{folder}/did_model_comparison")
 
 
 def event_study_bands_saved(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Event-study bands, written as a table (ordered by event time)."""
     folder = _folder(spark, out_dir, "bands")
-    stored = write_table(did.event_study_bands(spark, base_dir), f"{folder}/event_study_bands")
+    stored = store_table(did.event_study_bands(spark, base_dir), f"{folder}/event_study_bands")
     return stored.orderBy("event_time")
 
 
 def roc_comparison_saved(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both models' ROC curves, written as a table."""
     folder = _folder(spark, out_dir, "roc")
-    return write_table(predict.roc_comparison(spark, base_dir), f"{folder}/roc_comparison")
+    return store_table(predict.roc_comparison(spark, base_dir), f"{folder}/roc_comparison")
 
 
 def heldout_roc_curves_saved(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both logits' ROC curves on held-out rows, written as a table."""
     folder = _folder(spark, out_dir, "roc")
-    return write_table(predict.heldout_roc_curves(spark, base_dir), f"{folder}/heldout_roc_curves")
+    return store_table(predict.heldout_roc_curves(spark, base_dir), f"{folder}/heldout_roc_curves")
 
 
 RESULTS = {
@@ -66,42 +69,27 @@ def write_result_tables(spark: SparkSession, base_dir: str, out_dir: str | None
     folder = _folder(spark, out_dir, "results")
     rows = []
     for name, job in RESULTS.items():
-        stored = write_table(job(spark, base_dir), f"{folder}/{name}")
+        stored = store_table(job(spark, base_dir), f"{folder}/{name}")
         rows.append((name, stored.count()))
     schema = StructType([StructField("result", StringType()), StructField("n_rows", LongType())])
     return spark.createDataFrame(rows, schema)
 
 
-def _versions(path: str) -> list[int]:
-    from panelkit.sources.files import completed_subfolders
-
-    return completed_subfolders(path, "v=")
-
-
 def refresh_linked_scores(spark: SparkSession, base_dir: str, stored_dir: str) -> DataFrame:
     """Merge fresh city walk scores into the stored linked panel.
 
-    The stored table keeps one snapshot per version under ``stored_dir``
-    (``v=0``, ``v=1``, ...). The newest one is read, its score columns are
+    The newest version of the table in ``stored_dir`` is read, its score columns are
     replaced, row by row on ``(city_code, year)``, by the scores that its
     name key matches now (null when none), and the result is stored as the
     next version; no row is added or removed and other columns are
     untouched. Running it again yields the same rows.
     """
-    from pyspark.sql import functions as F
-
-    from panelkit.operators.link import SCORE_COLUMNS
-    from panelkit.plans.study import TIME, UNIT, walk_scores
-
-    versions = _versions(stored_dir)
-    if not versions:
-        raise FileNotFoundError(f"no stored linked panel under {stored_dir}")
-    current = spark.read.parquet(f"{stored_dir.rstrip('/')}/v={versions[-1]}")
+    current = read_stored_table(spark, stored_dir)
     scores = walk_scores(spark, base_dir)
     keys = current.select(UNIT, TIME, "name_key")
     updates = keys.join(scores, keys["name_key"].eqNullSafe(scores["city_key"]), "left").select(
         UNIT, TIME, *[F.col(c).alias(f"_new_{c}") for c in SCORE_COLUMNS])
     merged = current.join(updates, [UNIT, TIME], "left").withColumns(
         {c: F.col(f"_new_{c}") for c in SCORE_COLUMNS}).select(*current.columns)
-    stored = write_table(merged, f"{stored_dir.rstrip('/')}/v={versions[-1] + 1}", mode="errorifexists")
+    stored = store_table(merged, stored_dir)
     return stored.select(UNIT, TIME, "name_key", *SCORE_COLUMNS)

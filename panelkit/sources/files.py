@@ -64,24 +64,23 @@ def ranges(n_records: int, per_part: int) -> list[tuple[int, int]]:
     return [(s, min(s + per_part, n_records)) for s in range(0, n_records, per_part)]
 
 
-def completed_subfolders(path: str, prefix: str) -> list[int]:
-    """Numbers ``k`` of the subfolders ``<prefix>k`` of ``path`` that hold a ``_SUCCESS`` marker.
+def numbered_subfolders(path: str, prefix: str, finished: bool = True) -> list[int]:
+    """Numbers ``k`` of the subfolders ``<prefix>k`` of ``path``, in order.
 
-    Spark writes the marker last, so a folder without it is an unfinished
-    write and is skipped. ``path`` may be a local path or a URI that Arrow's
-    file systems resolve (``file://``, ``hdfs://``, ``s3://``, ``gs://``).
+    With ``finished`` only those count that hold a ``_SUCCESS`` marker. Spark writes the
+    marker last, so a folder without it is an unfinished write. ``path`` may be a local path
+    or a URI that Arrow's file systems resolve (``file://``, ``hdfs://``, ``s3://``, ``gs://``).
     """
     from pyarrow import fs
 
     filesystem, base = _filesystem(path)
-    info = filesystem.get_file_info(base)
-    if info.type != fs.FileType.Directory:
+    if filesystem.get_file_info(base).type != fs.FileType.Directory:
         return []
     found = []
     for entry in filesystem.get_file_info(fs.FileSelector(base)):
-        if entry.type == fs.FileType.Directory and entry.base_name.startswith(prefix):
-            marker = filesystem.get_file_info(f"{entry.path}/_SUCCESS")
-            suffix = entry.base_name[len(prefix):]
-            if marker.type == fs.FileType.File and suffix.isdigit():
-                found.append(int(suffix))
+        suffix = entry.base_name[len(prefix):]
+        if entry.type != fs.FileType.Directory or not entry.base_name.startswith(prefix) or not suffix.isdigit():
+            continue
+        if not finished or filesystem.get_file_info(f"{entry.path}/_SUCCESS").type == fs.FileType.File:
+            found.append(int(suffix))
     return sorted(found)

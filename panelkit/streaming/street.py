@@ -14,8 +14,8 @@ so it is kept in the RocksDB state store unless the session picked another.
   batch, stores the finished per-key scores as a new snapshot.
 * ``start_daily_counts`` counts new segments per load day, stored likewise.
 
-Snapshots are written under ``<out>/batch=<id>``; a replayed batch rewrites
-only its own snapshot. ``read_latest`` returns the newest complete snapshot.
+Each snapshot is a new version of the table stored in ``out_path``; a replayed batch
+adds the same rows as a newer version. ``read_stored_table`` returns the newest one.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panelkit.functions.text import apply_aliases
 from panelkit.operators.keys import finish_scores, partial_scores, street_prekey
 from panelkit.session import ship_package
-from panelkit.sources.files import completed_subfolders
+from panelkit.sources.sinks import store_table
 
 
 # State store kept on local disk by RocksDB; deduplication state holds one key per segment.
@@ -81,7 +81,7 @@ def start_clean_ingest(stream: DataFrame, aliases: DataFrame, out_path: str, che
 
 def _snapshot_writer(out_path: str, finish):
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch={batch_id}")
+        store_table(finish(batch), out_path)
     return write
 
 
@@ -110,11 +110,3 @@ def start_daily_counts(stream: DataFrame, out_path: str, checkpoint: str,
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(_snapshot_writer(out_path, lambda b: b)))
     return _trigger(writer, available_now).start()
-
-
-def read_latest(spark: SparkSession, out_path: str) -> DataFrame:
-    """The newest complete snapshot written by a complete-mode job."""
-    done = completed_subfolders(out_path, "batch=")
-    if not done:
-        raise FileNotFoundError(f"no complete snapshot under {out_path}")
-    return spark.read.parquet(f"{out_path.rstrip('/')}/batch={done[-1]}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from panelkit.sources.files import completed_subfolders, list_files, open_input, ranges
+from panelkit.sources.files import list_files, numbered_subfolders, open_input, ranges
 
 
 def test_only_finished_numbered_folders_count():
@@ -15,9 +15,10 @@ def test_only_finished_numbered_folders_count():
         os.makedirs(os.path.join(root, name))
         if done:
             open(os.path.join(root, name, "_SUCCESS"), "w").close()
-    assert completed_subfolders(root, "batch=") == [0, 2]
-    assert completed_subfolders("file:" + root, "batch=") == [0, 2]
-    assert completed_subfolders(os.path.join(root, "missing"), "batch=") == []
+    assert numbered_subfolders(root, "batch=") == [0, 2]
+    assert numbered_subfolders(root, "batch=", finished=False) == [0, 2, 3]
+    assert numbered_subfolders("file:" + root, "batch=") == [0, 2]
+    assert numbered_subfolders(os.path.join(root, "missing"), "batch=") == []
 
 
 def test_ranges_cover_all_records():
