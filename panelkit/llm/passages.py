@@ -1,12 +1,9 @@
-"""Near-duplicate passages across documents, by compact windows.
-
-Tokens are hashed five-word shingles. For one hash function, all subsequences of a text with
-the same minimum form a compact window around that token, bounded by the next
-smaller tokens on both sides: a node of the Cartesian tree over the hashes. Only
-windows long enough to hold a passage matter, about two per passage length. Windows
-of different documents around the same token meet in a join, and the passages
-around the token are compared. Several hash functions make it unlikely that an edit
-hides every shared minimum.
+"""Near-duplicate passages across documents, by sampled seeds and alignment.
+
+A passage is compared by its hashed five-word shingles. Two passages of ``PASSAGE_WORDS`` words with a
+similarity of ``SIMILARITY`` share a stretch of at least ``_RUN`` unchanged shingles: one changed word costs
+five shingles, and two changes are too many for the shortest passage. Of every such stretch at least one seed
+of ``_SEED`` shingles is sampled, the same one in both texts. Texts that share a seed are aligned around it.
 """
 
 from __future__ import annotations
@@ -25,13 +22,20 @@ from panelkit.session import scratch_dir, ship_package
 SHINGLE_WORDS = 5
 PASSAGE_WORDS = 50
 SIMILARITY = 0.8
-HASHES = 2
 FILTER_BITS = 25
 
-#: Shingles in the shortest passage, and in the stretch beside a token that joined windows share.
-#: A token inside a repeated passage always has that many on one side.
+#: Shingles in the shortest passage, in the unchanged stretch that similar passages share, and in a seed.
 _LENGTH = PASSAGE_WORDS - SHINGLE_WORDS + 1
-_BESIDE = 16
+_RUN = 21
+_SEED = 8
+#: Shingles compared on each side of a seed. Two unchanged stretches that are too short alone, with the longest
+#: difference between them that the similarity allows, fit around the first seed of the second one.
+_REACH = 72
+#: Most words that one text may have more than the other on one side of a seed.
+_SHIFT = 7
+#: A stretch is similar if its score is not negative: common shingles count 1, those of one text only -4.
+_ALONE = round(SIMILARITY / (1 - SIMILARITY))
+_NEVER = -10_000
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,100 +47,52 @@ def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return hashes, np.searchsorted(at, first)
 
 
-def window_centres(hashes: np.ndarray, first: np.ndarray, function: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The minima of all runs of ``length`` shingles within a text, and their values.
+def _seeds(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and keys of the seeds: the least of all that begin in a stretch of ``_RUN`` shingles.
 
-    These are the centres of the compact windows that hold ``length`` shingles or more.
-    Equal values are ordered by position.
+    Equal values are ordered by position, so equal stretches have their seed at the same place.
     """
-    runs = window_starts(first, length)
+    at = window_starts(first, _SEED)
+    if len(at) == 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    keys = window_hashes(hashes, _SEED)[at]
+    length = _RUN - _SEED + 1
+    runs = window_starts(np.searchsorted(at, first), length)
     if len(runs) == 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    place_bits = np.uint64(max(len(hashes).bit_length(), 1))
-    seed = np.uint64((0x5851F42D4C957F2D * (function + 1)) % (1 << 64))
-    ranked = (mix(hashes ^ seed) >> place_bits << place_bits) | np.arange(len(hashes), dtype=np.uint64)
-    lowest, width = ranked, 1
+    place_bits = np.uint64(len(keys).bit_length())
+    lowest = (mix(keys) >> place_bits << place_bits) | np.arange(len(keys), dtype=np.uint64)
+    width = 1
     while 2 * width <= length:
         lowest = np.minimum(lowest[:-width], lowest[width:])
         width *= 2
     if width < length:
         lowest = np.minimum(lowest[:len(lowest) - (length - width)], lowest[length - width:])
-    chosen = np.zeros(len(hashes), dtype=bool)
-    chosen[(lowest[runs] & ((np.uint64(1) << place_bits) - np.uint64(1))).astype(np.int64)] = True
-    centres = np.flatnonzero(chosen)
-    return centres, ranked[centres]
-
+    chosen = np.unique(lowest[runs] & ((np.uint64(1) << place_bits) - np.uint64(1))).astype(np.int64)
+    return at[chosen], keys[chosen]
 
-def window_bounds(centres: np.ndarray, values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The compact window of each centre, from the Cartesian tree over the centres' values.
 
-    The next smaller token on either side of a long window has a long window itself, so the
-    tree needs the centres only.
-    """
-    owner = np.searchsorted(first, centres, side="right") - 1
-    low, high = first[owner].copy(), first[owner + 1].copy()
-    stack: list[int] = []
-    owners, ranks = owner.tolist(), values.tolist()
-    before, after = [-1] * len(ranks), [-1] * len(ranks)
-    for i, rank in enumerate(ranks):
-        if stack and owners[stack[-1]] != owners[i]:
-            stack.clear()
-        while stack and ranks[stack[-1]] > rank:
-            after[stack.pop()] = i
-        if stack:
-            before[i] = stack[-1]
-        stack.append(i)
-    left, right = np.array(before, dtype=np.int64), np.array(after, dtype=np.int64)
-    low[left >= 0] = centres[left[left >= 0]] + 1
-    high[right >= 0] = centres[right[right >= 0]]
-    return low, high
-
-
-def _keyed(hashes: np.ndarray, first: np.ndarray, centres: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Join keys of centres: the token with the shingles before it, and with those after it."""
-    beside = window_hashes(hashes, _BESIDE + 1)
-    owner = np.searchsorted(first, centres, side="right") - 1
-    for side, start in enumerate((centres - _BESIDE, centres)):
-        fits = (start >= first[owner]) & (start + _BESIDE < first[owner + 1])
-        yield np.flatnonzero(fits), mix(beside[start[fits]] + np.uint64(side))
-
-
-def _all_centres(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Centres of all hash functions with the room their windows leave: shingles before and after."""
-    places, rooms = [], []
-    for function in range(HASHES):
-        centres, values = window_centres(hashes, first, function, _LENGTH)
-        low, high = window_bounds(centres, values, first)
-        places.append(centres)
-        rooms.append(np.stack([centres - low, high - centres - 1], axis=1))
-    places, rooms = np.concatenate(places), np.concatenate(rooms)
-    centres, which = np.unique(places, return_inverse=True)
-    widest = np.zeros((len(centres), 2), dtype=np.int64)
-    np.maximum.at(widest, which, rooms)
-    return centres, widest
-
-
-def _first_of_text(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Indices of the first row of each key within each text."""
-    return np.sort(np.unique(keys ^ mix(owner.astype(np.uint64) + np.uint64(1)), return_index=True)[1])
-
-
-def _window_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seed_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for first_row, _, data, offsets in text_slices(batch.column(1)):
             hashes, first = _shingles(data, offsets)
-            centres = np.unique(np.concatenate([window_centres(hashes, first, k, _LENGTH)[0] for k in range(HASHES)]))
-            owner = np.searchsorted(first, centres, side="right") - 1
-            for rows, keys in _keyed(hashes, first, centres):
-                kept = _first_of_text(keys, owner[rows])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[kept].view(np.int64)), pa.array(ids[first_row + owner[rows[kept]]])], names=["key", "doc"])
+            places, keys = _seeds(hashes, first)
+            owner = np.searchsorted(first, places, side="right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), pa.array(ids[first_row + owner]), pa.array(places - first[owner])],
+                names=["key", "doc", "at"])
+
+
+def _byte_rows(rows: np.ndarray) -> pa.Array:
+    """Each row of a byte matrix as one binary value."""
+    places = (np.arange(len(rows) + 1) * rows.shape[1]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(places.tobytes()), pa.py_buffer(rows.tobytes())])
 
 
 def _windows(bits) -> object:
-    """The windows whose key passes the filter, each with one byte for every shingle around its centre."""
-    around = np.arange(-_LENGTH, _LENGTH + 1)
+    """The seeds whose key passes the filter, each with one byte for every shingle around it."""
+    around = np.arange(-_REACH, _REACH + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,73 +100,112 @@ def _windows(bits) -> object:
             for first_row, _, data, offsets in text_slices(batch.column(1)):
                 hashes, first = _shingles(data, offsets)
                 short = (hashes % np.uint64(255) + np.uint64(1)).astype(np.uint8)
-                centres, room = _all_centres(hashes, first)
-                owner = np.searchsorted(first, centres, side="right") - 1
-                for rows, keys in _keyed(hashes, first, centres):
-                    kept = _first_of_text(keys, owner[rows])
-                    kept = kept[passes(keys[kept], bits.value)]
-                    rows, keys = rows[kept], keys[kept]
-                    for a in range(0, len(rows), 8192):
-                        r = rows[a:a + 8192]
-                        index = centres[r][:, None] + around
-                        inside = (index >= first[owner[r]][:, None]) & (index < first[owner[r] + 1][:, None])
-                        near = np.where(inside, short[np.clip(index, 0, len(short) - 1)], 0).astype(np.uint8)
-                        flat = pa.py_buffer(near.tobytes())
-                        places = pa.py_buffer((np.arange(len(r) + 1) * near.shape[1]).astype(np.int32).tobytes())
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(keys[a:a + 8192].view(np.int64)), pa.array(ids[first_row + owner[r]]),
-                             pa.array(centres[r] - first[owner[r]]), pa.array(room[r, 0]), pa.array(room[r, 1]),
-                             pa.Array.from_buffers(pa.binary(), len(r), [None, places, flat])],
-                            names=["key", "doc", "at", "before", "after", "around"])
+                places, keys = _seeds(hashes, first)
+                kept = passes(keys, bits.value)
+                places, keys = places[kept], keys[kept]
+                owner = np.searchsorted(first, places, side="right") - 1
+                for a in range(0, len(places), 8192):
+                    at, of = places[a:a + 8192], owner[a:a + 8192]
+                    index = at[:, None] + around
+                    inside = (index >= first[of][:, None]) & (index < first[of + 1][:, None])
+                    near = np.where(inside, short[np.clip(index, 0, len(short) - 1)], 0).astype(np.uint8)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys[a:a + 8192].view(np.int64)), pa.array(ids[first_row + of]), pa.array(at - first[of]), _byte_rows(near)],
+                        names=["key", "doc", "at", "around"])
 
     return run
 
 
-def _agreement(mine: np.ndarray, other: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """How far two texts agree from their centres outwards: (mine, other, common) shingles.
+def _end_scores(mine: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The best score of an alignment from the seed to each shingle of ``mine``, where that one is common.
 
-    First up to the first difference, then over one changed, added or missing word.
+    Both have one row per shingle, from the seed outwards, and one column per pair. The state holds
+    one row per shift between the texts.
     """
-    def run(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        differs = np.concatenate([(a != b) | (a == 0), np.ones((len(a), 1), bool)], axis=1)
-        return differs.argmax(axis=1)
-
-    n = mine.shape[1]
-    whole = run(mine, other)
-    best = (whole, whole, whole)
-    steps = np.arange(n)
-    for skip_mine, skip_other in ((SHINGLE_WORDS, SHINGLE_WORDS), (SHINGLE_WORDS, SHINGLE_WORDS - 1), (SHINGLE_WORDS - 1, SHINGLE_WORDS)):
-        taken = []
-        for side, skip in ((mine, skip_mine), (other, skip_other)):
-            index = whole[:, None] + skip + steps
-            taken.append(np.where(index < n, np.take_along_axis(side, np.minimum(index, n - 1), axis=1), 0))
-        more = run(*taken)
-        better = whole + more > best[2]
-        best = tuple(np.where(better, new, old) for new, old in
-                     zip((whole + skip_mine + more, whole + skip_other + more, whole + more), best))
-    return [(whole, whole, whole), best]
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The longest similar passage around each pair of centres, where it is long enough."""
-    for batch in batches:
-        n = len(batch)
-        mine, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(n, 2 * _LENGTH + 1)
-                       for c in ("around", "other_around"))
-        ahead = _agreement(mine[:, _LENGTH:], other[:, _LENGTH:])
-        back = _agreement(mine[:, _LENGTH::-1], other[:, _LENGTH::-1])
-        low, high = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        for a in ahead:
-            for b in back:
-                size, other_size, common = (x + y - 1 for x, y in zip(a, b))
-                good = (common >= SIMILARITY * (size + other_size - common)) & (np.minimum(size, other_size) >= _LENGTH)
-                good &= size > high - low
-                low, high = np.where(good, 1 - b[0], low), np.where(good, a[0], high)
-        found = np.flatnonzero(high > low)
-        at = batch.column("at").to_numpy()[found]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc").take(pa.array(found)), batch.column("source").take(pa.array(found)),
-             pa.array(at + low[found]), pa.array(at + high[found] + SHINGLE_WORDS - 1)], names=["doc", "source", "start", "end"])
+    size, n = mine.shape
+    shifts = 2 * _SHIFT + 1
+    padded = np.zeros((size + shifts - 1, n), np.uint8)
+    padded[_SHIFT:_SHIFT + size] = other
+    cost = (_ALONE * np.arange(shifts, dtype=np.int16))[:, None]
+    state = np.full((shifts, n), _NEVER, np.int16)
+    state[_SHIFT] = 0
+    ends = np.empty((size, n), np.int16)
+    for i in range(size):
+        same = (padded[i:i + shifts] == mine[i]) & (mine[i] != 0)
+        ends[i] = np.where(same, state + np.int16(1), np.int16(_NEVER)).max(axis=0)
+        after = state + np.where(same, np.int16(1), np.int16(-2 * _ALONE))
+        np.maximum(after[:-1], state[1:] - np.int16(_ALONE), out=after[:-1])
+        state = np.maximum(np.maximum.accumulate(after + cost, axis=0) - cost, np.int16(_NEVER))
+    return ends
+
+
+def _longest(mine: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles before and after the seed's first one in the longest similar stretch of each pair."""
+    back = _end_scores(mine[:, _REACH::-1].T.copy(), other[:, _REACH::-1].T.copy())
+    ahead = _end_scores(mine[:, _REACH:].T.copy(), other[:, _REACH:].T.copy())
+    ahead = np.maximum.accumulate(ahead[::-1], axis=0)[::-1].copy()
+    before, after = np.zeros(len(mine), np.int64), np.zeros(len(mine), np.int64)
+    for p in range(_REACH + 1):
+        # The seed's first shingle is in both scores.
+        q = (ahead >= 1 - back[p]).sum(axis=0) - 1
+        longer = (q >= 0) & (p + q > before + after)
+        before[longer], after[longer] = p, q[longer]
+    return before, after
+
+
+def _finer_keys(keys: np.ndarray, mine: np.ndarray, other: np.ndarray, over_edits: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """New keys of windows that are not similar to their source: rows and keys.
+
+    Windows that agree with each other further than with the source leave it at the same place and
+    with the same shingle. Those with one changed word there agree again after it.
+    """
+    for side, (a, b) in enumerate(((mine[:, _REACH::-1], other[:, _REACH::-1]), (mine[:, _REACH:], other[:, _REACH:]))):
+        differs = a != b
+        leaves = differs.argmax(axis=1)
+        for skip, width in ((0, 1), (SHINGLE_WORDS - 1, 3), (SHINGLE_WORDS, 3))[:3 if over_edits else 1]:
+            rows = np.flatnonzero(differs.any(axis=1) & (leaves + skip + width <= a.shape[1]))
+            new = mix(keys[rows] + np.uint64(1 + side + 2 * (skip > 0)) + (leaves[rows].astype(np.uint64) << np.uint64(8)))
+            whole = np.ones(len(rows), bool)
+            for k in range(width):
+                shingle = a[rows, leaves[rows] + skip + k]
+                whole &= shingle != 0
+                new = mix(new + shingle)
+            yield rows[whole], new[whole]
+
+
+_COMPARED = "key long, doc long, at long, around binary, source long, start long, end long"
+
+
+def _compare(over_edits: bool) -> object:
+    """Similar passages around pairs of equal seeds, and the other windows with finer keys."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for a in range(0, len(whole), 4096):
+                batch = whole.slice(a, 4096)
+                n = len(batch)
+                mine, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(n, 2 * _REACH + 1)
+                               for c in ("around", "other_around"))
+                keys, doc, at, source, source_at = (batch.column(c).to_numpy() for c in ("key", "doc", "at", "source", "source_at"))
+                before, after = np.full(n, _REACH), np.full(n, _REACH)
+                partly = np.flatnonzero(((mine != other) | (mine == 0)).any(axis=1))
+                before[partly], after[partly] = _longest(mine[partly], other[partly])
+                size = before + after + 1
+                # Of a text that repeats itself without a break, a whole passage stays.
+                apart = (doc != source) | (at - source_at >= PASSAGE_WORDS)
+                found = np.flatnonzero((size >= _LENGTH) & apart)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[found]), pa.array(doc[found]), pa.array(at[found]), pa.nulls(len(found), pa.binary()), pa.array(source[found]),
+                     pa.array((at - before)[found]), pa.array((at + after + SHINGLE_WORDS)[found])],
+                    names=["key", "doc", "at", "around", "source", "start", "end"])
+                rest = np.flatnonzero(size < _LENGTH)
+                for rows, new in _finer_keys(keys[rest].view(np.uint64), mine[rest], other[rest], over_edits):
+                    rows = rest[rows]
+                    none = pa.nulls(len(rows), pa.int64())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(new.view(np.int64)), pa.array(doc[rows]), pa.array(at[rows]), _byte_rows(mine[rows]), none, none, none],
+                        names=["key", "doc", "at", "around", "source", "start", "end"])
+
+    return run
 
 
 def _document_key(id_col: str, text_col: str) -> Column:
@@ -227,24 +222,42 @@ def merged_spans(found: DataFrame, keys: list[str]) -> DataFrame:
             .groupBy(*keys, "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("stretch"))
 
 
+def _shared_keys(places: DataFrame) -> DataFrame:
+    """Keys that several documents have, with the first place of each."""
+    return (places.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
+            .filter("first.doc <> last").select("key", F.col("first.doc").alias("source"), F.col("first.at").alias("source_at")).checkpoint())
+
+
 def _repeated_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Similar passages as (``doc``, ``source``, ``start``, ``end``), documents by their keys."""
+    """Similar passages as (``doc``, ``source``, ``start``, ``end``), documents by their keys.
+
+    All places of a seed are compared with its first one. Those that are not similar to it get finer keys and
+    are compared among themselves, until no two of them share a key. Each finer key
+    stands for a longer common stretch, so the rounds end.
+    """
     spark = docs.sparkSession
     ship_package(spark)
     scratch_dir(spark)
     rows = docs.select(_document_key(id_col, text_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
-    shared = (rows.mapInArrow(_window_keys, "key long, doc long").groupBy("key")
-              .agg(F.min("doc").alias("source"), F.max("doc").alias("last")).filter("source <> last")
-              .select("key", "source").checkpoint())
+    shared = _shared_keys(rows.mapInArrow(_seed_keys, "key long, doc long, at long"))
     bits = spark.sparkContext.broadcast(hash_filter(shared, "key", FILTER_BITS))
-    windows = rows.mapInArrow(_windows(bits), "key long, doc long, at long, before long, after long, around binary")
-    met = windows.join(shared, "key")
-    sources = (met.filter("doc = source").dropDuplicates(["key"])
-               .select("key", F.col("around").alias("other_around"), F.col("before").alias("other_before"), F.col("after").alias("other_after")))
-    room = F.least("before", "other_before") + F.least("after", "other_after") + 1
-    pairs = met.filter("doc <> source").join(sources, "key").filter(room >= int(SIMILARITY * _LENGTH))
-    return pairs.select("doc", "source", "at", "around", "other_around").mapInArrow(
-        _compare, "doc long, source long, start long, end long")
+    windows = rows.mapInArrow(_windows(bits), "key long, doc long, at long, around binary")
+    found = None
+    while True:
+        met = windows.join(shared, "key")
+        is_source = (F.col("doc") == F.col("source")) & (F.col("at") == F.col("source_at"))
+        sources = met.filter(is_source).dropDuplicates(["key"]).select("key", F.col("around").alias("other_around"))
+        compared = met.filter(~is_source).join(sources, "key").mapInArrow(_compare(found is None), _COMPARED).checkpoint()
+        similar = compared.filter("source is not null").select("key", "doc", "source", "start", "end")
+        # Further copies inside the source count where another document has the passage too.
+        across = similar.filter("doc <> source")
+        inside = similar.filter("doc = source").join(across.select("key").distinct(), "key", "left_semi")
+        similar = across.unionByName(inside).drop("key")
+        found = similar if found is None else found.unionByName(similar)
+        windows = compared.filter("source is null").select("key", "doc", "at", "around")
+        shared = _shared_keys(windows)
+        if shared.isEmpty():
+            return found
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -254,7 +267,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     the passage's word positions ``start`` and ``end``. Passages are similar if their sets of
     five-word shingles have a Jaccard similarity of ``SIMILARITY`` or more. All documents that
     share a passage point to one of them, so a passage in thousands of documents costs one
-    row each. Words are cut at ASCII white space, with A-Z lower-cased. Null, empty and short
+    row each. Further copies inside that one have its own id as ``source_id``. Where two stretches of
+    ``PASSAGE_WORDS`` or more repeat, different text between them may be left out. Words are cut at ASCII white space, with A-Z lower-cased. Null, empty and short
     texts have no passages. Fully equal rows count as one document.
     """
     found = merged_spans(_repeated_spans(docs, id_col, text_col), ["doc", "source"])
@@ -289,7 +303,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut repeated passages out of all documents but one, keeping the columns of ``docs``.
 
-    The document with the smallest key keeps the passage. A document of which nothing is left is
+    The document with the smallest key keeps the passage, once. A document of which nothing is left is
     dropped; one that was empty before stays. Other columns are returned unchanged.
     """
     found = merged_spans(_repeated_spans(docs, id_col, text_col).select("doc", "start", "end"), ["doc"])

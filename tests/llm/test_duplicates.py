@@ -76,7 +76,7 @@ def test_passages_shared_by_many_documents_are_found_and_kept_once(make_docs, od
     docs = make_docs(holders + clean + odd_rows)
     found = repeated_passages(docs).collect()
     named = {r["doc_id"] for r in found} | {r["source_id"] for r in found}
-    assert {i for i, _ in holders[:-1]} | {1, 8} <= named
+    assert {i for i, _ in holders} | {1, 8} <= named
     assert not named & {i for i, _ in clean}
     texts = {i: (t or "").split() for i, t in holders}
     for r in found:
@@ -90,3 +90,49 @@ def test_passages_shared_by_many_documents_are_found_and_kept_once(make_docs, od
     kept = {r["doc_id"]: r["text"] for r in rows}
     assert all(kept[i] == t for i, t in clean) and kept[2] is None and kept[3] == ""
     assert repeated_passages(make_docs([])).count() == 0
+
+
+def _between(seed, passage):
+    return f"{words(seed, 40)} {passage} {words(seed + 1, 40)}"
+
+
+def _replaced(passage, at, *new):
+    text = passage.split()
+    return " ".join([*text[:at], *new, *text[at + len(new):]])
+
+
+def test_every_passage_with_one_changed_word_is_found(make_docs):
+    rows = []
+    for k in range(120):
+        passage = words(10_000 + k, 50)
+        rows += [(2 * k, _between(20_000 + 4 * k, passage)), (2 * k + 1, _between(20_002 + 4 * k, _replaced(passage, 5 + k % 40, "changed")))]
+    found = {frozenset((r["doc_id"], r["source_id"])) for r in repeated_passages(make_docs(rows)).collect()}
+    assert found == {frozenset((2 * k, 2 * k + 1)) for k in range(120)}
+
+
+def test_passages_are_found_beside_documents_that_hold_only_a_part(make_docs):
+    rows = []
+    for k in range(40):
+        passage = words(30_000 + k, 50)
+        part = " ".join(passage.split()[:40])
+        rows += [(10 * k + j, _between(40_000 + 20 * k + 2 * j, part if j < 6 else passage)) for j in range(8)]
+    found = {frozenset((r["doc_id"], r["source_id"])) for r in repeated_passages(make_docs(rows)).collect()}
+    assert found == {frozenset((10 * k + 6, 10 * k + 7)) for k in range(40)}
+
+
+def test_all_copies_inside_documents_are_cut_but_one(make_docs):
+    passage = words(77, 60)
+    rows = [(k, f"{_between(50_000 + 4 * k, passage)} {_between(50_002 + 4 * k, passage)}") for k in range(5)]
+    left = remove_repeated_passages(make_docs(rows)).collect()
+    assert len(left) == 5 and sum(r["text"].count(passage) for r in left) == 1
+
+
+def test_passages_with_replaced_phrases_are_found(make_docs):
+    rows = []
+    for k in range(40):
+        passage = words(60_000 + k, 100)
+        phrase = ("some", "other", "phrase")[:1 + k % 3]
+        rows += [(2 * k, _between(70_000 + 4 * k, passage)), (2 * k + 1, _between(70_002 + 4 * k, _replaced(passage, 48, *phrase)))]
+    found = repeated_passages(make_docs(rows)).collect()
+    assert {frozenset((r["doc_id"], r["source_id"])) for r in found} == {frozenset((2 * k, 2 * k + 1)) for k in range(40)}
+    assert all(r["start"] <= 40 and r["end"] >= 140 for r in found)
