@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 import xxhash
 
+from corpus_pipeline import keep_one_of_near_duplicates
 from panelkit.llm.components import connected_components
 from panelkit.llm.passages import remove_repeated_passages, repeated_passages
 from panelkit.llm.simhash import close_fingerprints, fingerprints, near_duplicates
@@ -136,3 +137,11 @@ def test_passages_with_replaced_phrases_are_found(make_docs):
     found = repeated_passages(make_docs(rows)).collect()
     assert {frozenset((r["doc_id"], r["source_id"])) for r in found} == {frozenset((2 * k, 2 * k + 1)) for k in range(40)}
     assert all(r["start"] <= 40 and r["end"] >= 140 for r in found)
+
+
+def test_one_row_stays_of_copies_with_null_or_repeated_ids(spark, make_docs):
+    a, b, c = words(1, 80), words(2, 80), words(3, 80)
+    docs = make_docs([(None, a), (None, a), (5, b), (5, b), (5, b), (None, b), (7, c), (6, c), (5, words(4, 80))])
+    left = keep_one_of_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left.collect()) == sorted([(0, a), (5, b), (6, c), (5, words(4, 80))])
