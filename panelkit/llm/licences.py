@@ -1,6 +1,6 @@
 """Recognise licences from their sentences.
 
-Each sentence of a text is normalised and looked up among known licence sentences.
+A text is normalised, and known licence sentences are looked up in it, over line breaks.
 What remains is a short sequence of sentence identifiers, and ordered rules say which
 sequences make up which licence. The steps are column expressions, so the scan is a single
 pass without a shuffle.
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known sentences: identifier and a pattern for the whole normalised sentence.
+#: Known sentences: identifier and a pattern for the whole normalised sentence. A space also stands for a break.
 SENTENCES = (
     ("apache2-under", r"(this (work|file|software|project|document) is )?licensed under the apache license version 2(\.0)?( the license)?"),
     ("apache2-compliance", r"you may not use this file except in compliance with the license"),
@@ -27,7 +27,7 @@ SENTENCES = (
     ("bsd-grant", r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("bsd-source", r"(1\.? )?redistributions of source code must retain the above copyright notice.*"),
     ("bsd-binary", r"(2\.? )?redistributions in binary form must reproduce the above copyright notice.*"),
-    ("bsd-names", r"(3\.? )?neither the name of .* may be used to endorse or promote products derived from this software.*"),
+    ("bsd-names", r"(3\.? )?neither the name of [^|]{1,400}? may be used to endorse or promote products derived from this software.*"),
     ("mpl2-under", r"this source code form is subject to the terms of the mozilla public license v(ersion)? ?2\.0"),
     ("cc-by-nc", r"(this (work|text|document|article) is )?licensed under (a )?(cc by-nc|creative commons attribution-noncommercial) ?[1-4]\.0( international)?( license)?"),
     ("cc-by-sa", r"(this (work|text|document|article) is )?licensed under (a )?(cc by-sa|creative commons attribution-sharealike) ?[1-4]\.0( international)?( license)?"),
@@ -61,20 +61,26 @@ RULES = (
 
 #: A text without any of these words holds no known sentence and is not cut up.
 _HINTS = r"(?i)licen[cs]e|permission|redistribut|warranty|copyright|rights reserved|free software|CC0|creative commons"
-_SENTENCE_END = r"(?<=[.!?;:])\s+|\n+"
+#: Addresses, quotes, brackets, commas, and the marks of comments and lists.
+_MARKS = r"https?://\S+|//+|/\*+|\*+/|(?m:^[ \t]*(?:--+|;+|%+|>+|<!--|dnl |rem ))|-->|[\"'“”‘’(),*#|]"
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower case, without quotes, brackets, commas and end marks, and with single spaces."""
-    bare = F.regexp_replace(F.lower(sentence), r"[\"'“”‘’(),:;*#]|https?://\S+", " ")
-    return F.regexp_replace(F.trim(F.regexp_replace(bare, r"\s+", " ")), r"[.!? ]+$", "")
+def normalised(text: Column) -> Column:
+    """Lower case, without marks, with single spaces and one line break for every place where a sentence may begin or end.
+
+    These are line breaks, and spaces after an end mark, a colon or a semicolon.
+    """
+    bare = F.regexp_replace(F.regexp_replace(F.lower(text), _MARKS, " "), r"[ \t\r\f\x0B]+", " ")
+    broken = F.regexp_replace(F.concat(F.lit("\n"), bare, F.lit("\n")), r"(?: ?[.!?;:]+ |[ .!?;:]*\n)[ \n]*", "\n")
+    return F.translate(broken, ":;", "  ")
 
 
-def _identifier(sentence: Column) -> Column:
-    found = F.lit(None).cast("string")
-    for name, pattern in reversed(SENTENCES):
-        found = F.when(sentence.rlike(f"^(?:{pattern})$"), F.lit(name)).otherwise(found)
-    return found
+def _identifiers(text: Column) -> Column:
+    """Identifiers of the known sentences in order. A sentence that is found gives way to its identifier between bars."""
+    for name, pattern in SENTENCES:
+        words = pattern.replace(".*", r"[^\n|]*").replace(" ", r"[ \n]")
+        text = F.regexp_replace(text, rf"(?<=\n)(?:{words})(?=\n)", f"|{name}|")
+    return F.regexp_extract_all(text, F.lit(r"\|([a-z0-9-]+)\|"), 1)
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -82,13 +88,11 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Returns one row per input row: ``id_col``, ``sentence_ids`` (known licence
     sentences in order), ``licences`` (distinct, sorted) and ``unmatched`` (known
-    sentences that no rule took). A null or empty text has empty lists. Line breaks end a
-    sentence, so a notice wrapped over lines is recognised only where each sentence stands
-    on one line.
+    sentences that no rule took). A null or empty text has empty lists. Notices may be wrapped over
+    lines and stand in comments.
     """
     text = F.col(text_col).cast("string")
-    ids = F.filter(F.transform(F.split(text, _SENTENCE_END), lambda s: _identifier(normalised(s))),
-                   lambda i: i.isNotNull())
+    ids = _identifiers(normalised(text))
     none = F.array().cast("array<string>")
     scanned = docs.select(F.col(id_col).alias("id"), F.when(text.rlike(_HINTS), ids).otherwise(none).alias("sentence_ids"))
     # Identifiers stand between bars: |a||b||c|. A taken rule leaves a gap, so later

@@ -109,3 +109,62 @@ def test_licence_sentences_make_up_licences(make_docs, odd_rows):
     found = {r["doc_id"]: r for r in scan_licences(make_docs(rows + odd_rows)).collect()}
     assert {i: found[i]["licences"] for i in texts} == texts
     assert found[43]["unmatched"] == ["mit-notice"] and found[2]["licences"] == []
+
+
+#: The usual notices as they stand in source files, wrapped and partly in comments.
+NOTICES = {
+    "GPL": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+""",
+    "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+""",
+    "Apache-2.0": """# Copyright 2020 The Authors
+#
+# Licensed under the Apache License, Version 2.0 (the "License"); you may
+# not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+""",
+    "MIT": """// Permission is hereby granted, free of charge, to any person obtaining a copy
+// of this software and associated documentation files (the "Software"), to deal
+// in the Software without restriction, subject to the following conditions:
+//
+// The above copyright notice and this permission notice shall be included in all
+// copies or substantial portions of the Software.
+//
+// THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+// IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY.
+""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+""",
+}
+
+
+def test_wrapped_licence_notices_are_recognised(make_docs):
+    names = list(NOTICES)
+    rows = [(k, f"A title\n{NOTICES[name]}\nint main;") for k, name in enumerate(names)]
+    rows.append((len(names), NOTICES["GPL"].replace("software:", "software;")))
+    found = {r["doc_id"]: r for r in scan_licences(make_docs(rows)).collect()}
+    assert [found[k]["licences"] for k in range(len(rows))] == [[name] for name in [*names, "GPL"]]
+    assert all(not r["unmatched"] for r in found.values())
