@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,8 +81,7 @@ def _seed_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places, keys = _seeds(hashes, first)
             owner = np.searchsorted(first, places, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(ids[first_row + owner]), pa.array(places - first[owner])],
-                names=["key", "doc", "at"])
+                [pa.array(keys.view(np.int64)), pa.array(ids[first_row + owner])], names=["key", "doc"])
 
 
 def _byte_rows(rows: np.ndarray) -> pa.Array:
@@ -173,7 +173,23 @@ def _finer_keys(keys: np.ndarray, mine: np.ndarray, other: np.ndarray, over_edit
             yield rows[whole], new[whole]
 
 
-_COMPARED = "key long, doc long, at long, around binary, source long, start long, end long"
+_WINDOW = "key long, doc long, at long, around binary"
+_COMPARED = "key long, finer array<long>, doc long, at long, around binary, source long, start long, end long"
+
+
+def _finer_windows(bits) -> object:
+    """One window for each finer key that passes the filter."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, keys = pc.list_parent_indices(batch.column("finer")), pc.list_flatten(batch.column("finer"))
+            kept = pa.array(np.flatnonzero(passes(keys.to_numpy().view(np.uint64), bits.value)))
+            for a in range(0, len(kept), 8192):
+                part = kept.slice(a, 8192)
+                of = rows.take(part)
+                yield pa.RecordBatch.from_arrays([keys.take(part), *(batch.column(c).take(of) for c in ("doc", "at", "around"))],
+                                                 names=["key", "doc", "at", "around"])
+
+    return run
 
 
 def _compare(over_edits: bool) -> object:
@@ -193,17 +209,20 @@ def _compare(over_edits: bool) -> object:
                 # Of a text that repeats itself without a break, a whole passage stays.
                 apart = (doc != source) | (at - source_at >= PASSAGE_WORDS)
                 found = np.flatnonzero((size >= _LENGTH) & apart)
+                names = ["key", "finer", "doc", "at", "around", "source", "start", "end"]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[found]), pa.array(doc[found]), pa.array(at[found]), pa.nulls(len(found), pa.binary()), pa.array(source[found]),
-                     pa.array((at - before)[found]), pa.array((at + after + SHINGLE_WORDS)[found])],
-                    names=["key", "doc", "at", "around", "source", "start", "end"])
+                    [pa.array(keys[found]), pa.nulls(len(found), pa.list_(pa.int64())), pa.array(doc[found]), pa.array(at[found]),
+                     pa.nulls(len(found), pa.binary()), pa.array(source[found]), pa.array((at - before)[found]),
+                     pa.array((at + after + SHINGLE_WORDS)[found])], names=names)
                 rest = np.flatnonzero(size < _LENGTH)
-                for rows, new in _finer_keys(keys[rest].view(np.uint64), mine[rest], other[rest], over_edits):
-                    rows = rest[rows]
-                    none = pa.nulls(len(rows), pa.int64())
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(new.view(np.int64)), pa.array(doc[rows]), pa.array(at[rows]), _byte_rows(mine[rows]), none, none, none],
-                        names=["key", "doc", "at", "around", "source", "start", "end"])
+                finer = list(_finer_keys(keys[rest].view(np.uint64), mine[rest], other[rest], over_edits))
+                of, new = (np.concatenate([part[k] for part in finer]) for k in (0, 1))
+                order = np.argsort(of, kind="stable")
+                bounds = np.searchsorted(of[order], np.arange(len(rest) + 1)).astype(np.int32)
+                none = pa.nulls(len(rest), pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[rest]), pa.ListArray.from_arrays(pa.array(bounds), pa.array(new[order].view(np.int64))), pa.array(doc[rest]),
+                     pa.array(at[rest]), _byte_rows(mine[rest]), none, none, none], names=names)
 
     return run
 
@@ -223,9 +242,9 @@ def merged_spans(found: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _shared_keys(places: DataFrame) -> DataFrame:
-    """Keys that several documents have, with the first place of each."""
-    return (places.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
-            .filter("first.doc <> last").select("key", F.col("first.doc").alias("source"), F.col("first.at").alias("source_at")).checkpoint())
+    """Keys that several documents have, with the smallest of these."""
+    return (places.groupBy("key").agg(F.min("doc").alias("source"), F.max("doc").alias("last"))
+            .filter("source <> last").select("key", "source").checkpoint())
 
 
 def _repeated_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -239,25 +258,28 @@ def _repeated_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     ship_package(spark)
     scratch_dir(spark)
     rows = docs.select(_document_key(id_col, text_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
-    shared = _shared_keys(rows.mapInArrow(_seed_keys, "key long, doc long, at long"))
+    shared = _shared_keys(rows.mapInArrow(_seed_keys, "key long, doc long"))
     bits = spark.sparkContext.broadcast(hash_filter(shared, "key", FILTER_BITS))
-    windows = rows.mapInArrow(_windows(bits), "key long, doc long, at long, around binary")
+    windows = rows.mapInArrow(_windows(bits), _WINDOW)
     found = None
     while True:
         met = windows.join(shared, "key")
-        is_source = (F.col("doc") == F.col("source")) & (F.col("at") == F.col("source_at"))
-        sources = met.filter(is_source).dropDuplicates(["key"]).select("key", F.col("around").alias("other_around"))
-        compared = met.filter(~is_source).join(sources, "key").mapInArrow(_compare(found is None), _COMPARED).checkpoint()
+        sources = (met.filter("doc = source").groupBy("key").agg(F.min(F.struct("at", "around")).alias("first"))
+                   .select("key", F.col("first.at").alias("source_at"), F.col("first.around").alias("other_around")))
+        compared = (met.join(sources, "key").filter("doc <> source or at <> source_at")
+                    .mapInArrow(_compare(found is None), _COMPARED).checkpoint())
         similar = compared.filter("source is not null").select("key", "doc", "source", "start", "end")
         # Further copies inside the source count where another document has the passage too.
         across = similar.filter("doc <> source")
         inside = similar.filter("doc = source").join(across.select("key").distinct(), "key", "left_semi")
         similar = across.unionByName(inside).drop("key")
         found = similar if found is None else found.unionByName(similar)
-        windows = compared.filter("source is null").select("key", "doc", "at", "around")
-        shared = _shared_keys(windows)
+        rest = compared.filter("source is null")
+        shared = _shared_keys(rest.select(F.explode("finer").alias("key"), "doc"))
         if shared.isEmpty():
             return found
+        bits = spark.sparkContext.broadcast(hash_filter(shared, "key", FILTER_BITS))
+        windows = rest.select("finer", "doc", "at", "around").mapInArrow(_finer_windows(bits), _WINDOW)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
