@@ -25,7 +25,7 @@ from panelkit.session import new_scratch_path, ship_package
 CONSTANT_SHARE = 0.95
 #: Fewer differing pages than this say nothing about what is constant.
 LEAST_PAGES = 20
-#: The content part holds at least this share of a template's varying text.
+#: An article element with at least this share of a template's varying text is the content part.
 CONTENT_SHARE = 0.8
 
 #: Elements that never hold main text.
@@ -100,7 +100,8 @@ def content_root(nodes: list[Block], chars: dict[Block, float]) -> Block:
     """The innermost part that holds the main text, given the characters of each node's own text.
 
     Text of asides does not count. An article element with enough of the text is taken as it is;
-    otherwise the search steps down while one child with blocks of its own holds enough.
+    otherwise the search steps down while one child with blocks of its own holds all of it, so a
+    headline or a lead beside the longest part stays.
     """
     total: dict[Block, float] = defaultdict(float)
     aside: dict[Block, bool] = {}
@@ -111,12 +112,12 @@ def content_root(nodes: list[Block], chars: dict[Block, float]) -> Block:
             total[b] += chars.get(b, 0)
             if b.parent is not None:
                 total[b.parent] += total[b]
-    at, enough = nodes[0], CONTENT_SHARE * total[nodes[0]]
+    at, whole = nodes[0], total[nodes[0]]
     for b in nodes:
-        if b.tag in _ARTICLES and not aside[b] and total[b] >= enough:
+        if b.tag in _ARTICLES and not aside[b] and total[b] >= CONTENT_SHARE * whole:
             return b
     while True:
-        inner = next((c for c in at.children if c.children and not aside[c] and total[c] >= max(enough, 1)), None)
+        inner = next((c for c in at.children if c.children and not aside[c] and total[c] >= max(whole, 1)), None)
         if inner is None:
             return at
         at = inner

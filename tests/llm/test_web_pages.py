@@ -73,3 +73,15 @@ def test_main_text_of_known_pages(spark):
     assert len(found) == len(rows)
     assert {r["page_id"]: r["text"] for r in found} == want
     assert extract_main_text(_pages(spark, [])).count() == 0
+
+
+def test_headline_and_lead_beside_a_long_list_are_kept(spark):
+    rows, want = [], {}
+    for k in range(30):
+        items = [f"entry {k} {j} with a good many words in it" for j in range(30)]
+        listed = "".join(f"<li>{i}</li>" for i in items)
+        rows.append((k, f"http://lists.example/{k}", f"<body><nav>Home</nav><div><h1>Title {k}</h1><p>Lead {k}</p><ul>{listed}</ul></div></body>"))
+        want[k] = "\n\n".join([f"Title {k}", f"Lead {k}", *items])
+    rows.append((100, "http://alone.example/", rows[0][2]))
+    want[100] = want[0]
+    assert {r["page_id"]: r["text"] for r in extract_main_text(_pages(spark, rows)).collect()} == want
