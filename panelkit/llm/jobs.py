@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelkit.llm.decontamination import find_contamination
 from panelkit.llm.language_id import fit_language_model, identify_language
 from panelkit.llm.licences import scan_licences
+from panelkit.llm.middle_filling import fill_in_middle, restore_texts
 from panelkit.llm.packing import pack, token_pieces
 from panelkit.llm.passages import repeated_passages
 from panelkit.llm.quality_trees import apply_quality_rules, fit_quality_trees
@@ -17,6 +18,7 @@ from panelkit.llm.rule_ensemble import fit_rule_ensemble, score_quality
 from panelkit.llm.samples import is_held_out
 from panelkit.llm.simhash import near_duplicates
 from panelkit.llm.warc import read_warc, record_table, write_warc
+from panelkit.llm.whitening import fit_whitening, usable_vectors, whiten
 from panelkit.llm.wrappers import extract_main_text
 from panelkit.session import new_scratch_path, read_table
 
@@ -98,3 +100,18 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passage_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of documents that nearly repeat a passage of another document."""
     return repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's place on the four leading components, each scaled to variance one.
+
+    ``deviation`` is null where it exceeds a 64-bit number.
+    """
+    rows, length = usable_vectors(read_table(spark, base_dir, "embeddings"))
+    return whiten(rows, fit_whitening(rows, length)).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def middle_filling_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-middle training, with proof that it can be restored."""
+    moved = fill_in_middle(read_table(spark, base_dir, "documents"))
+    return restore_texts(moved).drop("output", "restored")
