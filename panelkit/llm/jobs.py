@@ -17,6 +17,7 @@ from panelkit.llm.quality_trees import apply_quality_rules, fit_quality_trees
 from panelkit.llm.rule_ensemble import fit_rule_ensemble, score_quality
 from panelkit.llm.samples import is_held_out
 from panelkit.llm.simhash import near_duplicates
+from panelkit.llm.toxicity import fit_toxicity, score_toxicity
 from panelkit.llm.warc import read_warc, record_table, write_warc
 from panelkit.llm.whitening import fit_whitening, usable_vectors, whiten
 from panelkit.llm.wrappers import extract_main_text
@@ -115,3 +116,10 @@ def middle_filling_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """How every document is rearranged for fill-in-middle training, with proof that it can be restored."""
     moved = fill_in_middle(read_table(spark, base_dir, "documents"))
     return restore_texts(moved).drop("output", "restored")
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    docs = read_table(spark, base_dir, "documents")
+    scored = score_toxicity(docs, fit_toxicity(docs, read_table(spark, base_dir, "labels")))
+    return scored.select("doc_id", is_held_out("doc_id").alias("held_out"), "score", "predicted")
