@@ -1,4 +1,4 @@
-"""Student t probabilities for aggregated statistics.
+"""Student t and F probabilities for aggregated statistics.
 
 Applied to model-sized results only (a handful of coefficients), never to
 data rows. With ``x = sqrt(df) * tan(angle)`` the density becomes a power of
@@ -16,12 +16,15 @@ _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(24)
 _PANELS = 48
 
 
-def _cosine_power(low: float, high: float, power: float) -> float:
-    """Integral of ``cos(angle) ** power`` between two angles."""
+def _cosine_power(low: float, high: float, power: float, sine_power: float = 0.0) -> float:
+    """Integral of ``cos(angle) ** power * sin(angle) ** sine_power`` between two angles."""
     edges = np.linspace(low, high, _PANELS + 1)
     half = np.diff(edges)[:, None] / 2
     angles = (edges[:-1, None] + half) + half * _NODES
-    return float((half * _WEIGHTS * np.exp(power * np.log(np.cos(angles)))).sum())
+    logs = power * np.log(np.cos(angles))
+    if sine_power:
+        logs += sine_power * np.log(np.sin(angles))
+    return float((half * _WEIGHTS * np.exp(logs)).sum())
 
 
 def _upper_tail(t: float, df: float) -> float:
@@ -64,3 +67,18 @@ def t_quantile(p: float, df: float) -> float:
             break
         low, high = (middle, high) if t_cdf(middle, df) < p else (low, middle)
     return 0.5 * (low + high)
+
+
+def f_upper_p(f: float, df1: float, df2: float) -> float:
+    """P(F > f) for ``f >= 0``, with ``df1`` and ``df2`` of at least one.
+
+    With ``tan(angle) ** 2 = df1 * f / df2`` the density is a product of powers of sine and cosine.
+    """
+    if f <= 0:
+        return 1.0
+    scale = 2 * math.exp(math.lgamma((df1 + df2) / 2) - math.lgamma(df1 / 2) - math.lgamma(df2 / 2))
+    start, peak = math.atan(math.sqrt(df1 * f / df2)), math.atan(math.sqrt((df1 - 1) / max(df2 - 1, 1e-9)))
+    if start < peak:
+        return max(0.0, 1 - scale * _cosine_power(0.0, start, df2 - 1, df1 - 1))
+    end = math.acos(math.cos(start) * math.exp(-70.0 / (df2 - 1))) if df2 > 1 else math.pi / 2
+    return min(1.0, scale * _cosine_power(start, end, df2 - 1, df1 - 1))

@@ -37,7 +37,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from panelkit.functions.stats import t_two_sided_p
+from panelkit.functions.stats import f_upper_p, t_two_sided_p
 from panelkit.operators.moments import batch_sums, compact
 
 Effect = Sequence[str]
@@ -84,6 +84,8 @@ def absorb(df: DataFrame, columns: Sequence[str], effects: Sequence[Effect], tol
 
     Exact for any (unbalanced) layout: the result is ``x - P x`` where ``P``
     projects on the span of all effect indicators. Other columns pass through.
+    An effect whose columns all belong to another effect adds nothing to that span: its
+    levels are counted, but it is not swept out again.
     ``tol`` bounds what is left of the normal equations, relative to each column's size.
     """
     info = info if info is not None else AbsorbInfo()
@@ -100,10 +102,12 @@ def absorb(df: DataFrame, columns: Sequence[str], effects: Sequence[Effect], tol
     counts = cells.agg(*[F.count_distinct(k).alias(k) for k in keys]).first()
     for e, k in zip(effects, keys):
         info.levels[_effect_name(e)] = int(counts[k])
-    primary = max(keys, key=lambda k: counts[k])
+    needed = [k for i, k in enumerate(keys) if not any(
+        set(effects[i]) < set(e) or (set(effects[i]) == set(e) and i > j) for j, e in enumerate(effects))]
+    primary = max(needed, key=lambda k: counts[k])
     out = keyed
-    if len(effects) > 1 and counts[primary]:
-        out = _less_level_coefficients(keyed, cells, columns, primary, [k for k in keys if k != primary], tol, info)
+    if len(needed) > 1 and counts[primary]:
+        out = _less_level_coefficients(keyed, cells, columns, primary, [k for k in needed if k != primary], tol, info)
     return _less_group_means(out, primary, columns).drop(*keys)
 
 
@@ -247,6 +251,24 @@ class FEFit:
         rows = [(*r, self.n_obs, self.n_clusters) for r in self.coefficient_rows()]
         return spark.createDataFrame(rows, COEFFICIENT_SCHEMA)
 
+    def joint_test(self, terms: Sequence[str]) -> tuple[float | None, int, int, float | None]:
+        """F statistic, its two degrees of freedom and p-value of all ``terms`` being zero.
+
+        Terms that the fit dropped do not count. The statistic is null without terms, errors or a
+        second cluster, and where the terms' covariance has no inverse.
+        """
+        places = [self.terms.index(t) for t in terms if t in self.terms]
+        df1, df2 = len(places), max(self.n_clusters - 1, 0)
+        b, v = self.coef[places], self.vcov[np.ix_(places, places)]
+        size = np.sqrt(np.diag(v))
+        if not df1 or not df2 or not np.all(np.isfinite(size)) or np.any(size <= 0):
+            return None, df1, df2, None
+        scaled = v / np.outer(size, size)
+        if np.linalg.eigvalsh(scaled)[0] < 1e-12:
+            return None, df1, df2, None
+        f = float((b / size) @ np.linalg.solve(scaled, b / size)) / df1
+        return f, df1, df2, f_upper_p(f, df1, df2)
+
     def covariance_table(self, spark: SparkSession) -> DataFrame:
         """One row per ordered pair of reported terms."""
         schema = StructType([StructField("term_a", StringType()),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from panelkit.operators.fixed_effects import cross_products, sequential_independent
+from panelkit.operators.imputation import FilledCopies
 from panelkit.operators.moments import compact, partition_sums
 
 INTERCEPT = "(Intercept)"
@@ -147,6 +148,46 @@ def logistic_irls(df: DataFrame, label: str, predictors: Sequence[str], max_iter
                            status=f"separated: {exc.args[0]}")
 
 
+class LogitFit:
+    """One logit on its way to the optimum: ``update`` takes the sums at ``beta`` and moves ``beta`` on.
+
+    ``settled`` turns true at the optimum, where ``covariance`` is the inverse information
+    matrix. A ``SeparationError`` says that no optimum exists.
+    """
+
+    def __init__(self, terms: list[str], n: int, positive_share: float, tol: float = 1e-10):
+        if positive_share <= 0.0 or positive_share >= 1.0:
+            raise SeparationError("the label takes a single value", terms, n)
+        self.terms, self.n, self.tol = terms, n, tol
+        self.beta = np.zeros(len(terms))
+        self.beta[0] = np.log(positive_share / (1.0 - positive_share))
+        self.covariance: np.ndarray | None = None
+        self.settled = False
+        self._deviance, self._previous, self._growing = None, self.beta, 0
+
+    def update(self, sums: np.ndarray) -> None:
+        q, beta, before = len(self.terms), self.beta, self._deviance
+        xwx, xwz, dev = sums[: q * q].reshape(q, q), sums[q * q : q * q + q], float(sums[-1])
+        if before is not None and not dev <= before * (1 + 1e-9) + 1e-9:
+            self.beta = (beta + self._previous) / 2
+            return
+        if dev < 1e-8 * self.n:
+            raise SeparationError("the classes are completely separated", self.terms, self.n)
+        try:
+            new = np.linalg.solve(xwx, xwz)
+        except np.linalg.LinAlgError as exc:
+            raise SeparationError("the weighted cross-product matrix became singular", self.terms, self.n) from exc
+        settled_dev = before is not None and abs(dev - before) / (abs(dev) + 0.1) < self.tol
+        settled_coef = np.max(np.abs(new - beta)) <= 1e-8 * (1.0 + np.max(np.abs(new)))
+        self._previous, self.beta, self._deviance = beta, new, dev
+        if settled_dev and settled_coef:
+            self.settled, self.covariance = True, np.linalg.inv(xwx)
+            return
+        self._growing = self._growing + 1 if settled_dev else 0
+        if self._growing == 8:  # Newton steps settle both together where an optimum exists
+            raise SeparationError("some rows are separated: coefficients grow without changing the fit", self.terms, self.n)
+
+
 def _logistic_irls(df: DataFrame, label: str, predictors: Sequence[str], max_iter: int,
                    tol: float) -> LinearModel:
     predictors = list(predictors)
@@ -159,38 +200,72 @@ def _logistic_irls(df: DataFrame, label: str, predictors: Sequence[str], max_ite
             raise ValueError("no complete rows to fit")
         rows = compact(rows)
         p = len(cols)
-        kept = _screen(first[:p, :p], first[0, :p], n)
-        terms = [cols[j] for j in kept]
-        ybar = first[0, p] / n
-        if ybar <= 0.0 or ybar >= 1.0:
-            raise SeparationError("the label takes a single value", terms, n)
-        beta = np.zeros(len(terms))
-        beta[0] = np.log(ybar / (1.0 - ybar))
-        dev_old, previous, growing = None, beta, 0
-        q = len(terms)
+        terms = [cols[j] for j in _screen(first[:p, :p], first[0, :p], n)]
+        fit, q = LogitFit(terms, n, first[0, p] / n, tol), len(terms)
         for it in range(1, max_iter + 1):
-            out = partition_sums(rows, [*terms, label], LogitStep(beta), q * q + q + 1)
-            xwx = out[: q * q].reshape(q, q)
-            xwz = out[q * q : q * q + q]
-            dev = float(out[-1])
-            if dev_old is not None and not dev <= dev_old * (1 + 1e-9) + 1e-9:
-                beta = (beta + previous) / 2
-                continue
-            if dev < 1e-8 * n:
-                raise SeparationError("the classes are completely separated", terms, n)
-            try:
-                new = np.linalg.solve(xwx, xwz)
-            except np.linalg.LinAlgError as exc:
-                raise SeparationError("the weighted cross-product matrix became singular",
-                                      terms, n) from exc
-            settled_dev = dev_old is not None and abs(dev - dev_old) / (abs(dev) + 0.1) < tol
-            settled_coef = np.max(np.abs(new - beta)) <= 1e-8 * (1.0 + np.max(np.abs(new)))
-            previous, beta, dev_old = beta, new, dev
-            if settled_dev and settled_coef:
-                return LinearModel(terms, beta, n, [c for c in predictors if c not in terms], it)
-            growing = growing + 1 if settled_dev else 0
-            if growing == 8:  # Newton steps settle both together where an optimum exists
-                raise SeparationError("some rows are separated: coefficients grow without changing the fit", terms, n)
+            fit.update(partition_sums(rows, [*terms, label], LogitStep(fit.beta), q * q + q + 1))
+            if fit.settled:
+                return LinearModel(terms, fit.beta, n, [c for c in predictors if c not in terms], it)
         raise RuntimeError(f"the logit did not converge in {max_iter} Newton steps")
     finally:
         rows.unpersist()
+
+
+@dataclass(frozen=True)
+class PooledLogit:
+    """Logit estimates over the filled copies of a table; all are null if any copy's classes are separable."""
+
+    terms: list[str]
+    estimates: np.ndarray | None
+    within: np.ndarray | None
+    between: np.ndarray | None
+    std_error: np.ndarray | None
+
+
+def pooled_logit(filled: FilledCopies, label: str, max_iter: int = 100) -> PooledLogit:
+    """Fit the logit of ``label`` on the other columns to every filled copy, and pool the fits.
+
+    Each copy drops its own collinear predictors; terms kept in every copy are reported. ``within`` is
+    the mean squared standard error, ``between`` the variance of the estimates over the copies, and the
+    pooled variance adds the second, times one plus one over the copies, to the first.
+    """
+    target = filled.columns.index(label)
+    order = [k for k in range(len(filled.columns)) if k != target]
+    names, q = [INTERCEPT, *(filled.columns[k] for k in order)], len(order) + 1
+
+    def block(values: np.ndarray) -> np.ndarray:
+        """``[1 | X | y]`` of one copy."""
+        return np.column_stack([np.ones(len(values)), values[:, order], values[:, target]])
+
+    gram = filled.sums(lambda v: np.stack([(b := block(c)).T @ b for c in v]), (q + 1) ** 2).reshape(-1, q + 1, q + 1)
+    kept = [_screen(g[:q, :q], g[0, :q], filled.n_rows) for g in gram]
+    shared = [j for j in range(q) if all(j in k for k in kept)]
+    terms = [names[j] for j in shared]
+    try:
+        fits = [LogitFit([names[j] for j in k], filled.n_rows, g[0, q] / g[0, 0]) for g, k in zip(gram, kept)]
+        for _ in range(max_iter):
+            steps = [None if f.settled else LogitStep(f.beta) for f in fits]
+            size = q * q + q + 1
+
+            def newton(values: np.ndarray) -> np.ndarray:
+                out = np.zeros((len(values), size))
+                for c, step in enumerate(steps):
+                    if step is not None:
+                        found = step(block(values[c])[:, [*kept[c], q]])
+                        out[c, :len(found)] = found
+                return out
+
+            for f, step, sums in zip(fits, steps, filled.sums(newton, size)):
+                if step is not None:
+                    f.update(sums[:len(f.beta) ** 2 + len(f.beta) + 1])
+            if all(f.settled for f in fits):
+                break
+        else:
+            raise RuntimeError(f"a copy's logit did not converge in {max_iter} Newton steps")
+    except SeparationError:
+        return PooledLogit(terms, None, None, None, None)
+    places = [[k.index(j) for j in shared] for k in kept]
+    found = np.stack([f.beta[p] for f, p in zip(fits, places)])
+    within = np.mean([np.diag(f.covariance)[p] for f, p in zip(fits, places)], axis=0)
+    between = found.var(axis=0, ddof=1)
+    return PooledLogit(terms, found.mean(axis=0), within, between, np.sqrt(within + (1 + 1 / len(fits)) * between))

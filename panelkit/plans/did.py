@@ -23,8 +23,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from panelkit.operators.comparisons import cohort_effects, history_comparisons
 from panelkit.operators.fixed_effects import COEFFICIENT_SCHEMA, FEFit, absorb, complete_rows, feols
 from panelkit.operators.panel import EVENT_FLAGS, event_flags, flag_counts
+from panelkit.operators.unit_blocks import leave_one_unit_out, sign_bootstrap
 from panelkit.plans.study import (
     CITY_CONTROLS,
     MAYOR_CONTROLS,
@@ -175,6 +177,43 @@ def did_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, COMPARISON_SCHEMA)
 
 
+def did_model_bootstrap(spark: SparkSession, base_dir: str, draws: int = 1999) -> DataFrame:
+    """Bootstrap p-values of the approval effect in all five models, for few approved cities.
+
+    The usual errors need many treated cities. Here the residuals of whole cities change sign at random under
+    the assumption of no effect, which shows how large a t statistic chance alone brings. The cached panel is shared by all models.
+    """
+    linked = linked_panel(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def bootstrap(spec: Spec) -> tuple:
+        found = sign_bootstrap(linked, OUTCOME, TREATMENT, spec.regressors[1:], spec.effects, UNIT, draws)
+        return spec.label, found.estimate, found.t_stat, found.p_value, found.critical_t, found.n_draws
+
+    try:
+        linked.count()
+        with ThreadPoolExecutor(max_workers=len(SPECS)) as pool:
+            rows = list(pool.map(bootstrap, SPECS.values()))
+    finally:
+        linked.unpersist()
+    return spark.createDataFrame(
+        rows, "model string, estimate double, t_stat double, p_value double, critical_t double, n_draws long")
+
+
+def did_leave_one_city_out(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The two-way approval effect without each city, and each city's weight in it."""
+    spec = SPECS["did_two_way"]
+    return leave_one_unit_out(linked_panel(spark, base_dir, with_scores=False), OUTCOME, TREATMENT, spec.effects, UNIT)
+
+
+def did_history_comparisons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The two-way approval effect split into comparisons of cities with different approval histories.
+
+    Covers the cities observed in every year, for which the split is exact.
+    """
+    linked = linked_panel(spark, base_dir, with_scores=False)
+    return history_comparisons(linked, OUTCOME, TREATMENT, UNIT, TIME)
+
+
 ATTRIBUTION_SCHEMA = StructType([
     StructField("step", IntegerType()), StructField("estimate", DoubleType()),
     StructField("std_error", DoubleType()), StructField("p_value", DoubleType()), StructField("n_obs", LongType()),
@@ -236,8 +275,11 @@ def event_flag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return flag_counts(flagged_panel(spark, base_dir), EVENT_FLAGS)
 
 
-def event_study_fit(spark: SparkSession, base_dir: str) -> FEFit:
+def event_study_fit(spark: SparkSession, base_dir: str) -> FEFit | None:
+    """The event-study fit, or nothing if no row has an outcome."""
     flagged = flagged_panel(spark, base_dir)
+    if complete_rows(flagged, [OUTCOME, TIME, UNIT]).isEmpty():
+        return None
     return feols(flagged, OUTCOME, [t for t, _ in EVENT_TERMS], [[TIME], [UNIT]], UNIT)
 
 
@@ -254,7 +296,7 @@ def event_study_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
     fit = event_study_fit(spark, base_dir)
     times = dict(EVENT_TERMS)
     rows = [(term, times[term], est, se, t, p, fit.n_obs)
-            for term, est, se, t, p in fit.coefficient_rows()]
+            for term, est, se, t, p in fit.coefficient_rows()] if fit else []
     return spark.createDataFrame(rows, EVENT_SCHEMA)
 
 
@@ -268,6 +310,31 @@ def event_study_bands(spark: SparkSession, base_dir: str, multiplier: float = 2.
     ).orderBy("event_time")
 
 
+#: Event-study terms before approval; the row just before it belongs to the baseline.
+BEFORE_APPROVAL = [term for term, time in EVENT_TERMS if time < 0]
+
+
+def event_study_joint_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Joint test that no event-time effect before approval differs from zero.
+
+    The usual check of parallel trends beside the event-study plot. Always one row.
+    """
+    fit = event_study_fit(spark, base_dir)
+    f, df1, df2, p = fit.joint_test(BEFORE_APPROVAL) if fit else (None, 0, 0, None)
+    schema = "f_stat double, df1 long, df2 long, p_value double, n_obs long"
+    return spark.createDataFrame([(f, df1, df2, p, fit.n_obs if fit else 0)], schema)
+
+
+def approval_cohort_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approval effect per cohort of cities and year, against cities not yet approved.
+
+    A city's cohort is its first approved year. Its change in promotion since the year before is compared
+    with that of cities approved neither by then nor in that year, so that no city already under treatment
+    serves as comparison. ``event_effect`` averages the effects at the same distance from approval.
+    """
+    return cohort_effects(linked_panel(spark, base_dir, with_scores=False), OUTCOME, TREATMENT, UNIT, TIME)
+
+
 def singleton_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Effect groups with one observation in the two-way sample."""
     rows = linked_panel(spark, base_dir, with_scores=False).dropna(subset=[OUTCOME, TREATMENT])

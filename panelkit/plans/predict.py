@@ -27,7 +27,8 @@ from pyspark.sql.types import (
 from panelkit.operators import lasso as L
 from panelkit.operators import roc as R
 from panelkit.operators.fixed_effects import cross_products
-from panelkit.operators.models import INTERCEPT, design, logistic_irls, ols
+from panelkit.operators.imputation import fill_missing
+from panelkit.operators.models import INTERCEPT, design, logistic_irls, ols, pooled_logit
 from panelkit.operators.split import exact_split, fold_ids
 from panelkit.plans.did import SPECS
 from panelkit.plans.study import (
@@ -66,6 +67,34 @@ def logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     return logistic_irls(prediction_sample(spark, base_dir), TREATMENT, PREDICTORS).table(spark)
 
 
+IMPUTED_SCHEMA = StructType([
+    StructField("term", StringType()), StructField("estimate", DoubleType()), StructField("within_var", DoubleType()),
+    StructField("between_var", DoubleType()), StructField("std_error", DoubleType()), StructField("n_missing", LongType()),
+    StructField("n_obs", LongType()),
+])
+
+
+def approval_logit_imputed(spark: SparkSession, base_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """The approval logit on every labelled eligible city-year, missing predictors filled in twenty copies.
+
+    The fit on complete rows loses most city-years. Here each missing value is drawn from the other
+    columns, and the errors grow by what the copies disagree on. Estimates are null if the classes
+    of any copy are separable; no rows come back without a labelled city-year.
+    """
+    sample = prediction_sample(spark, base_dir).filter(F.col(TREATMENT).isNotNull())
+    filled = fill_missing(sample, [TREATMENT, *PREDICTORS], [UNIT, TIME], seed=seed)
+    try:
+        if not filled.n_rows:
+            return spark.createDataFrame([], IMPUTED_SCHEMA)
+        fit = pooled_logit(filled, TREATMENT)
+    finally:
+        filled.release()
+    parts = [fit.estimates, fit.within, fit.between, fit.std_error]
+    rows = [(term, *(None if part is None else float(part[k]) for part in parts), filled.n_missing.get(term, 0), filled.n_rows)
+            for k, term in enumerate(fit.terms)]
+    return spark.createDataFrame(rows, IMPUTED_SCHEMA)
+
+
 def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
     sample = prediction_sample(spark, base_dir)
     model = logistic_irls(sample, TREATMENT, PREDICTORS)
