@@ -351,7 +351,7 @@ def feols(
     needed = list(dict.fromkeys(model_cols + [c for e in effects for c in e] + [cluster]))
     data = complete_rows(df.select(*needed), needed)
     data = data.withColumns({c: F.col(c).cast("double") for c in model_cols})
-    data = data.withColumns({f"_raw{j}": F.col(r) for j, r in enumerate(regressors)})
+    data = data.withColumns({f"_raw_{r}": F.col(r) for r in regressors})
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     info = AbsorbInfo(cached=[data])
     resid = absorb(data, model_cols, effects, info=info)
@@ -363,12 +363,42 @@ def feols(
         info.release()
 
 
+def instrumented(df: DataFrame, outcome: str, treatment: str, instrument: str, controls: Sequence[str],
+                 effects: Sequence[Effect], cluster: str) -> tuple[FEFit, FEFit, FEFit | None]:
+    """Two-stage least squares of ``outcome`` on ``treatment``, moved by ``instrument`` alone.
+
+    Returns the first stage (``treatment`` on ``instrument``), the reduced form (``outcome`` on ``instrument``)
+    and the effect of ``treatment``, all with ``controls`` and absorbed ``effects``. The effect's errors use the
+    fitted first stage as regressor and the real ``treatment`` in the residuals. It is missing if ``instrument``
+    is collinear with the rest or does not move ``treatment``. Errors and their factor are those of ``feols``.
+    """
+    controls, effects = list(controls), [tuple(e) for e in effects]
+    model_cols = [outcome, treatment, instrument, *controls]
+    needed = list(dict.fromkeys(model_cols + [c for e in effects for c in e] + [cluster]))
+    data = complete_rows(df.select(*needed), needed).withColumns({c: F.col(c).cast("double") for c in model_cols})
+    data = data.withColumns({f"_raw_{c}": F.col(c) for c in model_cols}).persist(StorageLevel.MEMORY_AND_DISK)
+    info = AbsorbInfo(cached=[data])
+    resid = absorb(data, model_cols, effects, info=info).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first, reduced = (_fit_absorbed(resid, y, [*controls, instrument], effects, cluster, info) for y in (treatment, outcome))
+        if instrument not in first.terms or first.coef[first.terms.index(instrument)] == 0:
+            return first, reduced, None
+        fitted = sum((float(b) * F.col(t) for b, t in zip(first.coef, first.terms)), F.lit(0.0))
+        moved = resid.withColumns({"_fitted": fitted, "_raw__fitted": F.col(f"_raw_{treatment}")})
+        effect = _fit_absorbed(moved, outcome, [*controls, "_fitted"], effects, cluster, info, {"_fitted": treatment})
+        return first, reduced, effect if "_fitted" in effect.terms else None
+    finally:
+        resid.unpersist()
+        info.release()
+
+
 def _fit_absorbed(resid: DataFrame, outcome: str, regressors: list[str], effects: list[tuple],
-                  cluster: str, info: AbsorbInfo) -> FEFit:
+                  cluster: str, info: AbsorbInfo, observed: dict[str, str] | None = None) -> FEFit:
+    """Fit residualised columns. ``observed`` names the column that stands in for a regressor in the residuals."""
     p = len(regressors)
     extra = [F.count(F.lit(1)).alias("n"),
-             *[F.sum(f"_raw{j}").alias(f"s{j}") for j in range(p)],
-             *[F.sum(F.col(f"_raw{j}") * F.col(f"_raw{j}")).alias(f"q{j}") for j in range(p)]]
+             *[F.sum(f"_raw_{r}").alias(f"s{j}") for j, r in enumerate(regressors)],
+             *[F.sum(F.col(f"_raw_{r}") * F.col(f"_raw_{r}")).alias(f"q{j}") for j, r in enumerate(regressors)]]
     gram, raw_stats = cross_products(resid, [*regressors, outcome], extra=extra)
     n = int(raw_stats["n"])
     if n == 0:
@@ -382,7 +412,7 @@ def _fit_absorbed(resid: DataFrame, outcome: str, regressors: list[str], effects
     bread = np.linalg.inv(xx[np.ix_(kept, kept)]) if kept else np.zeros((0, 0))
     beta = bread @ xy[kept] if kept else np.zeros(0)
 
-    e = F.col(outcome) - sum((float(b) * F.col(t) for b, t in zip(beta, terms)), F.lit(0.0))
+    e = F.col(outcome) - sum((float(b) * F.col((observed or {}).get(t, t)) for b, t in zip(beta, terms)), F.lit(0.0))
     scores = resid.groupBy(cluster).agg(F.count(F.lit(1)).alias("_rows"),
                                         *[F.sum(F.col(t) * e).alias(f"_s{j}") for j, t in enumerate(terms)])
     meat_exprs = [F.count(F.lit(1)).alias("_g")]

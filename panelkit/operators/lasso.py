@@ -14,11 +14,11 @@ penalty that keeps every slope at zero down to ``ratio`` times it, and
 * Logistic: proximal Newton. One pass per Newton step evaluates, for every
   fold and every penalty at once, the weighted cross-products on training
   rows and the deviance on training and held-out rows; the driver then
-  solves all penalised quadratic steps in one batch. Steps that raise the
+  solves all penalised quadratic steps. Steps that raise the
   objective are halved.
 
-The quadratic problems are solved by accelerated proximal gradient steps that find which
-coefficients are zero, and then exactly as linear systems in the others.
+The quadratic problems are solved exactly: coefficients join and leave one at a time, starting
+from the solution at the next larger penalty.
 """
 
 from __future__ import annotations
@@ -123,80 +123,60 @@ def _standardiser(gram: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray, np.
     return m, s, a
 
 
-def _solve_support(h: np.ndarray, r: np.ndarray, pen: np.ndarray, b: np.ndarray,
-                   mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The exact optimum, searched from the zeros and signs of ``b``, and whether it was found.
+def penalised_minimum(h: np.ndarray, r: np.ndarray, pen: float, start: np.ndarray, active: np.ndarray,
+                      max_changes: int = 1000) -> tuple[np.ndarray, bool]:
+    """Minimise ``b'H b / 2 - r'b + pen * sum(|b_j|, j >= 1)`` exactly, and tell whether it was reached.
 
-    Coefficients that change sign are set to zero and those whose slope exceeds the
-    penalty join, until nothing changes or there were as many changes as coefficients.
+    Coordinate 0 is the unpenalised intercept; coordinates with ``active`` false stay at zero. With the
+    signs of the non-zero coefficients fixed the optimum solves a linear system. The search walks
+    towards it from ``start`` and drops the first coefficient that reaches zero on the way. Once there, the
+    zero coefficient whose slope exceeds the penalty most joins. Every change lowers the
+    objective, so no set of signs comes back.
     """
-    q = r.shape[1]
-    sign = np.sign(b) * mask
-    free = np.zeros_like(sign, dtype=bool)
-    free[:, 0] = mask[:, 0] > 0
-    sign[:, 0] = 0.0
-    ridge = 1e-13 * np.trace(h, axis1=1, axis2=2)[:, None] / q + 1e-300
-    slack = (1e-7 * pen + 1e-10 * np.max(np.abs(r), axis=1))[:, None]
-    limit = pen[:, None]
-    for _ in range(q):
-        used = free | (sign != 0)
-        system = h * (used[:, :, None] & used[:, None, :])
-        system[:, np.arange(q), np.arange(q)] += np.where(used, ridge, 1.0)
-        exact = np.linalg.solve(system, ((r - limit * sign) * used)[:, :, None])[:, :, 0]
-        slope = r - np.matmul(h, exact[:, :, None])[:, :, 0]
-        flipped = ~free & used & (np.sign(exact) != sign)
-        joins = ~used & (mask > 0) & (np.abs(slope) > limit + slack)
-        good = ~(flipped | joins | (used & (np.abs(slope - limit * sign) > slack))).any(axis=1)
-        if good.all():
-            break
-        sign = np.where(good[:, None], sign, np.where(flipped, 0.0, np.where(joins, np.sign(slope), sign)))
-    return exact, good
-
-
-def prox_quadratic(h: np.ndarray, r: np.ndarray, pen: np.ndarray, b0: np.ndarray, active: np.ndarray,
-                   tol: float = 1e-8, max_iter: int = 20000, burst: int = 100) -> tuple[np.ndarray, np.ndarray]:
-    """Minimise ``b'H b / 2 - r'b + pen * sum(|b_j|, j >= 1)`` for many problems at once.
-
-    ``h`` has shape ``(L, q, q)``, ``r`` and ``b0`` ``(L, q)``, ``pen`` ``(L,)``.
-    Coordinate 0 is the unpenalised intercept; coordinates with ``active``
-    (``(L, q)``) false stay at zero. Returns the solutions and whether each is
-    solved. After every ``burst`` gradient steps, problems whose zeros and
-    signs are settled are solved exactly and leave the batch.
+    b = np.where(active, start, 0.0)
+    used = b != 0
+    used[0] = active[0]
+    sign, ridge = np.sign(b), 1e-13 * np.trace(h) / len(r) + 1e-300
+    sign[0] = 0.0
+    slack = 1e-7 * pen + 1e-10 * np.abs(r).max()
+    for _ in range(max_changes):
+        at = np.flatnonzero(used)
+        if len(at):
+            system = h[at[:, None], at]
+            system.flat[::len(at) + 1] += ridge
+            move = np.linalg.solve(system, r[at] - pen * sign[at]) - b[at]
+            crossing = (sign[at] != 0) & ((b[at] + move) * sign[at] < 0)
+            reach = np.where(crossing, -b[at] / np.where(crossing, move, 1.0), 1.0)
+            first = int(reach.argmin())
+            b[at] += reach[first] * move
+            if crossing[first]:
+                gone = at[first]
+                b[gone], sign[gone], used[gone] = 0.0, 0.0, False
+                continue
+        slope = r - h @ b
+        excess = np.where(active & ~used, np.abs(slope) - pen, -np.inf)
+        joins = int(excess.argmax())
+        if excess[joins] <= slack:
+            return b, bool(np.all(np.abs(slope - pen * sign)[used] <= slack))
+        used[joins], sign[joins] = True, np.sign(slope[joins])
+    return b, False
+
+
+def penalised_minima(h: np.ndarray, r: np.ndarray, pen: np.ndarray, start: np.ndarray,
+                     active: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``penalised_minimum`` of many problems, given fit by fit with falling penalties.
+
+    A problem that starts with no coefficient takes over its neighbour's, which differ in few signs.
     """
-    out = np.asarray(b0, dtype=float) * active
-    solved = np.zeros(len(r), dtype=bool)
-    for _ in range(max(1, max_iter // burst)):
-        left = np.flatnonzero(~solved)
-        if len(left) == 0:
-            break
-        hh, mask = h[left], np.asarray(active[left], dtype=float)
-        b, still = _gradient_steps(hh, r[left], pen[left], out[left], mask, tol, burst)
-        exact, good = _solve_support(hh, r[left], pen[left], b, mask)
-        out[left] = np.where(good[:, None], exact, b)
-        solved[left] = good | still
+    out, solved = np.zeros_like(r), np.zeros(len(r), dtype=bool)
+    for i in range(len(r)):
+        first = start[i]
+        if i and pen[i] < pen[i - 1] and not first[1:].any():
+            first = out[i - 1]
+        out[i], solved[i] = penalised_minimum(h[i], r[i], float(pen[i]), first, active[i])
     return out, solved
 
 
-def _gradient_steps(h: np.ndarray, r: np.ndarray, pen: np.ndarray, b: np.ndarray, mask: np.ndarray,
-                    tol: float, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Accelerated proximal gradient steps with restarts, and which problems no longer move."""
-    largest = np.linalg.eigvalsh(h)[:, -1]
-    step = 1.0 / np.where(largest > 0, largest, 1.0)
-    thresh = (pen * step)[:, None] * np.concatenate([[0.0], np.ones(r.shape[1] - 1)])
-    ahead, t = b.copy(), np.ones(len(r))
-    for _ in range(steps):
-        z = ahead - step[:, None] * (np.matmul(h, ahead[:, :, None])[:, :, 0] - r)
-        new = np.sign(z) * np.maximum(np.abs(z) - thresh, 0.0) * mask
-        restart = np.sum((ahead - new) * (new - b), axis=1) > 0
-        t_new = np.where(restart, 1.0, (1.0 + np.sqrt(1.0 + 4.0 * t * t)) / 2.0)
-        ahead = new + np.where(restart, 0.0, (t - 1.0) / t_new)[:, None] * (new - b)
-        still = np.max(np.abs(new - b), axis=1) <= tol * np.max(np.abs(new), axis=1)
-        b, t = new, t_new
-        if still.all():
-            break
-    return b, still
-
-
 def _lambda_path(lmax: float, n_lambda: int, ratio: float) -> np.ndarray:
     if lmax <= 0:
         return np.zeros(1)
@@ -239,7 +219,7 @@ def lasso_linear_cv(df: DataFrame, label: str, predictors: Sequence[str], fold:
     held = [fold for fold in raw if 0 < fold[0, 0] < n]
     grams = [total - fold for fold in held] + [total]
     maps = [_standardiser(g[: p + 1, : p + 1], p) for g in grams]
-    std, solved = prox_quadratic(
+    std, solved = penalised_minima(
         np.repeat([a @ g[: p + 1, : p + 1] @ a.T for g, (_m, _s, a) in zip(grams, maps)], nl, axis=0),
         np.repeat([a @ g[: p + 1, p + 1] for g, (_m, _s, a) in zip(grams, maps)], nl, axis=0),
         np.concatenate([g[0, 0] * lambdas for g in grams]), np.zeros((len(grams) * nl, p + 1)),
@@ -295,7 +275,7 @@ class LogitPathStep:
 
 def lasso_logistic_cv(df: DataFrame, label: str, predictors: Sequence[str], fold: str,
                       n_folds: int = 10, n_lambda: int = 100, ratio: float = 1e-4,
-                      max_steps: int = 100, tol: float = 1e-7, inner_iter: int = 3000) -> LassoFit:
+                      max_steps: int = 100, tol: float = 1e-7) -> LassoFit:
     """Cross-validated lasso logit by proximal Newton over all folds and penalties.
 
     ``converged`` tells whether every fit settled within ``max_steps`` Newton steps.
@@ -366,11 +346,7 @@ def lasso_logistic_cv(df: DataFrame, label: str, predictors: Sequence[str], fold
                                   gs[f, todo] @ a.T, n_fit[f] * lambdas[todo], bstd[todo],
                                   np.tile(active, (int(todo.sum()), 1))))
             if batch:
-                steps, solved = prox_quadratic(np.concatenate([b[4] for b in batch]),
-                                       np.concatenate([b[5] for b in batch]),
-                                       np.concatenate([b[6] for b in batch]),
-                                       np.concatenate([b[7] for b in batch]),
-                                       np.concatenate([b[8] for b in batch]), max_iter=inner_iter)
+                steps, solved = penalised_minima(*[np.concatenate([b[part] for b in batch]) for part in range(4, 9)])
                 start = 0
                 for f, todo, a, obj, *_rest in batch:
                     k = int(todo.sum())

@@ -10,6 +10,8 @@ equi-join on position rather than a global ``lead``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -105,6 +107,46 @@ def directed_roc(pairs: DataFrame, label: str, score: str, positive=1) -> DataFr
         F.lit(area["auc"]).cast(DoubleType()).alias("auc"), F.lit(area["n_obs"]).cast("long").alias("n_obs"))
 
 
+def auc_difference(pairs: DataFrame, label: str, scores: tuple[str, str], positive=1) -> DataFrame:
+    """Test whether two scores of the same rows have the same area under the ROC curve.
+
+    A row's placement is the share of the other class that its score beats, ties counting half. Each area is
+    the mean placement of the positives, and the variance of the placements' differences gives the error. A score
+    whose negatives have the higher median counts in reverse. Rows missing the label or a score are left out.
+
+    One row: ``auc_first, auc_second, difference, std_error, z_stat, p_value, n_pos, n_neg``. Areas are null if a
+    class is empty, the error if one has a single row, the test if the error is zero.
+    """
+    rows = pairs.select((F.col(label) == positive).alias("pos"), *[F.col(s).cast("double").alias(f"s{k}") for k, s in enumerate(scores)]).dropna()
+    for k in (0, 1):
+        ranked = _ranked(rows, "pos", f"s{k}", True)
+        positives, negatives = _median(ranked, "_pos"), _median(ranked, "_neg")
+        if positives is not None and negatives is not None and negatives > positives:
+            rows = rows.withColumn(f"s{k}", -F.col(f"s{k}"))
+            ranked = _ranked(rows, "pos", f"s{k}", True)
+        total = ranked.agg(F.sum("_pos").alias("p"), F.sum("_neg").alias("n")).first()
+        beaten = F.try_divide(F.lit(total["n"]) - F.col("cum__neg") + F.col("_neg") / 2, F.lit(total["n"]))
+        placed = ranked.select(F.col("_s").alias(f"s{k}"), beaten.alias(f"p{k}"),
+                               F.try_divide(F.col("cum__pos") - F.col("_pos") / 2, F.lit(total["p"])).alias(f"n{k}"))
+        rows = rows.join(placed, f"s{k}")
+    value = [F.when(F.col("pos"), F.col(f"p{k}")).otherwise(F.col(f"n{k}")) for k in (0, 1)]
+    found = {r["pos"]: r for r in rows.groupBy("pos").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(value[0]).alias("a"), F.avg(value[1]).alias("b"), F.var_samp(value[0] - value[1]).alias("v")).collect()}
+    n_pos, n_neg = (found[side]["n"] if side in found else 0 for side in (True, False))
+    first = second = difference = error = z = p = None
+    if n_pos and n_neg:
+        first, second = found[True]["a"], found[True]["b"]
+        difference = first - second
+        if n_pos > 1 and n_neg > 1:
+            error = math.sqrt(found[True]["v"] / n_pos + found[False]["v"] / n_neg)
+            if error > 0:
+                z = difference / error
+                p = math.erfc(abs(z) / math.sqrt(2))
+    return pairs.sparkSession.createDataFrame(
+        [(first, second, difference, error, z, p, n_pos, n_neg)], "auc_first double, auc_second double, difference double, "
+        "std_error double, z_stat double, p_value double, n_pos long, n_neg long")
+
+
 AUC_SCHEMA = StructType([StructField("auc", DoubleType()), StructField("n_obs", LongType()),
                          StructField("n_pos", LongType()), StructField("n_neg", LongType())])
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 )
 
 from panelkit.operators.comparisons import cohort_effects, history_comparisons
-from panelkit.operators.fixed_effects import COEFFICIENT_SCHEMA, FEFit, absorb, complete_rows, feols
+from panelkit.operators.fixed_effects import COEFFICIENT_SCHEMA, FEFit, absorb, complete_rows, feols, instrumented
 from panelkit.operators.panel import EVENT_FLAGS, event_flags, flag_counts
 from panelkit.operators.unit_blocks import leave_one_unit_out, sign_bootstrap
 from panelkit.plans.study import (
@@ -35,6 +35,7 @@ from panelkit.plans.study import (
     TIME,
     TREATMENT,
     UNIT,
+    is_eligible,
     linked_panel,
 )
 
@@ -199,6 +200,27 @@ def did_model_bootstrap(spark: SparkSession, base_dir: str, draws: int = 1999) -
         rows, "model string, estimate double, t_stat double, p_value double, critical_t double, n_draws long")
 
 
+def approval_effect_instrumented(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approval effect on promotion through eligibility alone, in three stages.
+
+    Cities may be approved for reasons that also promote their mayors. The eligibility rule moves approval but,
+    beside the three quantities it looks at, should not move promotion. Always three rows; estimates are null where
+    eligibility is collinear with the rest.
+    """
+    rows = linked_panel(spark, base_dir, with_scores=False).withColumn("eligible", F.coalesce(is_eligible(), F.lit(False)).cast("int"))
+    rule = ["rev", "gdp", "per_pop"]
+    stages = ["first_stage", "reduced_form", "effect"]
+    if complete_rows(rows, [OUTCOME, TREATMENT, *rule]).isEmpty():
+        found = [(stage, None, None, None, None, 0, 0) for stage in stages]
+    else:
+        fits = instrumented(rows, OUTCOME, TREATMENT, "eligible", rule, [[TIME]], UNIT)
+        found = []
+        for stage, fit, term in zip(stages, fits, ["eligible", "eligible", "_fitted"]):
+            estimates = {r[0]: r[1:] for r in fit.coefficient_rows()} if fit else {}
+            found.append((stage, *estimates.get(term, (None,) * 4), fits[0].n_obs, fits[0].n_clusters))
+    return spark.createDataFrame(found, "stage string, estimate double, std_error double, t_stat double, p_value double, n_obs long, n_clusters long")
+
+
 def did_leave_one_city_out(spark: SparkSession, base_dir: str) -> DataFrame:
     """The two-way approval effect without each city, and each city's weight in it."""
     spec = SPECS["did_two_way"]

@@ -29,6 +29,7 @@ from panelkit.operators import roc as R
 from panelkit.operators.fixed_effects import cross_products
 from panelkit.operators.imputation import fill_missing
 from panelkit.operators.models import INTERCEPT, design, logistic_irls, ols, pooled_logit
+from panelkit.operators.monotone import monotone_rates
 from panelkit.operators.split import exact_split, fold_ids
 from panelkit.plans.did import SPECS
 from panelkit.plans.study import (
@@ -263,17 +264,11 @@ def approval_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The area is null when the earlier rows allow no fit or the year holds one label only.
     """
-    rows = prediction_sample(spark, base_dir).select(TIME, TREATMENT, *PREDICTORS).dropna().persist(StorageLevel.MEMORY_AND_DISK)
+    rows, years, forecasts = _forecasts(spark, base_dir)
     try:
-        years = rows.groupBy(TIME).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(TREATMENT) == 1).alias("pos")).orderBy(TIME).collect()
         if len(years) < 2:
             return spark.createDataFrame([], BACKTEST_SCHEMA)
-        tested = [y[TIME] for y in years[1:]]
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            fits = list(pool.map(lambda year: logistic_irls(rows.filter(F.col(TIME) < year), TREATMENT, PREDICTORS), tested))
-        # Log-odds order the rows as probabilities do, without ties where these round to one.
-        score = F.coalesce(*[F.when(F.col(TIME) == year, fit.linear_predictor()) for year, fit in zip(tested, fits)])
-        areas = dict(R.auc_by_group(rows.select(TIME, TREATMENT, score.alias("score")), TIME, TREATMENT, "score").collect())
+        areas = dict(R.auc_by_group(forecasts.select(TIME, TREATMENT, "log_odds"), TIME, TREATMENT, "log_odds").collect())
     finally:
         rows.unpersist()
     found, earlier = [], years[0]["n"]
@@ -283,6 +278,36 @@ def approval_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(found, BACKTEST_SCHEMA)
 
 
+def _forecasts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list, DataFrame]:
+    """The cached complete rows, each year's size, and the rows with the log-odds forecast from all earlier years.
+
+    Log-odds order the rows as probabilities do, without ties where these round to one. They are null in the first
+    year and where the earlier rows allow no fit.
+    """
+    rows = prediction_sample(spark, base_dir).select(UNIT, TIME, TREATMENT, *PREDICTORS).dropna().persist(StorageLevel.MEMORY_AND_DISK)
+    years = rows.groupBy(TIME).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(TREATMENT) == 1).alias("pos")).orderBy(TIME).collect()
+    tested = [y[TIME] for y in years[1:]]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        fits = list(pool.map(lambda year: logistic_irls(rows.filter(F.col(TIME) < year), TREATMENT, PREDICTORS), tested))
+    score = F.coalesce(F.lit(None).cast("double"), *[F.when(F.col(TIME) == year, fit.linear_predictor()) for year, fit in zip(tested, fits)])
+    return rows, years, rows.select(UNIT, TIME, TREATMENT, score.alias("log_odds"))
+
+
+def approval_forecast_reliability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether forecast approval probabilities can be trusted: beside each, the approval rate that followed.
+
+    ``observed_rate`` is the never-falling function of the score that fits what happened best, over all forecast
+    years. Where it lies above the score, the model forecast too few approvals.
+    """
+    rows, _years, forecasts = _forecasts(spark, base_dir)
+    try:
+        scored = forecasts.dropna(subset=["log_odds"]).select(
+            UNIT, TIME, TREATMENT, (1.0 / (1.0 + F.exp(-F.col("log_odds")))).alias("score"))
+        return monotone_rates(scored, TREATMENT, "score", "observed_rate").checkpoint()
+    finally:
+        rows.unpersist()
+
+
 def _paired(spark: SparkSession, base_dir: str):
     split = split_sample(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
     split.count()
@@ -300,7 +325,11 @@ def _paired(spark: SparkSession, base_dir: str):
 
 def paired_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label and both logits' scores for every held-out row."""
-    return _paired(spark, base_dir)[3]
+    split, _full, _lasso, pairs = _paired(spark, base_dir)
+    try:
+        return pairs.checkpoint()
+    finally:
+        split.unpersist()
 
 
 def heldout_roc_curves(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -313,6 +342,16 @@ def heldout_roc_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     return curves[0].unionByName(curves[1])
 
 
+def heldout_auc_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test whether the full and the lasso logit differ in ROC area on the rows neither was fitted on."""
+    split, _full, _lasso, pairs = _paired(spark, base_dir)
+    try:
+        found = R.auc_difference(pairs.checkpoint(), TREATMENT, ("score_full", "score_lasso"))
+    finally:
+        split.unpersist()
+    return found.withColumnsRenamed({"auc_first": "auc_full", "auc_second": "auc_lasso"})
+
+
 REPORT_SCHEMA = StructType([
     StructField("model", StringType()), StructField("auc", DoubleType()),
     StructField("n_obs", LongType()), StructField("n_pos", LongType()),

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from panelkit.operators.link import SCORE_COLUMNS
+from panelkit.operators.changes import table_changes
+from panelkit.operators.keys import city_walk_scores
+from panelkit.operators.link import SCORE_COLUMNS, link_panel
 from panelkit.plans import describe, did, linking, predict
-from panelkit.plans.study import TIME, UNIT, walk_scores
+from panelkit.plans.study import TIME, UNIT, table, walk_scores
 from panelkit.session import new_scratch_path
 from panelkit.sources.sinks import read_stored_table, store_table
 
@@ -93,3 +95,19 @@ def refresh_linked_scores(spark: SparkSession, base_dir: str, stored_dir: str) -
         {c: F.col(f"_new_{c}") for c in SCORE_COLUMNS}).select(*current.columns)
     stored = store_table(merged, stored_dir)
     return stored.select(UNIT, TIME, "name_key", *SCORE_COLUMNS)
+
+
+def linked_panel_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None, last_year: int = 2015,
+                         loaded_before: str = "2015-01-01 00:00:00") -> DataFrame:
+    """What a new panel year and late street records changed in the stored linked panel.
+
+    Stores the panel as it was, with city-years up to ``last_year`` and street records loaded before ``loaded_before``,
+    then the panel of today as the next version, and compares the two cell by cell.
+    """
+    folder = f"{_folder(spark, out_dir, 'changes')}/linked_panel"
+    panel, names, aliases, streets = (table(spark, base_dir, t) for t in ("city_panel", "city_names", "name_aliases", "street_segments"))
+    known = streets.filter(F.col("loaded_at") < F.lit(loaded_before).cast(streets.schema["loaded_at"].dataType))
+    versions = [(panel.filter(F.col(TIME) <= last_year), known), (panel, streets)]
+    older, newer = (store_table(link_panel(p, names, aliases, city_walk_scores(s, aliases), keep=F.col("fsj2") == 0), folder)
+                    for p, s in versions)
+    return table_changes(older, newer, [UNIT, TIME], carry=["ws_mean"])
