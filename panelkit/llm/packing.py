@@ -24,8 +24,8 @@ from panelkit.session import scratch_dir, ship_package
 
 CAPACITY = 1024
 END_OF_TEXT = 2
-#: Text encoded at a time; distinct words of a larger stretch are a smaller share of it.
-ENCODED_BYTES = 4 << 20
+#: Text encoded at a time, which sets the memory of a task.
+ENCODED_BYTES = 1 << 20
 #: Parts into which the pieces of one length are dealt for numbering.
 DEALS = 256
 
@@ -126,11 +126,11 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> PackingPla
 
     Longest pieces first, each gap is filled exactly by a combination in stock, as
     many times as the stock allows. What finds no exact partner is packed by best fit,
-    again in runs of equal sequences. Exact sequences of short pieces alone can take the
-    fillers of long ones, so the plan is also made without them, and the one with fewer
-    sequences is returned. Work depends on the number of lengths only.
+    again in runs of equal sequences. Exact sequences can take the fillers of other long pieces, so the
+    plan is also made without those of short pieces alone, and without any, which is plain best fit. The one
+    with the fewest sequences is returned. Work depends on the number of lengths only.
     """
-    plans = [_plan(counts, capacity, shortest) for shortest in (1, capacity // 2 + 1)]
+    plans = [_plan(counts, capacity, shortest) for shortest in (1, capacity // 2 + 1, capacity + 1)]
     return min(plans, key=lambda plan: plan.n_sequences)
 
 

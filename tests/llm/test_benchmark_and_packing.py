@@ -89,7 +89,7 @@ def test_plans_use_the_stock_and_waste_little():
             for x, k in pattern.items():
                 used[x] = used.get(x, 0) + times * k
         assert used == counts
-        assert plan.n_sequences <= 1.02 * _best_fit([x for x, k in counts.items() for _ in range(k)])
+        assert plan.n_sequences <= _best_fit([x for x, k in counts.items() for _ in range(k)])
 
 
 @needs_tokenizer
