@@ -19,23 +19,34 @@ from panelkit.session import new_scratch_path, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be determined: those without a letter."""
-    found = identify_language(docs, fit_language_model(docs))
-    return docs.join(found.filter(found.lang_pred == UNDETERMINED).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents whose language cannot be determined: those without a letter.
 
+    Documents without a ``lang`` get the predicted one. If no document has one, nothing can be
+    learned, and all documents with a letter stay as they are.
+    """
+    model = fit_language_model(docs)
+    if not model.families:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    # The row itself travels as the id, so that null or repeated ids cannot mix rows up.
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    found = identify_language(rows, model, "document").filter(F.col("lang_pred") != UNDETERMINED)
+    return found.select("document.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
-def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies.
 
-    Ids may be null or repeated, so rows are told apart by a stored key of their own.
-    """
+def keyed_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows as ``document``, each with a stored ``row_key`` of its own, since ids may be null or repeated."""
     path = new_scratch_path(spark, "rows")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
-    groups = near_duplicates(rows, "row_key").join(rows.select("row_key", "doc_id"), "row_key")
+    docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row_key")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of every group of near copies."""
+    rows = keyed_rows(spark, docs)
+    groups = near_duplicates(rows, "row_key", "document.text").join(rows.select("row_key", "document.doc_id"), "row_key")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
     kept = groups.groupBy("component_id").agg(first).select("first.row_key")
-    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+    return rows.join(kept, "row_key", "left_semi").select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +56,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = keyed_rows(spark, docs)
+    found = find_contamination(rows, read_table(spark, sf_dir, "benchmark"), "row_key", "document.text")
+    return rows.join(found.filter("n_hit > 0").select("row_key"), "row_key", "left_anti").select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
