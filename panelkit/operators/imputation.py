@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from panelkit.functions.randomness import normal_draws
-from panelkit.operators.moments import batch_sums, compact
-from panelkit.session import ship_package
+from panelkit.operators.moments import batch_sums
+from panelkit.session import new_scratch_path, ship_package
+from panelkit.sources.sinks import write_table
 
 #: Columns per pass; the sums grow with two to this power.
 BLOCK = 4
@@ -153,7 +154,8 @@ def fill_missing(df: DataFrame, columns: Sequence[str], keys: Sequence[str], cop
     numbers, so a rerun or a lost executor brings the same values. The result's rows stay cached
     until ``release``. A table without rows gives no columns.
     """
-    ship_package(df.sparkSession)
+    spark = df.sparkSession
+    ship_package(spark)
     columns = list(columns)
     rows = df.select(F.xxhash64(*keys, F.lit(seed)).alias("seed"), *[F.col(c).cast("double").alias(c) for c in columns])
     counts = rows.agg(F.count(F.lit(1)).alias("n"), *[F.count(c).alias(f"n_{c}") for c in columns],
@@ -185,23 +187,19 @@ def fill_missing(df: DataFrame, columns: Sequence[str], keys: Sequence[str], cop
                 lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.ascontiguousarray(filled.T).ravel()))
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], names=_STATE.names)
 
-        return rows.mapInArrow(update, _STATE).persist(StorageLevel.MEMORY_AND_DISK)
+        # Written out, so that neither plans nor recomputation grow with the rounds.
+        return write_table(rows.mapInArrow(update, _STATE), new_scratch_path(spark, "filled")).persist(StorageLevel.MEMORY_AND_DISK)
 
     first = [Draw(k, i, np.zeros((copies, width + 1)), np.ones(copies)) for i, k in enumerate(turns)]
-    current = updated(compact(state.persist(StorageLevel.MEMORY_AND_DISK)), first, start=True)
-    rng, step, stale = np.random.default_rng(seed), len(turns), []
+    current = updated(state, first, start=True)
+    rng, step = np.random.default_rng(seed), len(turns)
     for _ in range(rounds if turns else 0):
         draws: list[Draw] = []
         for i in range(0, len(turns), BLOCK):
             stat = _BlockSums(turns[i:i + BLOCK], step, draws, centre, scale, copies)
             sums = batch_sums(current, stat, int(np.prod(stat.shape))).reshape(stat.shape)
-            while stale:  # the pass has stored the present values, so older ones can go
-                stale.pop().unpersist()
             draws = draws + _block_draws(sums, stat.block, step, width, rng)
             step += len(stat.block)
-        stale.append(current)
-        current = updated(current, draws)
-    current.count()
-    for old in stale:
-        old.unpersist()
+        previous, current = current, updated(current, draws)
+        previous.unpersist()
     return FilledCopies(columns, copies, n, n_missing, current)
