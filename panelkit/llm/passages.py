@@ -1,9 +1,10 @@
-"""Near-duplicate passages across documents, by sampled seeds and alignment.
+"""Near-duplicate passages across documents, by compact windows of min-hashes.
 
-A passage is compared by its hashed five-word shingles. Two passages of ``PASSAGE_WORDS`` words with a
-similarity of ``SIMILARITY`` share a stretch of at least ``_RUN`` unchanged shingles: one changed word costs
-five shingles, and two changes are too many for the shortest passage. Of every such stretch at least one seed
-of ``_SEED`` shingles is sampled, the same one in both texts. Texts that share a seed are aligned around it.
+A passage is a run of hashed five-word shingles. Under one hash function, the least shingle of a run
+is its min-hash, and all runs with the same least shingle form one compact window: a node of the Cartesian tree
+over the hash values. Two passages share a min-hash as often as they are similar, so with ``WINDOW_HASHES``
+functions almost every similar pair lies in at least one pair of windows with equal keys. The windows that two
+texts share are joined to stretches, and the stretches are verified on their shingles.
 """
 
 from __future__ import annotations
@@ -18,25 +19,28 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.hash_filter import hash_filter, passes
 from panelkit.llm.textbytes import LOWER, NON_SPACE, mix, span_hashes, spans, text_slices, window_hashes, window_starts
-from panelkit.session import scratch_dir, ship_package
+from panelkit.session import new_scratch_path, scratch_dir, ship_package
 
 SHINGLE_WORDS = 5
 PASSAGE_WORDS = 50
 SIMILARITY = 0.8
+#: Similar passages share the min-hash of one function with a probability of 0.8 or more, of one in five with 0.9997.
+WINDOW_HASHES = 5
 FILTER_BITS = 25
 
-#: Shingles in the shortest passage, in the unchanged stretch that similar passages share, and in a seed.
+#: Shingles in the shortest passage.
 _LENGTH = PASSAGE_WORDS - SHINGLE_WORDS + 1
-_RUN = 21
-_SEED = 8
-#: Shingles compared on each side of a seed. Two unchanged stretches that are too short alone, with the longest
-#: difference between them that the similarity allows, fit around the first seed of the second one.
-_REACH = 72
-#: Most words that one text may have more than the other on one side of a seed.
-_SHIFT = 7
+#: Of a longer window, this many shingles on each side of the least one are compared. The windows beside it carry on.
+_REACH = 64
+#: Shingles that the source's part of a passage may be longer on one side.
+_SLACK = round((1 / SIMILARITY - 1) * _REACH)
 #: A stretch is similar if its score is not negative: common shingles count 1, those of one text only -4.
 _ALONE = round(SIMILARITY / (1 - SIMILARITY))
-_NEVER = -10_000
+#: Bytes kept of a shingle's hash for the verification.
+_WIDTH = 3
+#: Shingles verified at a time.
+_AT_ONCE = 1 << 20
+_APART = 1 << 40
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,183 +52,217 @@ def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return hashes, np.searchsorted(at, first)
 
 
-def _seeds(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and keys of the seeds: the least of all that begin in a stretch of ``_RUN`` shingles.
+def _next_smaller(values: np.ndarray) -> np.ndarray:
+    """For each value the place of the next smaller one, or the length: the right edges of a Cartesian tree."""
+    after = np.arange(1, len(values) + 1)
+    closed = np.append(values, 0)
+    todo = np.flatnonzero(closed[after] > values)
+    while len(todo):
+        after[todo] = after[after[todo]]
+        todo = todo[closed[after[todo]] > values[todo]]
+    return after
 
-    Equal values are ordered by position, so equal stretches have their seed at the same place.
+
+def _compact_windows(hashes: np.ndarray, first: np.ndarray, function: int) -> tuple[np.ndarray, ...]:
+    """Nodes of the Cartesian trees that span a passage: keys, places, and shingles before and after within the node.
+
+    These nodes are the minima of all runs of ``_LENGTH`` shingles, and their neighbours among
+    themselves bound them. Of equal values the first is the least.
     """
-    at = window_starts(first, _SEED)
-    if len(at) == 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    keys = window_hashes(hashes, _SEED)[at]
-    length = _RUN - _SEED + 1
-    runs = window_starts(np.searchsorted(at, first), length)
+    runs = window_starts(first, _LENGTH)
     if len(runs) == 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
+    keys = mix(hashes + np.uint64(function))
     place_bits = np.uint64(len(keys).bit_length())
-    lowest = (mix(keys) >> place_bits << place_bits) | np.arange(len(keys), dtype=np.uint64)
-    width = 1
-    while 2 * width <= length:
+    values = (keys >> place_bits << place_bits) | np.arange(len(keys), dtype=np.uint64)
+    lowest, width = values, 1
+    while 2 * width <= _LENGTH:
         lowest = np.minimum(lowest[:-width], lowest[width:])
         width *= 2
-    if width < length:
-        lowest = np.minimum(lowest[:len(lowest) - (length - width)], lowest[length - width:])
-    chosen = np.unique(lowest[runs] & ((np.uint64(1) << place_bits) - np.uint64(1))).astype(np.int64)
-    return at[chosen], keys[chosen]
-
-
-def _seed_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if width < _LENGTH:
+        lowest = np.minimum(lowest[:len(lowest) - (_LENGTH - width)], lowest[_LENGTH - width:])
+    places = (lowest[runs] & ((np.uint64(1) << place_bits) - np.uint64(1))).astype(np.int64)
+    places = places[np.append(True, places[1:] != places[:-1])]
+    owner = np.searchsorted(first, places, side="right") - 1
+    values, n = values[places], len(places)
+    ends = np.append(places, len(keys))[_next_smaller(values)]
+    begins = np.append(places, -1)[n - 1 - _next_smaller(values[::-1])[::-1]]
+    before = places - np.maximum(begins + 1, first[owner])
+    after = np.minimum(ends, first[owner + 1]) - 1 - places
+    # Least values are small, so they are spread again before they serve as keys.
+    return mix(keys[places]), places, np.minimum(before, _REACH), np.minimum(after, _REACH)
+
+
+def _window_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for first_row, _, data, offsets in text_slices(batch.column(1)):
             hashes, first = _shingles(data, offsets)
-            places, keys = _seeds(hashes, first)
-            owner = np.searchsorted(first, places, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(ids[first_row + owner])], names=["key", "doc"])
+            for function in range(WINDOW_HASHES):
+                keys, places, _, _ = _compact_windows(hashes, first, function)
+                owner = np.searchsorted(first, places, side="right") - 1
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[first_row + owner])], names=["key", "doc"])
 
 
-def _byte_rows(rows: np.ndarray) -> pa.Array:
-    """Each row of a byte matrix as one binary value."""
-    places = (np.arange(len(rows) + 1) * rows.shape[1]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(places.tobytes()), pa.py_buffer(rows.tobytes())])
+def _lists(values: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
+    """One list for each of ``n`` rows, from values ordered by their row."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n + 1)).astype(np.int32)), pa.array(values))
 
 
-def _windows(bits) -> object:
-    """The seeds whose key passes the filter, each with one byte for every shingle around it."""
-    around = np.arange(-_REACH, _REACH + 1)
+def _sketches(bits) -> object:
+    """Each text with shared windows: its shingles, and keys and places of those windows.
 
+    A place holds the least shingle's position and the window's reach before and after it.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for first_row, _, data, offsets in text_slices(batch.column(1)):
+            for first_row, end_row, data, offsets in text_slices(batch.column(1)):
                 hashes, first = _shingles(data, offsets)
-                short = (hashes % np.uint64(255) + np.uint64(1)).astype(np.uint8)
-                places, keys = _seeds(hashes, first)
-                kept = passes(keys, bits.value)
-                places, keys = places[kept], keys[kept]
+                found = []
+                for function in range(WINDOW_HASHES):
+                    window = _compact_windows(hashes, first, function)
+                    kept = passes(window[0], bits.value)
+                    found.append([column[kept] for column in window])
+                keys, places, before, after = map(np.concatenate, zip(*found))
+                order = np.argsort(places, kind="stable")
+                keys, places, before, after = keys[order], places[order], before[order], after[order]
                 owner = np.searchsorted(first, places, side="right") - 1
-                for a in range(0, len(places), 8192):
-                    at, of = places[a:a + 8192], owner[a:a + 8192]
-                    index = at[:, None] + around
-                    inside = (index >= first[of][:, None]) & (index < first[of + 1][:, None])
-                    near = np.where(inside, short[np.clip(index, 0, len(short) - 1)], 0).astype(np.uint8)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys[a:a + 8192].view(np.int64)), pa.array(ids[first_row + of]), pa.array(at - first[of]), _byte_rows(near)],
-                        names=["key", "doc", "at", "around"])
+                short = np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_WIDTH])
+                n = end_row - first_row
+                texts = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((first * _WIDTH).astype(np.int32).tobytes()), pa.py_buffer(short.tobytes())])
+                packed = (places - first[owner] << 16) | before << 8 | after
+                rows = pa.RecordBatch.from_arrays(
+                    [pa.array(ids[first_row:end_row]), texts, _lists(keys.view(np.int64), owner, n), _lists(packed, owner, n)],
+                    names=["doc", "shingles", "keys", "places"])
+                yield rows.filter(pa.array(np.bincount(owner, minlength=n) > 0))
 
     return run
 
 
-def _end_scores(mine: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The best score of an alignment from the seed to each shingle of ``mine``, where that one is common.
+def _values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all rows and the row of each."""
+    sizes = pc.binary_length(column).to_numpy() // _WIDTH
+    flat = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, _WIDTH).astype(np.int64)
+    return flat[:, 0] | flat[:, 1] << 8 | flat[:, 2] << 16, np.repeat(np.arange(len(column)), sizes)
 
-    Both have one row per shingle, from the seed outwards, and one column per pair. The state holds
-    one row per shift between the texts.
-    """
-    size, n = mine.shape
-    shifts = 2 * _SHIFT + 1
-    padded = np.zeros((size + shifts - 1, n), np.uint8)
-    padded[_SHIFT:_SHIFT + size] = other
-    cost = (_ALONE * np.arange(shifts, dtype=np.int16))[:, None]
-    state = np.full((shifts, n), _NEVER, np.int16)
-    state[_SHIFT] = 0
-    ends = np.empty((size, n), np.int16)
-    for i in range(size):
-        same = (padded[i:i + shifts] == mine[i]) & (mine[i] != 0)
-        ends[i] = np.where(same, state + np.int16(1), np.int16(_NEVER)).max(axis=0)
-        after = state + np.where(same, np.int16(1), np.int16(-2 * _ALONE))
-        np.maximum(after[:-1], state[1:] - np.int16(_ALONE), out=after[:-1])
-        state = np.maximum(np.maximum.accumulate(after + cost, axis=0) - cost, np.int16(_NEVER))
-    return ends
-
-
-def _longest(mine: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles before and after the seed's first one in the longest similar stretch of each pair."""
-    back = _end_scores(mine[:, _REACH::-1].T.copy(), other[:, _REACH::-1].T.copy())
-    ahead = _end_scores(mine[:, _REACH:].T.copy(), other[:, _REACH:].T.copy())
-    ahead = np.maximum.accumulate(ahead[::-1], axis=0)[::-1].copy()
-    before, after = np.zeros(len(mine), np.int64), np.zeros(len(mine), np.int64)
-    for p in range(_REACH + 1):
-        # The seed's first shingle is in both scores.
-        q = (ahead >= 1 - back[p]).sum(axis=0) - 1
-        longer = (q >= 0) & (p + q > before + after)
-        before[longer], after[longer] = p, q[longer]
-    return before, after
-
-
-def _finer_keys(keys: np.ndarray, mine: np.ndarray, other: np.ndarray, over_edits: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """New keys of windows that are not similar to their source: rows and keys.
-
-    Windows that agree with each other further than with the source leave it at the same place and
-    with the same shingle. Those with one changed word there agree again after it.
-    """
-    for side, (a, b) in enumerate(((mine[:, _REACH::-1], other[:, _REACH::-1]), (mine[:, _REACH:], other[:, _REACH:]))):
-        differs = a != b
-        leaves = differs.argmax(axis=1)
-        for skip, width in ((0, 1), (SHINGLE_WORDS - 1, 3), (SHINGLE_WORDS, 3))[:3 if over_edits else 1]:
-            rows = np.flatnonzero(differs.any(axis=1) & (leaves + skip + width <= a.shape[1]))
-            new = mix(keys[rows] + np.uint64(1 + side + 2 * (skip > 0)) + (leaves[rows].astype(np.uint64) << np.uint64(8)))
-            whole = np.ones(len(rows), bool)
-            for k in range(width):
-                shingle = a[rows, leaves[rows] + skip + k]
-                whole &= shingle != 0
-                new = mix(new + shingle)
-            yield rows[whole], new[whole]
-
-
-_WINDOW = "key long, doc long, at long, around binary"
-_COMPARED = "key long, finer array<long>, doc long, at long, around binary, source long, start long, end long"
-
-
-def _finer_windows(bits) -> object:
-    """One window for each finer key that passes the filter."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, keys = pc.list_parent_indices(batch.column("finer")), pc.list_flatten(batch.column("finer"))
-            kept = pa.array(np.flatnonzero(passes(keys.to_numpy().view(np.uint64), bits.value)))
-            for a in range(0, len(kept), 8192):
-                part = kept.slice(a, 8192)
-                of = rows.take(part)
-                yield pa.RecordBatch.from_arrays([keys.take(part), *(batch.column(c).take(of) for c in ("doc", "at", "around"))],
-                                                 names=["key", "doc", "at", "around"])
 
-    return run
+def _numbered(values: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys that tell apart the repeats of a shingle in its row, and the order that sorts them."""
+    keys = row << 24 | values
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    at = np.arange(len(keys))
+    opens = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    return keys << 24 | at - np.maximum.accumulate(np.where(opens, at, 0)), order
 
 
-def _compare(over_edits: bool) -> object:
-    """Similar passages around pairs of equal seeds, and the other windows with finer keys."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for a in range(0, len(whole), 4096):
-                batch = whole.slice(a, 4096)
-                n = len(batch)
-                mine, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(n, 2 * _REACH + 1)
-                               for c in ("around", "other_around"))
-                keys, doc, at, source, source_at = (batch.column(c).to_numpy() for c in ("key", "doc", "at", "source", "source_at"))
-                before, after = np.full(n, _REACH), np.full(n, _REACH)
-                partly = np.flatnonzero(((mine != other) | (mine == 0)).any(axis=1))
-                before[partly], after[partly] = _longest(mine[partly], other[partly])
-                size = before + after + 1
-                # Of a text that repeats itself without a break, a whole passage stays.
-                apart = (doc != source) | (at - source_at >= PASSAGE_WORDS)
-                found = np.flatnonzero((size >= _LENGTH) & apart)
-                names = ["key", "finer", "doc", "at", "around", "source", "start", "end"]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[found]), pa.nulls(len(found), pa.list_(pa.int64())), pa.array(doc[found]), pa.array(at[found]),
-                     pa.nulls(len(found), pa.binary()), pa.array(source[found]), pa.array((at - before)[found]),
-                     pa.array((at + after + SHINGLE_WORDS)[found])], names=names)
-                rest = np.flatnonzero(size < _LENGTH)
-                finer = list(_finer_keys(keys[rest].view(np.uint64), mine[rest], other[rest], over_edits))
-                of, new = (np.concatenate([part[k] for part in finer]) for k in (0, 1))
-                order = np.argsort(of, kind="stable")
-                bounds = np.searchsorted(of[order], np.arange(len(rest) + 1)).astype(np.int32)
-                none = pa.nulls(len(rest), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[rest]), pa.ListArray.from_arrays(pa.array(bounds), pa.array(new[order].view(np.int64))), pa.array(doc[rest]),
-                     pa.array(at[rest]), _byte_rows(mine[rest]), none, none, none], names=names)
+def _partners(x: np.ndarray, x_row: np.ndarray, y: np.ndarray, y_row: np.ndarray) -> np.ndarray:
+    """For each shingle of ``x`` the place of the same one in ``y``, or -1."""
+    partner = np.full(len(x), -1)
+    if len(x) and len(y):
+        (mine, order), (other, other_order) = _numbered(x, x_row), _numbered(y, y_row)
+        at = np.minimum(np.searchsorted(other, mine), len(other) - 1)
+        met = other[at] == mine
+        partner[order[met]] = other_order[at[met]]
+    return partner
 
-    return run
+
+def _similar_stretches(partner: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Similar stretches of ``_LENGTH`` or more, one after the other: first and last place in ``x``, one row each."""
+    at = np.flatnonzero(partner >= 0)
+    if len(at) == 0:
+        return np.zeros((0, 2), np.int64)
+    gaps = _ALONE * (np.diff(at) - 1 + np.abs(np.diff(partner[at]) - 1)) + np.where(np.diff(row[at]) > 0, _APART, 0)
+    score = np.arange(len(at)) - np.append(0, np.cumsum(gaps))
+    best_after = np.maximum.accumulate(score[::-1])[::-1]
+    last = np.searchsorted(-best_after, 1 - score, side="right") - 1
+    opens = np.flatnonzero(at[last] - at + 1 >= _LENGTH)
+    found, k = [], 0
+    following = np.searchsorted(opens, last[opens], side="right").tolist()
+    while k < len(opens):
+        found.append(opens[k])
+        k = following[k]
+    found = np.array(found, np.int64)
+    return np.stack([at[found], at[last[found]]], axis=1)
+
+
+def _members(starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Distinct values of each stretch, with the stretch's number."""
+    sizes = ends - starts + 1
+    stretch = np.repeat(np.arange(len(starts)), sizes)
+    at = np.arange(len(stretch)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(starts, sizes)
+    return np.unique(stretch << 24 | values[at])
+
+
+def _verified(found: np.ndarray, x: np.ndarray, y: np.ndarray, partner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches whose shingle sets are similar enough, with their places in ``y``."""
+    if len(found) == 0:
+        return found, found
+    ends = partner[found]
+    other = np.stack([ends.min(axis=1), ends.max(axis=1)], axis=1)
+    mine, theirs = _members(found[:, 0], found[:, 1], x), _members(other[:, 0], other[:, 1], y)
+    sizes = [np.bincount(part >> 24, minlength=len(found)) for part in (mine, theirs, np.intersect1d(mine, theirs, assume_unique=True))]
+    kept = sizes[2] >= SIMILARITY * (sizes[0] + sizes[1] - sizes[2])
+    return found[kept], other[kept]
+
+
+def _finer_keys(x: tuple[np.ndarray, ...], y: tuple[np.ndarray, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """New keys of windows that lie in no similar stretch: their numbers and keys.
+
+    Texts that agree with each other further than with the source leave it at the same place and go on with the same
+    shingles. Each side holds the shingles, the windows' places, and the bounds of their rows.
+    """
+    for step in (1, -1):
+        ahead = step * np.arange(1, _REACH + 1)
+        sides = []
+        for (values, at, low, high), outside in ((x, -1), (y, -2)):
+            index = at[:, None] + ahead
+            sides.append(np.where((index >= low[:, None]) & (index < high[:, None]), values[np.clip(index, 0, len(values) - 1)], outside))
+        differs = sides[0][:, :-1] != sides[1][:, :-1]
+        leaves, rows = differs.argmax(axis=1), np.arange(len(differs))
+        first, second = sides[0][rows, leaves], sides[0][rows, leaves + 1]
+        kept = np.flatnonzero(differs.any(axis=1) & (first >= 0) & (second >= 0))
+        keys = mix((x[0][x[1][kept]] << 24 | first[kept]).astype(np.uint64) + np.uint64(step + 2 << 50))
+        yield kept, mix(keys + (second[kept] << 24 | leaves[kept]).astype(np.uint64))
+
+
+_COMPARED = "doc long, source long, start long, end long, source_start long, source_end long, key long, place long"
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Similar stretches of pairs of texts, and finer keys for the windows outside of them."""
+    for whole in batches:
+        sizes = np.cumsum(pc.binary_length(whole.column("mine")).to_numpy() + pc.binary_length(whole.column("other")).to_numpy())
+        cuts = np.flatnonzero(np.diff(sizes // (_WIDTH * _AT_ONCE), prepend=-1))
+        for a, b in zip(cuts, np.append(cuts[1:], len(whole))):
+            batch = whole.slice(a, b - a)
+            doc, source, low, source_low = (batch.column(c).to_numpy() for c in ("doc", "source", "low", "source_low"))
+            (x, x_row), (y, y_row) = _values(batch.column("mine")), _values(batch.column("other"))
+            x_first, y_first = (np.searchsorted(r, np.arange(len(batch) + 1)) for r in (x_row, y_row))
+            partner = _partners(x, x_row, y, y_row)
+            # A text that is compared with itself must not meet its own place.
+            itself = (doc == source)[x_row] & (partner - y_first[x_row] + source_low[x_row] == np.arange(len(x)) - x_first[x_row] + low[x_row])
+            partner[itself] = -1
+            found, other = _verified(_similar_stretches(partner, x_row), x, y, partner)
+            row = x_row[found[:, 0]]
+            begin, source_begin = (low - x_first[:-1])[row], (source_low - y_first[:-1])[row]
+            none = pa.nulls(len(found), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(v) for v in (doc[row], source[row], found[:, 0] + begin, found[:, 1] + begin + SHINGLE_WORDS,
+                                       other[:, 0] + source_begin, other[:, 1] + source_begin + SHINGLE_WORDS)] + [none, none],
+                names=["doc", "source", "start", "end", "source_start", "source_end", "key", "place"])
+            hits, of = pc.list_flatten(batch.column("hits")), pc.list_parent_indices(batch.column("hits")).to_numpy()
+            places, source_places = hits.field("place").to_numpy(), hits.field("source_place").to_numpy()
+            at, source_at = (places >> 16) - low[of] + x_first[of], (source_places >> 16) - source_low[of] + y_first[of]
+            k = np.searchsorted(found[:, 0], at, side="right") - 1
+            outside = np.flatnonzero((k < 0) | (at > np.append(found[:, 1], -1)[k]))
+            for part in np.split(outside, range(8192, len(outside), 8192)):
+                own = of[part]
+                for some, keys in _finer_keys((x, at[part], x_first[own], x_first[own + 1]), (y, source_at[part], y_first[own], y_first[own + 1])):
+                    none = pa.nulls(len(some), pa.int64())
+                    yield pa.RecordBatch.from_arrays([pa.array(doc[own[some]]), *[none] * 5, pa.array(keys.view(np.int64)), pa.array(places[part[some]])],
+                                                     names=["doc", "source", "start", "end", "source_start", "source_end", "key", "place"])
 
 
 def _document_key(id_col: str, text_col: str) -> Column:
@@ -241,45 +279,81 @@ def merged_spans(found: DataFrame, keys: list[str]) -> DataFrame:
             .groupBy(*keys, "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("stretch"))
 
 
+def _stored(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` as a table in the shared folder, of which the planner knows the size."""
+    path = new_scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_keys(places: DataFrame) -> DataFrame:
     """Keys that several documents have, with the smallest of these."""
-    return (places.groupBy("key").agg(F.min("doc").alias("source"), F.max("doc").alias("last"))
-            .filter("source <> last").select("key", "source").checkpoint())
+    return _stored(places.groupBy("key").agg(F.min("doc").alias("source"), F.max("doc").alias("last"))
+                   .filter("source <> last").select("key", "source"), "shared")
+
+
+def _slice(low: str, high: str) -> Column:
+    """The shingles of a text from ``low`` to ``high``."""
+    return F.substring("shingles", F.col(low).cast("int") * _WIDTH + 1, (F.col(high) - F.col(low) + 1).cast("int") * _WIDTH)
+
+
+def _compared(windows: DataFrame, shared: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Compare every text with the source of each of its shared keys, once for all windows that they share."""
+    met = windows.join(shared, "key")
+    sources = met.filter("doc = source").groupBy("key").agg(F.min("place").alias("source_place"))
+    before, after = F.shiftright("place", 8).bitwiseAND(255), F.col("place").bitwiseAND(255)
+    source_before, source_after = F.shiftright("source_place", 8).bitwiseAND(255), F.col("source_place").bitwiseAND(255)
+    at, source_at = F.shiftright("place", 16), F.shiftright("source_place", 16)
+    # Passages with this min-hash lie within both windows.
+    pairs = (met.join(sources, "key").filter("doc <> source or place <> source_place")
+             .select("doc", "source", "place", "source_place", F.when(F.col("doc") == F.col("source"), at - source_at).alias("shift"),
+                     (at - F.least(before, source_before + _SLACK)).alias("low"), (at + F.least(after, source_after + _SLACK)).alias("high"),
+                     (source_at - F.least(source_before, before + _SLACK)).alias("source_low"),
+                     (source_at + F.least(source_after, after + _SLACK)).alias("source_high"))
+             .filter(f"shift is null or shift >= {PASSAGE_WORDS}")
+             .groupBy("doc", "source", "shift")
+             .agg(F.collect_list(F.struct("place", "source_place")).alias("hits"), F.min("low").alias("low"), F.max("high").alias("high"),
+                  F.min("source_low").alias("source_low"), F.max("source_high").alias("source_high")))
+    texts = sketches.select("doc", "shingles")
+    mine = pairs.join(texts, "doc").withColumn("mine", _slice("low", "high")).drop("shingles", "shift", "high")
+    both = (mine.join(texts.withColumnRenamed("doc", "source"), "source")
+            .select("doc", "source", "hits", "low", "source_low", "mine", _slice("source_low", "source_high").alias("other")))
+    return _stored(both.mapInArrow(_compare, _COMPARED), "compared")
 
 
 def _repeated_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Similar passages as (``doc``, ``source``, ``start``, ``end``), documents by their keys.
 
-    All places of a seed are compared with its first one. Those that are not similar to it get finer keys and
-    are compared among themselves, until no two of them share a key. Each finer key
+    Every text is compared with the smallest document of each window key. Windows outside the similar stretches
+    get finer keys and are compared among themselves, until no two of them share a key. Each finer key
     stands for a longer common stretch, so the rounds end.
     """
     spark = docs.sparkSession
     ship_package(spark)
     scratch_dir(spark)
     rows = docs.select(_document_key(id_col, text_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
-    shared = _shared_keys(rows.mapInArrow(_seed_keys, "key long, doc long"))
+    shared = _shared_keys(rows.mapInArrow(_window_keys, "key long, doc long"))
     bits = spark.sparkContext.broadcast(hash_filter(shared, "key", FILTER_BITS))
-    windows = rows.mapInArrow(_windows(bits), _WINDOW)
+    sketches = _stored(rows.mapInArrow(_sketches(bits), "doc long, shingles binary, keys array<long>, places array<long>"), "sketches")
+    repeated = _stored(sketches.groupBy("doc").count().filter("count > 1").select("doc"), "repeated")
+    if not repeated.isEmpty():
+        once = sketches.join(repeated, "doc", "left_semi").dropDuplicates(["doc"])
+        sketches = _stored(sketches.join(repeated, "doc", "left_anti").unionByName(once), "sketches")
+    windows = sketches.select("doc", F.explode(F.arrays_zip("keys", "places")).alias("w")).select("doc", F.col("w.keys").alias("key"), F.col("w.places").alias("place"))
     found = None
     while True:
-        met = windows.join(shared, "key")
-        sources = (met.filter("doc = source").groupBy("key").agg(F.min(F.struct("at", "around")).alias("first"))
-                   .select("key", F.col("first.at").alias("source_at"), F.col("first.around").alias("other_around")))
-        compared = (met.join(sources, "key").filter("doc <> source or at <> source_at")
-                    .mapInArrow(_compare(found is None), _COMPARED).checkpoint())
-        similar = compared.filter("source is not null").select("key", "doc", "source", "start", "end")
-        # Further copies inside the source count where another document has the passage too.
-        across = similar.filter("doc <> source")
-        inside = similar.filter("doc = source").join(across.select("key").distinct(), "key", "left_semi")
-        similar = across.unionByName(inside).drop("key")
+        compared = _compared(windows, shared, sketches)
+        similar = compared.filter("source is not null").drop("key", "place")
         found = similar if found is None else found.unionByName(similar)
-        rest = compared.filter("source is null")
-        shared = _shared_keys(rest.select(F.explode("finer").alias("key"), "doc"))
+        windows = compared.filter("source is null").select("doc", "key", "place")
+        shared = _shared_keys(windows)
         if shared.isEmpty():
-            return found
-        bits = spark.sparkContext.broadcast(hash_filter(shared, "key", FILTER_BITS))
-        windows = rest.select("finer", "doc", "at", "around").mapInArrow(_finer_windows(bits), _WINDOW)
+            break
+    # Further copies inside a source count where another document has the passage too.
+    across, inside = found.filter("doc <> source"), found.filter("doc = source")
+    held = across.select("source", F.col("source_start").alias("a"), F.col("source_end").alias("b")).distinct()
+    inside = inside.join(held, (inside["source"] == held["source"]) & (held["a"] < inside["source_end"]) & (held["b"] > inside["source_start"]), "left_semi")
+    return across.unionByName(inside).select("doc", "source", "start", "end")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
