@@ -158,13 +158,27 @@ def _numbered(values: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _partners(x: np.ndarray, x_row: np.ndarray, y: np.ndarray, y_row: np.ndarray) -> np.ndarray:
-    """For each shingle of ``x`` the place of the same one in ``y``, or -1."""
+    """For each shingle of ``x`` the place of the same one in ``y``, or -1.
+
+    Repeats are paired in order. Then each run of pairs is carried on, forwards and backwards, as far as the texts agree.
+    """
     partner = np.full(len(x), -1)
-    if len(x) and len(y):
-        (mine, order), (other, other_order) = _numbered(x, x_row), _numbered(y, y_row)
-        at = np.minimum(np.searchsorted(other, mine), len(other) - 1)
-        met = other[at] == mine
-        partner[order[met]] = other_order[at[met]]
+    if len(x) == 0 or len(y) == 0:
+        return partner
+    (mine, order), (other, other_order) = _numbered(x, x_row), _numbered(y, y_row)
+    found = np.minimum(np.searchsorted(other, mine), len(other) - 1)
+    met = other[found] == mine
+    partner[order[met]] = other_order[found[met]]
+    for step in (1, -1):
+        at = np.flatnonzero(partner >= 0) + step
+        while len(at):
+            at = at[(at >= 0) & (at < len(x))]
+            to = partner[at - step] + step
+            open_end = (partner[at] != to) & (to >= 0) & (to < len(y))
+            at, to = at[open_end], to[open_end]
+            level = (x_row[at - step] == x_row[at]) & (y_row[to] == x_row[at]) & (y[to] == x[at])
+            partner[at[level]] = to[level]
+            at = at[level] + step
     return partner
 
 
@@ -240,6 +254,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc, source, low, source_low = (batch.column(c).to_numpy() for c in ("doc", "source", "low", "source_low"))
             (x, x_row), (y, y_row) = _values(batch.column("mine")), _values(batch.column("other"))
             x_first, y_first = (np.searchsorted(r, np.arange(len(batch) + 1)) for r in (x_row, y_row))
+            hits, of = pc.list_flatten(batch.column("hits")), pc.list_parent_indices(batch.column("hits")).to_numpy()
+            places, source_places = hits.field("place").to_numpy(), hits.field("source_place").to_numpy()
+            at, source_at = (places >> 16) - low[of] + x_first[of], (source_places >> 16) - source_low[of] + y_first[of]
             partner = _partners(x, x_row, y, y_row)
             # A text that is compared with itself must not meet its own place.
             itself = (doc == source)[x_row] & (partner - y_first[x_row] + source_low[x_row] == np.arange(len(x)) - x_first[x_row] + low[x_row])
@@ -252,9 +269,6 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(v) for v in (doc[row], source[row], found[:, 0] + begin, found[:, 1] + begin + SHINGLE_WORDS,
                                        other[:, 0] + source_begin, other[:, 1] + source_begin + SHINGLE_WORDS)] + [none, none],
                 names=["doc", "source", "start", "end", "source_start", "source_end", "key", "place"])
-            hits, of = pc.list_flatten(batch.column("hits")), pc.list_parent_indices(batch.column("hits")).to_numpy()
-            places, source_places = hits.field("place").to_numpy(), hits.field("source_place").to_numpy()
-            at, source_at = (places >> 16) - low[of] + x_first[of], (source_places >> 16) - source_low[of] + y_first[of]
             k = np.searchsorted(found[:, 0], at, side="right") - 1
             outside = np.flatnonzero((k < 0) | (at > np.append(found[:, 1], -1)[k]))
             for part in np.split(outside, range(8192, len(outside), 8192)):
