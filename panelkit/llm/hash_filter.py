@@ -14,9 +14,9 @@ def hash_filter(hashes: DataFrame, column: str, size_bits: int) -> np.ndarray:
     """
     place = F.shiftrightunsigned(column, 64 - size_bits)
     words = (hashes.select(F.shiftright(place, 6).alias("word"), F.expr("1L").alias("one"), (place % 64).cast("int").alias("bit"))
-             .groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits"))).toPandas()
+             .groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits"))).toArrow()
     out = np.zeros(1 << (size_bits - 6), dtype=np.uint64)
-    out[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return out
 
 

@@ -41,6 +41,9 @@ _WIDTH = 3
 #: Shingles verified at a time.
 _AT_ONCE = 1 << 20
 _APART = 1 << 40
+#: A window's place holds the position of its least shingle, above the side on which finer keys extend it (2 bits; 0: both)
+#: and its reach before and after that shingle (8 bits each).
+_PLACE_BITS = 18
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,8 +92,12 @@ def _compact_windows(hashes: np.ndarray, first: np.ndarray, function: int) -> tu
     begins = np.append(places, -1)[n - 1 - _next_smaller(values[::-1])[::-1]]
     before = places - np.maximum(begins + 1, first[owner])
     after = np.minimum(ends, first[owner + 1]) - 1 - places
+    # In text that repeats itself, a node returns with every repeat. One for each passage length is enough.
+    same = np.append(False, (keys[places[1:]] == keys[places[:-1]]) & (owner[1:] == owner[:-1]))
+    run = (places - np.maximum.accumulate(np.where(same, 0, places))) // _LENGTH
+    kept = ~same | (run != np.append(0, run[:-1]))
     # Least values are small, so they are spread again before they serve as keys.
-    return mix(keys[places]), places, np.minimum(before, _REACH), np.minimum(after, _REACH)
+    return mix(keys[places[kept]]), places[kept], np.minimum(before, _REACH)[kept], np.minimum(after, _REACH)[kept]
 
 
 def _window_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +138,7 @@ def _sketches(bits) -> object:
                 short = np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_WIDTH])
                 n = end_row - first_row
                 texts = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((first * _WIDTH).astype(np.int32).tobytes()), pa.py_buffer(short.tobytes())])
-                packed = (places - first[owner] << 16) | before << 8 | after
+                packed = (places - first[owner] << _PLACE_BITS) | before << 8 | after
                 rows = pa.RecordBatch.from_arrays(
                     [pa.array(ids[first_row:end_row]), texts, _lists(keys.view(np.int64), owner, n), _lists(packed, owner, n)],
                     names=["doc", "shingles", "keys", "places"])
@@ -221,24 +228,23 @@ def _verified(found: np.ndarray, x: np.ndarray, y: np.ndarray, partner: np.ndarr
     return found[kept], other[kept]
 
 
-def _finer_keys(x: tuple[np.ndarray, ...], y: tuple[np.ndarray, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _finer_keys(x: tuple[np.ndarray, ...], y: tuple[np.ndarray, ...], step: int) -> tuple[np.ndarray, np.ndarray]:
     """New keys of windows that lie in no similar stretch: their numbers and keys.
 
-    Texts that agree with each other further than with the source leave it at the same place and go on with the same
-    shingles. Each side holds the shingles, the windows' places, and the bounds of their rows.
+    Texts that agree with each other further than with the source, forwards or backwards by ``step``, leave it at the same
+    place and go on with the same shingles. Each side holds the shingles, the windows' places, and the bounds of their rows.
     """
-    for step in (1, -1):
-        ahead = step * np.arange(1, _REACH + 1)
-        sides = []
-        for (values, at, low, high), outside in ((x, -1), (y, -2)):
-            index = at[:, None] + ahead
-            sides.append(np.where((index >= low[:, None]) & (index < high[:, None]), values[np.clip(index, 0, len(values) - 1)], outside))
-        differs = sides[0][:, :-1] != sides[1][:, :-1]
-        leaves, rows = differs.argmax(axis=1), np.arange(len(differs))
-        first, second = sides[0][rows, leaves], sides[0][rows, leaves + 1]
-        kept = np.flatnonzero(differs.any(axis=1) & (first >= 0) & (second >= 0))
-        keys = mix((x[0][x[1][kept]] << 24 | first[kept]).astype(np.uint64) + np.uint64(step + 2 << 50))
-        yield kept, mix(keys + (second[kept] << 24 | leaves[kept]).astype(np.uint64))
+    ahead = step * np.arange(1, _REACH + 1)
+    sides = []
+    for (values, at, low, high), outside in ((x, -1), (y, -2)):
+        index = at[:, None] + ahead
+        sides.append(np.where((index >= low[:, None]) & (index < high[:, None]), values[np.clip(index, 0, len(values) - 1)], outside))
+    differs = sides[0][:, :-1] != sides[1][:, :-1]
+    leaves, rows = differs.argmax(axis=1), np.arange(len(differs))
+    first, second = sides[0][rows, leaves], sides[0][rows, leaves + 1]
+    kept = np.flatnonzero(differs.any(axis=1) & (first >= 0) & (second >= 0))
+    keys = mix((x[0][x[1][kept]] << 24 | first[kept]).astype(np.uint64) + np.uint64(step + 2 << 50))
+    return kept, mix(keys + (second[kept] << 24 | leaves[kept]).astype(np.uint64))
 
 
 _COMPARED = "doc long, source long, start long, end long, source_start long, source_end long, key long, place long"
@@ -256,7 +262,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             x_first, y_first = (np.searchsorted(r, np.arange(len(batch) + 1)) for r in (x_row, y_row))
             hits, of = pc.list_flatten(batch.column("hits")), pc.list_parent_indices(batch.column("hits")).to_numpy()
             places, source_places = hits.field("place").to_numpy(), hits.field("source_place").to_numpy()
-            at, source_at = (places >> 16) - low[of] + x_first[of], (source_places >> 16) - source_low[of] + y_first[of]
+            at, source_at = (places >> _PLACE_BITS) - low[of] + x_first[of], (source_places >> _PLACE_BITS) - source_low[of] + y_first[of]
             partner = _partners(x, x_row, y, y_row)
             # A text that is compared with itself must not meet its own place.
             itself = (doc == source)[x_row] & (partner - y_first[x_row] + source_low[x_row] == np.arange(len(x)) - x_first[x_row] + low[x_row])
@@ -271,12 +277,16 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc", "source", "start", "end", "source_start", "source_end", "key", "place"])
             k = np.searchsorted(found[:, 0], at, side="right") - 1
             outside = np.flatnonzero((k < 0) | (at > np.append(found[:, 1], -1)[k]))
-            for part in np.split(outside, range(8192, len(outside), 8192)):
-                own = of[part]
-                for some, keys in _finer_keys((x, at[part], x_first[own], x_first[own + 1]), (y, source_at[part], y_first[own], y_first[own + 1])):
+            side = places[outside] >> 16 & 3
+            for number, step in ((1, 1), (2, -1)):
+                rest = outside[(side == 0) | (side == number)]
+                for part in np.split(rest, range(8192, len(rest), 8192)):
+                    own = of[part]
+                    some, keys = _finer_keys((x, at[part], x_first[own], x_first[own + 1]), (y, source_at[part], y_first[own], y_first[own + 1]), step)
                     none = pa.nulls(len(some), pa.int64())
-                    yield pa.RecordBatch.from_arrays([pa.array(doc[own[some]]), *[none] * 5, pa.array(keys.view(np.int64)), pa.array(places[part[some]])],
-                                                     names=["doc", "source", "start", "end", "source_start", "source_end", "key", "place"])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(doc[own[some]]), *[none] * 5, pa.array(keys.view(np.int64)), pa.array(places[part[some]] | number << 16)],
+                        names=["doc", "source", "start", "end", "source_start", "source_end", "key", "place"])
 
 
 def _document_key(id_col: str, text_col: str) -> Column:
@@ -317,7 +327,7 @@ def _compared(windows: DataFrame, shared: DataFrame, sketches: DataFrame) -> Dat
     sources = met.filter("doc = source").groupBy("key").agg(F.min("place").alias("source_place"))
     before, after = F.shiftright("place", 8).bitwiseAND(255), F.col("place").bitwiseAND(255)
     source_before, source_after = F.shiftright("source_place", 8).bitwiseAND(255), F.col("source_place").bitwiseAND(255)
-    at, source_at = F.shiftright("place", 16), F.shiftright("source_place", 16)
+    at, source_at = F.shiftright("place", _PLACE_BITS), F.shiftright("source_place", _PLACE_BITS)
     # Passages with this min-hash lie within both windows.
     pairs = (met.join(sources, "key").filter("doc <> source or place <> source_place")
              .select("doc", "source", "place", "source_place", F.when(F.col("doc") == F.col("source"), at - source_at).alias("shift"),
@@ -363,6 +373,10 @@ def _repeated_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         shared = _shared_keys(windows)
         if shared.isEmpty():
             break
+        # Later rounds need few texts, so only those are passed on.
+        windows = _stored(windows.join(shared, "key", "left_semi"), "windows")
+        live = _stored(windows.select("doc").distinct(), "live")
+        sketches = _stored(sketches.join(live, "doc", "left_semi").select("doc", "shingles"), "sketches")
     # Further copies inside a source count where another document has the passage too.
     across, inside = found.filter("doc <> source"), found.filter("doc = source")
     held = across.select("source", F.col("source_start").alias("a"), F.col("source_end").alias("b")).distinct()
