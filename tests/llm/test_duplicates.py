@@ -9,6 +9,7 @@ import pytest
 import xxhash
 
 from corpus_pipeline import keep_one_of_near_duplicates
+from panelkit.llm import passages
 from panelkit.llm.components import connected_components
 from panelkit.llm.passages import remove_repeated_passages, repeated_passages
 from panelkit.llm.simhash import close_fingerprints, fingerprints, near_duplicates
@@ -121,6 +122,15 @@ def test_passages_are_found_beside_documents_that_hold_only_a_part(make_docs):
     assert found == {frozenset((10 * k + 6, 10 * k + 7)) for k in range(40)}
 
 
+def test_steps_do_not_grow_with_the_documents_that_share_a_line(make_docs, monkeypatch):
+    line = words(88, 9)
+    rows = [(k, f"{line} {words(80_000 + k, 60)}") for k in range(60)]
+    steps, stored = [], passages._stored
+    monkeypatch.setattr(passages, "_stored", lambda rows, path: steps.append(path) or stored(rows, path))
+    assert repeated_passages(make_docs(rows)).isEmpty()
+    assert len(steps) <= 20
+
+
 def test_all_copies_inside_documents_are_cut_but_one(make_docs):
     passage = words(77, 60)
     rows = [(k, f"{_between(50_000 + 4 * k, passage)} {_between(50_002 + 4 * k, passage)}") for k in range(5)]
