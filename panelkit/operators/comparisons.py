@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.session import scratch_dir
+from panelkit.session import new_scratch_path
+from panelkit.sources.sinks import write_table
 
 
 def cohort_effects(panel: DataFrame, outcome: str, treatment: str, unit: str, time: str) -> DataFrame:
@@ -58,8 +59,7 @@ def history_comparisons(panel: DataFrame, outcome: str, treatment: str, unit: st
     means = units.groupBy("history", "place").agg(F.first("d").alias("d"), F.avg("y").alias("y"), F.count(F.lit(1)).alias("n"))
     groups = means.groupBy("history").agg(
         F.first("d").alias("d"), F.first("n").alias("n"), F.array_sort(F.collect_list(F.struct("place", "y")))["y"].alias("y"))
-    scratch_dir(spark)
-    groups = groups.checkpoint()
+    groups = write_table(groups, new_scratch_path(spark, "histories"))
 
     def less_mean(values: Column) -> Column:
         mean = F.aggregate(values, F.lit(0.0), lambda a, v: a + v) / F.size(values)
@@ -69,11 +69,15 @@ def history_comparisons(panel: DataFrame, outcome: str, treatment: str, unit: st
         return F.aggregate(F.zip_with(a, b, lambda v, w: v * w), F.lit(0.0), lambda total, v: total + v)
 
     a, b = (groups.select(*[F.col(c).alias(f"{c}_{side}") for c in groups.columns]) for side in "ab")
-    pairs = a.join(b, F.col("history_a") < F.col("history_b")).select(
+    # The histories are few rows but many pairs, so they are dealt to all tasks.
+    pairs = a.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).join(b, F.col("history_a") < F.col("history_b")).select(
         "history_a", "history_b", "n_a", "n_b", less_mean(F.zip_with("d_a", "d_b", lambda v, w: v - w)).alias("apart"),
         F.zip_with("y_a", "y_b", lambda v, w: v - w).alias("change"))
     pairs = pairs.withColumn("v", product("apart", "apart")).filter("v > 1e-9")
+    # Each pair is compared once, for the total and the result.
+    pairs = write_table(pairs.select("history_a", "history_b", "n_a", "n_b", "v", (product("apart", "change") / F.col("v")).alias("estimate")),
+                        new_scratch_path(spark, "comparisons"))
     share = F.col("n_a") * F.col("n_b") * F.col("v")
     total = pairs.agg(F.sum(share)).first()[0]
-    return pairs.select("history_a", "history_b", "n_a", "n_b", (product("apart", "change") / F.col("v")).alias("estimate"),
+    return pairs.select("history_a", "history_b", "n_a", "n_b", "estimate",
                         (share / F.lit(total)).cast("double").alias("weight"))
