@@ -117,10 +117,14 @@ class _BlockSums:
 
     def __call__(self, batch: pa.RecordBatch) -> np.ndarray:
         seeds, missing, values = _read(batch, len(self.centre), self.copies)
-        values = (values - self.centre) / self.scale
+        values -= self.centre
+        values /= self.scale
         _apply(self.draws, seeds, missing, values)
-        noise = [normal_draws(seeds, self.first_step + k, self.copies) for k in range(len(self.block))]
-        full = np.concatenate([np.ones((*values.shape[:2], 1)), values, np.stack(noise, axis=2)], axis=2)
+        noise = np.zeros((*values.shape[:2], len(self.block)))
+        for k, column in enumerate(self.block):  # known values need no random numbers
+            rows = np.flatnonzero(missing[:, column])
+            noise[:, rows, k] = normal_draws(seeds[rows], self.first_step + k, self.copies)
+        full = np.concatenate([np.ones((*values.shape[:2], 1)), values, noise], axis=2)
         pattern = missing[:, self.block] @ (1 << np.arange(len(self.block)))
         out = np.zeros(self.shape)
         for p in np.unique(pattern):

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+
 from panelkit.functions.randomness import normal_draws
+from panelkit.operators import imputation
 from panelkit.operators.imputation import Draw, _apply, _regression, fill_missing
 from panelkit.operators.models import logistic_irls, pooled_logit
 
@@ -83,3 +86,14 @@ def test_separable_classes_have_no_estimates(spark):
     fit = pooled_logit(filled, "y")
     filled.release()
     assert fit.terms == ["(Intercept)", "a"] and fit.estimates is None
+
+
+def test_random_numbers_are_drawn_for_missing_values_only(monkeypatch):
+    known = np.arange(300, dtype=float).reshape(100, 3)
+    known[:7, 0] = known[5:9, 2] = np.nan
+    lists = [pa.array(list(known)), pa.array([[1.0] * (2 * k) for k in np.isnan(known).sum(axis=1)], pa.list_(pa.float64()))]
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(100)), *lists], names=["seed", "known", "filled"])
+    drawn, draws = [], imputation.normal_draws
+    monkeypatch.setattr(imputation, "normal_draws", lambda seeds, step, copies: drawn.append(len(seeds)) or draws(seeds, step, copies))
+    imputation._BlockSums([0, 2], 0, [], np.zeros(3), np.ones(3), 2)(batch)
+    assert drawn == [7, 4]
