@@ -38,8 +38,8 @@ from panelkit.sources.files import list_files, open_input, ranges
 # Version byte of dBase III files without memo fields, the only one accepted.
 DBASE_III = 0x03
 DELETED = ord("*")
-# Records decoded at a time.
-BATCH_RECORDS = 65_536
+# Bytes of records decoded at a time, so that wide records take no more memory than narrow ones.
+BATCH_BYTES = 8 << 20
 
 
 class DbfFormatError(ValueError):
@@ -147,10 +147,11 @@ class DbfReader(DataSourceReader):
         missing = [n for n in self.schema.names if n not in by_name]
         if missing:
             raise DbfFormatError(f"{h.path}: no field {missing[0]}")
+        per_batch = max(1, BATCH_BYTES // h.record_length)
         with open_input(h.path) as fh:
             fh.seek(h.header_length + partition.start * h.record_length)
-            for start in range(partition.start, partition.end, BATCH_RECORDS):
-                count = min(BATCH_RECORDS, partition.end - start)
+            for start in range(partition.start, partition.end, per_batch):
+                count = min(per_batch, partition.end - start)
                 buf = fh.read(count * h.record_length)
                 if len(buf) != count * h.record_length:
                     raise DbfFormatError(f"{h.path}: the file ends before its {h.n_records} records do")

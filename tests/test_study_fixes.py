@@ -13,7 +13,7 @@ from panelkit.operators.fixed_effects import feols
 from panelkit.operators.roc import directed_roc, roc_curve
 from panelkit.plans import did, linking
 from panelkit.plans.study import linked_panel
-from panelkit.sources.dbf import read_dbf
+from panelkit.sources.dbf import BATCH_BYTES, DbfDataSource, read_dbf
 
 
 def test_t_probabilities_match_published_critical_values():
@@ -45,6 +45,18 @@ def test_dbf_rejects_short_files_and_other_versions(spark, scratch):
         read("other", _dbf(3, 3, version=0x30))
 
 
+def test_wide_dbf_records_are_decoded_in_small_batches(tmp_path):
+    width, n = 60_000, 300
+    head = struct.pack("<B3BIHH20x", 0x03, 120, 1, 1, n, 65, width + 1)
+    field = struct.pack("<11sc4xBB14x", b"v", b"C", width % 256, width // 256)
+    (tmp_path / "wide.dbf").write_bytes(head + field + b"\r" + b"".join(b" " + (b"%d" % i).rjust(width, b"x") for i in range(n)))
+    source = DbfDataSource({"path": str(tmp_path)})
+    reader = source.reader(source.schema())
+    batches = [b for part in reader.partitions() for b in reader.read(part)]
+    assert [v.as_py().lstrip(b"x") for b in batches for v in b.column(0)] == [b"%d" % i for i in range(n)]
+    assert max(b.num_rows for b in batches) * (width + 1) <= BATCH_BYTES
+
+
 def test_roc_curve_has_both_ends_without_scores(spark):
     points = roc_curve(spark.createDataFrame([(1, None), (0, None)], "y int, s double"), "y", "s").collect()
     assert sorted(p["threshold"] for p in points) == [float("-inf"), float("inf")]
